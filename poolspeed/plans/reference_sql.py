@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each constant is one query over the input tables registered as views under
+their own names.  Shared steps are written once as CTE text and reused.
+"""
+
+ALL: dict[str, str] = {}
