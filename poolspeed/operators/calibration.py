@@ -33,17 +33,24 @@ def collapse(train: DataFrame, x: str = "incentive", y: str = "y", w: str = "w")
 
 
 def _grid_sums(stats: DataFrame, cands: list[tuple[float, float]]) -> list[tuple]:
-    """Per candidate (midpoint, steepness): sum(w L), sum(w L^2), sum(w y L)."""
-    exprs = []
-    for i, (mid, k) in enumerate(cands):
-        lg = logistic(F.col("x"), mid, k)
-        exprs += [F.sum(F.col("sw") * lg).alias(f"a{i}"),
-                  F.sum(F.col("sw") * lg * lg).alias(f"b{i}"),
-                  F.sum(F.col("swy") * lg).alias(f"c{i}")]
-    totals = [F.sum("sw").alias("sw"), F.sum("swy").alias("swy"), F.sum("swyy").alias("swyy")]
-    row = stats.agg(*totals, *exprs).collect()[0]
-    return [(row["sw"], row["swy"], row["swyy"])] + [
-        (row[f"a{i}"], row[f"b{i}"], row[f"c{i}"]) for i in range(len(cands))]
+    """Per candidate (midpoint, steepness): sum(w L), sum(w L^2), sum(w y L).
+
+    The candidates are a literal array exploded against the collapsed
+    statistics, then summed per candidate: one job returning a few numbers
+    per candidate, whatever the number of training rows.
+    """
+    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(m)).alias("mid"),
+                             F.lit(float(k)).alias("k")) for i, (m, k) in enumerate(cands)])
+    rows = stats.select("sw", "swy", "x", F.explode(arr).alias("c"))
+    lg = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("c.k") * (F.col("x") - F.col("c.mid"))))
+    per = (rows.withColumn("_l", lg)
+           .groupBy(F.col("c.i").alias("i"))
+           .agg(F.sum(F.col("sw") * F.col("_l")).alias("a"),
+                F.sum(F.col("sw") * F.col("_l") * F.col("_l")).alias("b"),
+                F.sum(F.col("swy") * F.col("_l")).alias("c"))
+           .collect())
+    by_i = {r["i"]: (r["a"], r["b"], r["c"]) for r in per}
+    return [by_i.get(i, (0.0, 0.0, 0.0)) for i in range(len(cands))]
 
 
 def _best_linear(sw, swy, swyy, sl, sll, syl):
@@ -88,13 +95,15 @@ def fit_scurve(stats: DataFrame, rounds: int = 4, n_mid: int = 21, n_k: int = 16
     ks = [0.0] + [10.0 * (3000.0 / 10.0) ** (j / (n_k - 2)) for j in range(n_k - 1)]
     best = None
     mid_step = 0.06 / (n_mid - 1)
+    tot = stats.agg(F.sum("sw").alias("sw"), F.sum("swy").alias("swy"),
+                    F.sum("swyy").alias("swyy")).collect()[0]
+    sw, swy, swyy = tot["sw"], tot["swy"], tot["swyy"]
+    if not sw:
+        raise ValueError("no training rows with positive weight")
     for rnd in range(rounds):
         cands = list(itertools.product(mids, ks))
         sums = _grid_sums(stats, cands)
-        sw, swy, swyy = sums[0]
-        if not sw:
-            raise ValueError("no training rows with positive weight")
-        for (mid, k), (sl, sll, syl) in zip(cands, sums[1:]):
+        for (mid, k), (sl, sll, syl) in zip(cands, sums):
             v, a, b = _best_linear(sw, swy, swyy, sl, sll, syl)
             if best is None or v < best[0]:
                 best = (v, a, b, mid, k)
