@@ -138,3 +138,42 @@ def model_version_regression(spark: SparkSession, root: str, horizon: int = 12,
                     F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_cells"),
                     F.coalesce("n_diff", F.lit(0)).cast("long").alias("n_diff"),
                     "max_abs_diff"))
+
+
+def seasonality_adjusted_projection(spark: SparkSession, root: str, horizon: int = 12,
+                                    model_key=PSA100_KEY) -> DataFrame:
+    """The book's PSA projection scaled by month-of-year factors from its own history."""
+    from poolspeed.operators import adjustments as AD
+    book = Book(spark, root)
+    model = book.model(*model_key)
+    proj = PR.project_psa(book.pool_batch, model, horizon)
+    factors = AD.seasonal_factors(book.records)
+    out = AD.apply_seasonality(proj, factors)
+    return out.select("pool_id", "t", "month_of_year", "smm", "factor", "smm_adj", "cpr_adj")
+
+
+def burnout_projection(spark: SparkSession, root: str, horizon: int = 12, model_key=REFI_KEY,
+                       rate: float | None = None) -> DataFrame:
+    """S-curve speeds damped by each pool's past in-the-money exposure, per valid scenario.
+
+    Exposure is summed over the pool's reported months up to the book month,
+    using the monthly market rate of each month.
+    """
+    from poolspeed.operators import adjustments as AD
+    book = Book(spark, root)
+    model = book.model(*model_key)
+    monthly = MK.market_rate_monthly(book.tables.market_rates)
+    history = MK.refi_incentive_history(book.records, monthly)
+    exposure = AD.burnout_exposure(history, ts(book.book_month))
+    pools = book.pool_batch.join(exposure, "pool_id", "left")
+    inc = PR.refi_incentive(pools, book.rates(horizon), horizon)
+    r = AD.BURNOUT_RATE if rate is None else rate
+    cpr = AD.burnout_scurve_cpr(F.col("incentive"), F.col("loan_month"), model, F.col("burnout"), r)
+    base = S.scurve_cpr("incentive", "loan_month", model.floor, model.ceiling, model.midpoint,
+                        model.steepness, model.seasoning_months)
+    out = (inc.withColumn("cpr", cpr).withColumn("smm", S.cpr_to_smm("cpr"))
+              .withColumn("base_cpr", base)
+              .withColumn("burnout", F.coalesce("burnout", F.lit(0.0)))
+              .withColumn("itm_months", F.coalesce("itm_months", F.lit(0).cast("long"))))
+    return out.select("pool_id", "scenario_id", "t", "incentive", "burnout", "itm_months",
+                      "base_cpr", "smm", "cpr")
