@@ -125,7 +125,7 @@ def scenario_rates(rates: DataFrame, horizon: int) -> DataFrame:
     return rates.where((F.col("t") >= 0) & (F.col("t") < h))
 
 
-def join_rates(grid: DataFrame, rates: DataFrame) -> DataFrame:
+def join_rates(grid: DataFrame, rates: DataFrame, on=("t",), how: str = "inner") -> DataFrame:
     """Line each pool-month up with every scenario's rate for that month.
 
     The rate table (scenarios x months) is broadcast when its row count is
@@ -134,7 +134,7 @@ def join_rates(grid: DataFrame, rates: DataFrame) -> DataFrame:
     """
     n = rates.count()
     right = F.broadcast(rates) if n <= BROADCAST_RATE_ROWS else rates
-    return grid.join(right, "t")
+    return grid.join(right, list(on), how)
 
 
 def refi_incentive(pools: DataFrame, rates: DataFrame, horizon: int) -> DataFrame:

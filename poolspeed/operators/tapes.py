@@ -76,6 +76,28 @@ def tape_dedup_latest(tapes: DataFrame) -> DataFrame:
     )
 
 
+def current_records(tapes: DataFrame, columns: list[str]) -> DataFrame:
+    """Current record per (pool_id, as_of) with only ``columns`` of it.
+
+    The same selection as ``tape_dedup_latest`` without the delivery count:
+    copies cannot change a maximum, so one grouped ``max(struct(...))`` over
+    the raw rows picks the record, combining copies before the shuffle.
+    Only the requested columns are read from the files.
+    """
+    cols = [c for c in columns if c not in ("pool_id", "as_of") and c not in ORDER_COLUMNS]
+    best = F.max(F.struct(*[F.col(c) for c in ORDER_COLUMNS + cols])).alias("_best")
+    out = tapes.groupBy("pool_id", "as_of").agg(best)
+    sel = [F.col("pool_id"), F.col("as_of")]
+    for c in [c for c in columns if c not in ("pool_id", "as_of")]:
+        v = F.col(f"_best.{c}")
+        if c == "issuer":
+            v = norm_code(v)
+        elif c == "pool_code":
+            v = squash_code(v)
+        sel.append(v.alias(c))
+    return out.select(*sel)
+
+
 def tape_file_summary(tapes: DataFrame) -> DataFrame:
     """Control report per delivered file: rows, repeats, pools, bad ages, balance, arrival."""
     raw = tapes.groupBy("file_name").agg(

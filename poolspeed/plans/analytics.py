@@ -147,7 +147,7 @@ def seasonality_adjusted_projection(spark: SparkSession, root: str, horizon: int
     book = Book(spark, root)
     model = book.model(*model_key)
     proj = PR.project_psa(book.pool_batch, model, horizon)
-    factors = AD.seasonal_factors(book.records)
+    factors = AD.seasonal_factors(book.current("balance", "unscheduled_principal"))
     out = AD.apply_seasonality(proj, factors)
     return out.select("pool_id", "t", "month_of_year", "smm", "factor", "smm_adj", "cpr_adj")
 
@@ -163,7 +163,7 @@ def burnout_projection(spark: SparkSession, root: str, horizon: int = 12, model_
     book = Book(spark, root)
     model = book.model(*model_key)
     monthly = MK.market_rate_monthly(book.tables.market_rates)
-    history = MK.refi_incentive_history(book.records, monthly)
+    history = MK.refi_incentive_history(book.current("wac"), monthly)
     exposure = AD.burnout_exposure(history, ts(book.book_month))
     pools = book.pool_batch.join(exposure, "pool_id", "left")
     inc = PR.refi_incentive(pools, book.rates(horizon), horizon)

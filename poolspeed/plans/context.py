@@ -21,6 +21,8 @@ from poolspeed.operators import scenarios as SC
 from poolspeed.operators import tapes as TP
 from poolspeed.sources.tables import Tables
 
+POOL_FIELDS = ("age", "original_term", "balance", "wac", "note_rate")
+
 # The reporting month whose valid pools form "the pool batch".
 BOOK_MONTH = "2026-12-01"
 
@@ -38,10 +40,14 @@ class Book:
         """Current tape record per (pool_id, as_of)."""
         return TP.tape_dedup_latest(self.tables.pool_tapes)
 
+    def current(self, *columns: str) -> DataFrame:
+        """Current tape records with only the named columns (narrow scan)."""
+        return TP.current_records(self.tables.pool_tapes, list(columns))
+
     @cached_property
     def conformed(self) -> DataFrame:
         """Tape records conformed to the pool schema (defaults filled)."""
-        return P.pool_ingest(self.records)
+        return P.pool_ingest(self.current("issuer", *POOL_FIELDS))
 
     def batch(self, month: str | None = None) -> DataFrame:
         """Valid conformed pools of a reporting month (the book by default)."""

@@ -21,7 +21,8 @@ def market_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def _history(book: Book) -> DataFrame:
     monthly = MK.market_rate_monthly(book.tables.market_rates)
-    return MK.refi_incentive_history(book.records, monthly)
+    recs = book.current("issuer", "age", "wac", "balance", "unscheduled_principal")
+    return MK.refi_incentive_history(recs, monthly)
 
 
 def refi_incentive_history(spark: SparkSession, root: str) -> DataFrame:

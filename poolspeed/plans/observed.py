@@ -9,7 +9,7 @@ from poolspeed.plans.context import BOOK_MONTH, Book
 
 
 def _speeds(book: Book) -> DataFrame:
-    return O.observed_speeds(book.records)
+    return O.observed_speeds(book.current("issuer", "age", "balance", "unscheduled_principal"))
 
 
 def observed_speeds(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,8 @@ def observed_cpr_rolling(spark: SparkSession, root: str) -> DataFrame:
 
 def issuer_speed_summary(spark: SparkSession, root: str) -> DataFrame:
     """Aggregate observed speed and balance per issuer and month."""
-    return O.issuer_speed_summary(Book(spark, root).records).select(
+    recs = Book(spark, root).current("issuer", "balance", "unscheduled_principal")
+    return O.issuer_speed_summary(recs).select(
         "issuer", "as_of", "n_pools", "balance", "smm", "cpr")
 
 
@@ -43,7 +44,8 @@ def fitted_psa_speed(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_vintage_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Speeds by product, coupon, vintage and reporting month."""
-    return O.coupon_vintage_cohorts(Book(spark, root).records).select(
+    recs = Book(spark, root).current("product", "age", "note_rate", "balance", "unscheduled_principal")
+    return O.coupon_vintage_cohorts(recs).select(
         "product", "coupon", "vintage", "as_of", "n_pools", "balance", "smm", "cpr")
 
 

@@ -115,43 +115,44 @@ def project_models_frame(pools: DataFrame, models: list[dict], rates: DataFrame,
                          horizon: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pool-level speeds of every model: rate-free ones once, S-curves per scenario.
 
+    One pass over the pools: each pool-month is paired with every model
+    (a Generate over the literal model list), then a broadcast left join on
+    (t, model kind) adds the scenario rates to S-curve rows only.  Rate-free
+    rows match no rate and keep a null scenario_id; S-curve rows without a
+    valid scenario are dropped.
+
     Columns: model_id, model_version, model_type, scenario_id, pool_id, t,
     smm, cpr, plus ``keep`` pool columns.
     """
-    free = [m for m in models if m["model_type"] in ("CONST_CPR", "PSA")]
-    refi = [m for m in models if m["model_type"] == "REFI_SCURVE"]
-    base = ["pool_id", "age", "wac", *keep]
-    grid = PR.month_grid(pools.select(*dict.fromkeys(base)), horizon)
-    parts = []
     out_cols = ["model_id", "model_version", "model_type", "scenario_id", "pool_id", "t",
                 "smm", "cpr", *keep]
-    if free:
-        g = (_explode_models(grid, free)
-             .withColumn("scenario_id", F.lit(None).cast("long"))
-             .withColumn("_incentive", F.lit(None).cast("double")))
-        parts.append(g)
-    if refi:
-        g = PR.join_rates(grid, PR.scenario_rates(rates, horizon))
-        g = (_explode_models(g, refi)
-             .withColumn("_incentive", F.col("wac") - F.col("mortgage_rate")))
-        parts.append(g)
-    if not parts:
+    models = [m for m in models if m["model_type"] in ("CONST_CPR", "PSA", "REFI_SCURVE")]
+    if not models:
         schema = ("model_id string, model_version bigint, model_type string, scenario_id bigint,"
                   " pool_id bigint, t int, smm double, cpr double")
         empty = pools.sparkSession.createDataFrame([], schema)
         for k in keep:
             empty = empty.withColumn(k, F.lit(None).cast(pools.schema[k].dataType))
         return empty
-    out = None
-    for g in parts:
-        g = (g.withColumn("cpr", _models_cpr())
-              .withColumn("smm", S.cpr_to_smm("cpr"))
-              .select(F.col("_m.model_id").alias("model_id"),
-                      F.col("_m.model_version").alias("model_version"),
-                      F.col("_m.model_type").alias("model_type"),
-                      *[c for c in out_cols if c not in ("model_id", "model_version", "model_type")]))
-        out = g if out is None else out.unionByName(g)
-    return out
+    base = ["pool_id", "age", "wac", *keep]
+    grid = PR.month_grid(pools.select(*dict.fromkeys(base)), horizon)
+    g = _explode_models(grid, models).withColumn("_kind", F.col("_m.model_type"))
+    if any(m["model_type"] == "REFI_SCURVE" for m in models):
+        r = (PR.scenario_rates(rates, horizon)
+             .select("scenario_id", "t", "mortgage_rate")
+             .withColumn("_kind", F.lit("REFI_SCURVE")))
+        g = PR.join_rates(g, r, on=["t", "_kind"], how="left")
+        g = g.where((F.col("_kind") != "REFI_SCURVE") | F.col("scenario_id").isNotNull())
+    else:
+        g = (g.withColumn("scenario_id", F.lit(None).cast("long"))
+              .withColumn("mortgage_rate", F.lit(None).cast("double")))
+    g = (g.withColumn("_incentive", F.col("wac") - F.col("mortgage_rate"))
+          .withColumn("cpr", _models_cpr())
+          .withColumn("smm", S.cpr_to_smm("cpr")))
+    return g.select(F.col("_m.model_id").alias("model_id"),
+                    F.col("_m.model_version").alias("model_version"),
+                    F.col("_m.model_type").alias("model_type"),
+                    *[c for c in out_cols if c not in ("model_id", "model_version", "model_type")])
 
 
 def project_models(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:

@@ -54,12 +54,12 @@ def pool_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def tape_month_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months missing inside each pool's reporting history."""
-    return TP.tape_month_gaps(Book(spark, root).records)
+    return TP.tape_month_gaps(Book(spark, root).current())
 
 
 def age_sequence_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Records whose loan age does not advance with the calendar."""
-    return TP.age_sequence_breaks(Book(spark, root).records)
+    return TP.age_sequence_breaks(Book(spark, root).current("age"))
 
 
 def tape_ingest_summary(validated: DataFrame) -> DataFrame:
@@ -83,13 +83,11 @@ def tape_ingest_write(book: Book, out: str) -> str:
     pool_id) first: each task writes a contiguous slice, a large month is
     split over several tasks, and files stay few.  Returns the clean path.
     """
-    from poolspeed.session import parallelism
     from poolspeed.sources.store import write_table
     validated = P.pool_validate(book.conformed)
     clean = (validated.where(F.col("status") == "OK")
              .select("pool_id", "issuer", "age", "original_term", "balance", "wac",
-                     "note_rate", "status", "as_of")
-             .repartitionByRange(parallelism(book.spark), "as_of", "pool_id"))
+                     "note_rate", "status", "as_of"))
     quarantine = validated.where(F.col("status") != "OK")
     write_table(clean, f"{out}/clean", ["as_of"])
     write_table(quarantine, f"{out}/quarantine")

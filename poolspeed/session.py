@@ -9,7 +9,6 @@ default is set only when the session has none (tests and local runs).
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +53,17 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a local one only when unset."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    Only when the session names none is one set, under the warehouse folder,
+    which is shared storage wherever the warehouse is.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
-            current = tempfile.mkdtemp(prefix="poolspeed-ckpt-")
+            current = f"{warehouse_dir(spark)}/{_PREFIX}/_checkpoints"
         sc.setCheckpointDir(current)
     return current
 

@@ -19,7 +19,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
     ``replace="all"`` replaces the whole table; ``replace="partitions"``
     replaces only the partitions present in ``df`` (dynamic overwrite).
+    With ``partition_by``, rows are rebalanced on the partition columns
+    first: AQE sizes the write tasks at run time, splitting a large table
+    partition over several tasks and merging small ones, so each table
+    partition gets few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").format(fmt)
     w = w.option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
     if partition_by:
