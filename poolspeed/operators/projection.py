@@ -128,13 +128,25 @@ def scenario_rates(rates: DataFrame, horizon: int) -> DataFrame:
 def join_rates(grid: DataFrame, rates: DataFrame, on=("t",), how: str = "inner") -> DataFrame:
     """Line each pool-month up with every scenario's rate for that month.
 
-    The rate table (scenarios x months) is broadcast when its row count is
-    within BROADCAST_RATE_ROWS; otherwise the join shuffles on t and AQE's
-    skew handling splits the heavy months.
+    The rate table (scenarios x months) is broadcast when its checked row
+    count is within BROADCAST_RATE_ROWS.  A larger table is cut into B
+    buckets of scenarios of about that size: each pool-month is repeated
+    once per bucket and the join runs on (t, bucket), so the pool x scenario
+    product spreads over H * B join keys instead of piling onto H months.
     """
+    on = list(on)
     n = rates.count()
-    right = F.broadcast(rates) if n <= BROADCAST_RATE_ROWS else rates
-    return grid.join(right, list(on), how)
+    if n <= BROADCAST_RATE_ROWS:
+        return grid.join(F.broadcast(rates), on, how)
+    buckets = -(-n // BROADCAST_RATE_ROWS)
+    r = rates.withColumn("_bucket", F.pmod(F.xxhash64("scenario_id"), F.lit(buckets)))
+    g = grid.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                        F.lit(buckets - 1).cast("long"))))
+    out = g.join(r, on + ["_bucket"], how)
+    if how == "left":
+        # A left row must survive once when no bucket matched, not once per bucket.
+        out = out.where(F.col("scenario_id").isNotNull() | (F.col("_bucket") == 0))
+    return out.drop("_bucket")
 
 
 def refi_incentive(pools: DataFrame, rates: DataFrame, horizon: int) -> DataFrame:

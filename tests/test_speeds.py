@@ -179,3 +179,11 @@ def test_psa_expected_values(spark):
         r = out.where(F.col("t") == t).collect()[0]
         assert r["cpr"] == pytest.approx(cpr, abs=1e-12)
         assert r["smm"] == pytest.approx(smm, abs=1e-12)
+
+
+def test_partitioning_does_not_change_results(spark):
+    p = pools(spark, list(range(0, 70, 3)), wac=0.06)
+    one = {(r["pool_id"], r["t"]): r["smm"] for r in PR.project_psa(p.coalesce(1), PR.Psa(1.5), 40).collect()}
+    many = {(r["pool_id"], r["t"]): r["smm"]
+            for r in PR.project_psa(p.repartition(7), PR.Psa(1.5), 40).collect()}
+    assert one == many
