@@ -28,15 +28,17 @@ RECORD_COLUMNS = [
 ORDER_COLUMNS = ["received_at", "file_name", "line_no"]
 
 
-def delivered_lines(tapes: DataFrame) -> DataFrame:
+def delivered_lines(tapes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per delivered line: exact copies (same file_name, line_no) once.
 
-    Copies are identical rows, so a keys-only distinct over the record
-    columns removes them; it combines copies map-side before the shuffle (a
-    file loaded many times never piles onto one task) and lets filters on any
-    record column reach the Parquet scan.
+    Copies are identical rows, so a keys-only distinct over (file_name,
+    line_no) and the wanted columns removes them; it combines copies
+    map-side before the shuffle (a file loaded many times never piles onto
+    one task), reads only those columns and lets filters on them reach the
+    Parquet scan.  ``columns`` defaults to every record column.
     """
-    cols = [c for c in RECORD_COLUMNS if c in tapes.columns]
+    cols = columns or [c for c in RECORD_COLUMNS if c in tapes.columns]
+    cols = list(dict.fromkeys([*cols, "file_name", "line_no"]))
     return tapes.select(*cols).distinct()
 
 
@@ -105,7 +107,7 @@ def tape_file_summary(tapes: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    lines = delivered_lines(tapes).groupBy("file_name").agg(
+    lines = delivered_lines(tapes, ["pool_id", "age", "balance"]).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_distinct("pool_id").alias("n_pools"),
         F.sum(F.when(~valid_age("age"), 1).otherwise(0)).cast("long").alias("n_invalid_age"),
@@ -118,7 +120,7 @@ def tape_file_summary(tapes: DataFrame) -> DataFrame:
 
 def late_arrivals(tapes: DataFrame) -> DataFrame:
     """Per issuer and reporting month: rows, rows arriving after the next month, max delay."""
-    lines = delivered_lines(tapes)
+    lines = delivered_lines(tapes, ["issuer", "as_of", "received_at"])
     cutoff = add_months_ts("as_of", 2)
     delay_days = F.floor(
         F.timestamp_diff("MICROSECOND", F.col("as_of"), F.col("received_at"))
@@ -133,7 +135,7 @@ def late_arrivals(tapes: DataFrame) -> DataFrame:
 
 def restatement_changes(tapes: DataFrame) -> DataFrame:
     """Pool-months delivered more than once with different contents."""
-    lines = delivered_lines(tapes)
+    lines = delivered_lines(tapes, ["pool_id", "as_of", "received_at", "balance"])
     order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     agg = lines.groupBy("pool_id", "as_of").agg(
         F.count(F.lit(1)).alias("n_versions"),
