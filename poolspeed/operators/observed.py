@@ -145,3 +145,19 @@ def observed_cpr_quantiles(speeds: DataFrame, accuracy: int = 10000) -> DataFram
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("as_of", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))
+
+
+def empirical_seasoning_curve(records: DataFrame, max_age: int = 360) -> DataFrame:
+    """Aggregate observed speed by month of loan life (the seasoning curve).
+
+    Per reported age in [1, max_age]: records, aggregate SMM and CPR, and the
+    PSA speed that CPR implies at that age.  Comparing it with the PSA ramp
+    shows how fast the book seasons.
+    """
+    age = F.col("age")
+    agg = (records.where(age.isNotNull() & (age >= 1) & (age <= max_age))
+           .groupBy("age")
+           .agg(F.count(F.lit(1)).alias("n_records"), *speed_aggregates()))
+    out = finish_speed(agg)
+    return out.withColumn(
+        "psa_speed", F.col("cpr") / (F.lit(S.PSA_STEP) * F.least(age, F.lit(S.PSA_RAMP_MONTHS))))

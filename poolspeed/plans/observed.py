@@ -60,3 +60,10 @@ def top_fast_pools(spark: SparkSession, root: str, as_of: str = BOOK_MONTH, k: i
 def observed_cpr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of observed CPR per month."""
     return O.observed_cpr_quantiles(_speeds(Book(spark, root)))
+
+
+def empirical_seasoning_curve(spark: SparkSession, root: str, max_age: int = 360) -> DataFrame:
+    """Observed speed by month of loan life, with the PSA speed it implies."""
+    recs = Book(spark, root).current("age", "balance", "unscheduled_principal")
+    return O.empirical_seasoning_curve(recs, max_age).select(
+        "age", "n_records", "smm", "cpr", "psa_speed")

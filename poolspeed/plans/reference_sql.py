@@ -607,3 +607,9 @@ SELECT pool_id, as_of, t, loan_month, {smm_of('cpr')} AS smm, cpr FROM x"""
 
 ALL["stream_issuer_speed_window"] = ALL["issuer_speed_summary"].replace(
     "FROM pool_tapes)", "FROM pool_tapes WHERE received_at < as_of + INTERVAL 4 MONTH)", 1)
+
+ALL["empirical_seasoning_curve"] = f"""WITH {RECORDS},
+a AS (SELECT age, count(*) AS n_records, {_SPEED_AGG}
+      FROM records WHERE age BETWEEN 1 AND 360 GROUP BY 1),
+b AS (SELECT *, {cpr_of('smm')} AS cpr FROM a)
+SELECT age, n_records, smm, cpr, cpr / (2e-3 * least(age, 30)) AS psa_speed FROM b"""
