@@ -32,7 +32,7 @@ def scenario_average_speeds(spark: SparkSession, root: str, horizon: int = 60) -
     """
     book = Book(spark, root)
     sets = book.tables.rate_paths.select("scenario_id", "set_name").distinct()
-    rates = book.rates(horizon).join(F.broadcast(sets), "scenario_id")
+    rates = book.rates(horizon).join(sets, "scenario_id")
     proj = _scurve(book, rates, horizon)
     agg = (proj.groupBy("set_name", "pool_id", "t")
            .agg(F.count(F.lit(1)).alias("n_scenarios"), F.avg("smm").alias("smm_mean")))
@@ -68,7 +68,7 @@ def projected_cpr_quantiles(spark: SparkSession, root: str, horizon: int = 60,
     book = Book(spark, root)
     in_set = (book.tables.rate_paths.where(F.col("set_name") == set_name)
               .select("scenario_id").distinct())
-    rates = book.rates(horizon).join(F.broadcast(in_set), "scenario_id", "left_semi")
+    rates = book.rates(horizon).join(in_set, "scenario_id", "left_semi")
     proj = _scurve(book, rates, horizon)
     q = F.percentile_approx("cpr", [0.05, 0.5, 0.95], accuracy)
     return (proj.groupBy("t")

@@ -84,3 +84,13 @@ def parallelism(spark: SparkSession) -> int:
         return max(int(spark.sparkContext.defaultParallelism), 1)
     except Exception:
         return max(os.cpu_count() or 1, 1)
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its counted rows are within ``max_rows``.
+
+    Above the bound it is returned unmarked and the join shuffles, so a
+    table that grows with the data is never broadcast unchecked.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -197,6 +197,7 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
         from poolspeed.sources.store import path_exists
         done = (spark.read.parquet(emitted_dir).select("as_of").distinct()
                 if path_exists(spark, emitted_dir) else None)
+        # One row (the progress mark) and at most one row per calendar month: both bounded.
         closed = stored.join(F.broadcast(wm), add_months_ts("as_of", late_months + 1) <= F.col("wm"))
         if done is not None:
             closed = closed.join(F.broadcast(done), "as_of", "left_anti")
