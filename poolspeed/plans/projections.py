@@ -228,10 +228,11 @@ PSA_RUN_KEY = ("psa150", 2)
 
 def psa_projection_run(spark: SparkSession, root: str, out_dir: str | None = None,
                        horizon: int = 12, model_key: tuple[str, int] = PSA_RUN_KEY) -> DataFrame:
-    """Ingest tapes, quarantine invalid pools, project the book at 150 PSA.
+    """Ingest the book month's tapes, quarantine invalid pools, project at 150 PSA.
 
-    The clean table is partitioned by as_of, so the book month is read by
-    partition pruning.  Results are stamped with the model key and replace
+    Only the book month is ingested (its clean and quarantine partitions are
+    replaced); the clean table is partitioned by as_of, so the batch is read
+    back by partition pruning.  Results are stamped with the model key and replace
     the run's partition (model_version) on rerun.
     """
     from poolspeed.operators.pools import pool_batch
@@ -240,7 +241,7 @@ def psa_projection_run(spark: SparkSession, root: str, out_dir: str | None = Non
     from poolspeed.sources.store import write_table
     book = Book(spark, root)
     out = output_dir(spark, "psa_projection_run", out_dir, root)
-    clean_path = tape_ingest_write(book, f"{out}/ingest")
+    clean_path = tape_ingest_write(book, f"{out}/ingest", month=book.book_month)
     clean = read_clean(spark, clean_path)
     pools = pool_batch(clean, book.book_month)
     model = book.model(*model_key)

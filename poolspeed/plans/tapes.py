@@ -73,24 +73,32 @@ def tape_ingest_summary(validated: DataFrame) -> DataFrame:
 CLEAN_SCHEMA = (
     "pool_id bigint, issuer string, age bigint, original_term bigint, balance double,"
     " wac double, note_rate double, status string, as_of timestamp_ntz")
+QUARANTINE_SCHEMA = (
+    "pool_id bigint, issuer string, age bigint, original_term bigint, balance double,"
+    " wac double, note_rate double, status string, detail string, as_of timestamp_ntz")
+_CLEAN_COLS = ["pool_id", "issuer", "age", "original_term", "balance", "wac", "note_rate",
+               "status"]
 
 
-def tape_ingest_write(book: Book, out: str) -> str:
+def tape_ingest_write(book: Book, out: str, month: str | None = None) -> str:
     """Write OK records partitioned by as_of and the rest to a quarantine table.
 
-    Both tables are replaced as a whole, so a rerun after a stop leaves them
-    as one complete run would.  Rows are range-partitioned on (as_of,
-    pool_id) first: each task writes a contiguous slice, a large month is
-    split over several tasks, and files stay few.  Returns the clean path.
+    Without ``month`` both tables are replaced as a whole, so a rerun after
+    a stop leaves them as one complete run would.  With ``month`` only that
+    reporting month is read (the filter reaches the scan) and only its
+    partitions are replaced.  Returns the clean path.
     """
+    from poolspeed.functions.months import ts
     from poolspeed.sources.store import write_table
-    validated = P.pool_validate(book.conformed)
-    clean = (validated.where(F.col("status") == "OK")
-             .select("pool_id", "issuer", "age", "original_term", "balance", "wac",
-                     "note_rate", "status", "as_of"))
-    quarantine = validated.where(F.col("status") != "OK")
-    write_table(clean, f"{out}/clean", ["as_of"])
-    write_table(quarantine, f"{out}/quarantine")
+    conformed = book.conformed
+    if month:
+        conformed = conformed.where(F.col("as_of") == ts(month))
+    validated = P.pool_validate(conformed)
+    clean = validated.where(F.col("status") == "OK").select(*_CLEAN_COLS, "as_of")
+    quarantine = validated.where(F.col("status") != "OK").select(*_CLEAN_COLS, "detail", "as_of")
+    replace = "partitions" if month else "all"
+    write_table(clean, f"{out}/clean", ["as_of"], replace=replace)
+    write_table(quarantine, f"{out}/quarantine", ["as_of"], replace=replace)
     return f"{out}/clean"
 
 
@@ -99,6 +107,11 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read the quarantine table with its declared schema."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 def tape_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest tapes into clean and quarantine tables; summarize by month, issuer, status."""
     from poolspeed.session import output_dir
@@ -106,7 +119,7 @@ def tape_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     out = output_dir(spark, "tape_ingest", out_dir, root)
     tape_ingest_write(book, out)
     clean = read_clean(spark, f"{out}/clean")
-    quarantine = spark.read.parquet(f"{out}/quarantine").select(*clean.columns)
+    quarantine = read_quarantine(spark, f"{out}/quarantine").select(*clean.columns)
     return tape_ingest_summary(clean.unionByName(quarantine)).select(
         "as_of", "issuer", "status", "n_records", "n_pools", "balance")
 

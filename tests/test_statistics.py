@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from poolspeed.operators import cashflows as CF
 from poolspeed.plans import analytics, market, observed
