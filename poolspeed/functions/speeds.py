@@ -103,3 +103,19 @@ def incentive_bucket_bp(incentive) -> Column:
     """25 bp bucket: floor(round(incentive * 10000, 6) / 25) * 25, as an int."""
     b = F.round(_col(incentive) * F.lit(10000.0), 6)
     return (F.floor(b / F.lit(25.0)) * F.lit(25)).cast("int")
+
+
+def with_cpr(df, smm: str = "smm", out: str = "cpr"):
+    """DataFrame form of ``smm_to_cpr``: add ``out`` from a scalar or array column."""
+    from pyspark.sql.types import ArrayType
+    if isinstance(df.schema[smm].dataType, ArrayType):
+        return df.withColumn(out, smm_array_to_cpr(smm))
+    return df.withColumn(out, smm_to_cpr(smm))
+
+
+def with_smm(df, cpr: str = "cpr", out: str = "smm"):
+    """DataFrame form of ``cpr_to_smm``: add ``out`` from a scalar or array column."""
+    from pyspark.sql.types import ArrayType
+    if isinstance(df.schema[cpr].dataType, ArrayType):
+        return df.withColumn(out, cpr_array_to_smm(cpr))
+    return df.withColumn(out, cpr_to_smm(cpr))

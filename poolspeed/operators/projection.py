@@ -174,3 +174,36 @@ def model_cpr(model_type: Column, param: Column, floor: Column, ceiling: Column,
              .when(model_type == "REFI_SCURVE",
                    S.scurve_cpr(incentive, loan_month_col, floor, ceiling, midpoint,
                                 steepness, seasoning)))
+
+
+def project(pools: DataFrame, model, horizon: int, scenarios: DataFrame | None = None) -> DataFrame:
+    """Project ``pools`` under one model: the formula is chosen by its type.
+
+    Rate-driven models need ``scenarios`` (checked rates: scenario_id, t,
+    mortgage_rate); rate-free models ignore them.  The result carries the
+    model's stamps (model_id, model_version, and scenario_id where it applies).
+    """
+    if isinstance(model, ConstCpr):
+        out = project_const_cpr(pools, model, horizon)
+    elif isinstance(model, Psa):
+        out = project_psa(pools, model, horizon)
+    elif isinstance(model, RefiSCurve):
+        if scenarios is None:
+            raise ValueError("a rate-driven model needs scenarios")
+        out = project_refi_scurve(pools, scenarios, model, horizon)
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    return audit_stamp(out, model)
+
+
+def audit_stamp(df: DataFrame, model, scenario_id: int | None = None) -> DataFrame:
+    """Stamp result rows with the model and scenario that produced them.
+
+    A scenario_id column already on ``df`` (one per scenario) is kept;
+    otherwise ``scenario_id`` is added, null for rate-free results.
+    """
+    out = (df.withColumn("model_id", F.lit(model.model_id))
+             .withColumn("model_version", F.lit(int(model.model_version)).cast("long")))
+    if "scenario_id" not in df.columns:
+        out = out.withColumn("scenario_id", F.lit(scenario_id).cast("long"))
+    return out

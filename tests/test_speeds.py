@@ -187,3 +187,24 @@ def test_partitioning_does_not_change_results(spark):
     many = {(r["pool_id"], r["t"]): r["smm"]
             for r in PR.project_psa(p.repartition(7), PR.Psa(1.5), 40).collect()}
     assert one == many
+
+
+def test_project_dispatches_by_type_and_stamps(spark):
+    p = pools(spark, [0, 40], wac=0.065)
+    psa = PR.project(p, PR.Psa(1.0, model_version=7, model_id="psa100"), 3)
+    rows = psa.collect()
+    assert {(r["model_id"], r["model_version"], r["scenario_id"]) for r in rows} == {("psa100", 7, None)}
+    rates = spark.createDataFrame([(5, t, 0.0575) for t in range(3)],
+                                  "scenario_id bigint, t int, mortgage_rate double")
+    refi = PR.project(p, SCURVE, 3, rates).collect()
+    assert {r["scenario_id"] for r in refi} == {5} and len(refi) == 6
+    with pytest.raises(ValueError):
+        PR.project(p, SCURVE, 3)
+
+
+def test_dataframe_rate_conversions(spark):
+    df = spark.createDataFrame([(0.06, [0.06, 0.0])], "cpr double, arr array<double>")
+    r = S.with_cpr(S.with_smm(df), "smm", "back").collect()[0]
+    assert r["back"] == pytest.approx(0.06, abs=1e-15)
+    a = S.with_smm(df, "arr", "arr_smm").collect()[0]["arr_smm"]
+    assert a[1] == 0.0 and a[0] == pytest.approx(0.005143012832, abs=1e-12)
