@@ -53,14 +53,22 @@ def loan_month(age, t) -> Column:
 
 
 def psa_cpr(speed, loan_month_col) -> Column:
-    """PSA ramp: min((speed * 0.002) * min(loan_month, 30), 1)."""
-    ramp = F.least(_col(loan_month_col), F.lit(PSA_RAMP_MONTHS))
-    return F.least((_num(speed) * F.lit(PSA_STEP)) * ramp, F.lit(1.0))
+    """PSA ramp: min((speed * 0.002) * min(loan_month, 30), 1).
+
+    Spark's ``least`` skips nulls, so a null loan month or speed would land
+    on the plateau or the cap; here either gives a null CPR instead.
+    """
+    lm, sp = _col(loan_month_col), _num(speed)
+    ramp = F.least(lm, F.lit(PSA_RAMP_MONTHS))
+    return F.when(lm.isNotNull() & sp.isNotNull(),
+                  F.least((sp * F.lit(PSA_STEP)) * ramp, F.lit(1.0)))
 
 
 def season(loan_month_col, months) -> Column:
-    """Seasoning factor: min(loan_month / max(months, 1), 1)."""
-    return F.least(_col(loan_month_col) / F.greatest(_num(months), F.lit(1.0)), F.lit(1.0))
+    """Seasoning factor: min(loan_month / max(months, 1), 1); null if an input is."""
+    lm, mo = _col(loan_month_col), _num(months)
+    return F.when(lm.isNotNull() & mo.isNotNull(),
+                  F.least(lm / F.greatest(mo, F.lit(1.0)), F.lit(1.0)))
 
 
 def logistic(incentive, midpoint, steepness) -> Column:

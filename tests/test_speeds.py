@@ -208,3 +208,11 @@ def test_dataframe_rate_conversions(spark):
     assert r["back"] == pytest.approx(0.06, abs=1e-15)
     a = S.with_smm(df, "arr", "arr_smm").collect()[0]["arr_smm"]
     assert a[1] == 0.0 and a[0] == pytest.approx(0.005143012832, abs=1e-12)
+
+
+def test_null_age_gives_null_speeds_not_the_plateau(spark):
+    df = spark.createDataFrame([(1, None)], "pool_id bigint, age bigint")
+    rows = PR.project_psa(df, PR.Psa(1.0), 3).collect()
+    assert len(rows) == 3 and all(r["cpr"] is None and r["smm"] is None for r in rows)
+    season = PR.seasoning_ramp(PR.month_grid(df, 2), 30).collect()
+    assert all(r["season"] is None for r in season)
