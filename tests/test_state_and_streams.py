@@ -86,3 +86,30 @@ def test_late_rows_are_dropped_and_counted(spark, odd):
     cols, rows = duck(odd, "SELECT count(*) FROM pool_tapes "
                            "WHERE received_at >= as_of + INTERVAL 4 MONTH")
     assert dropped == rows[0][0]
+
+
+def test_issuer_months_are_emitted_once_their_window_closes(spark, odd):
+    """Months emitted mid-stream are already final and never emitted twice."""
+    import datetime as dt
+    parts = tape_parts(odd, 6)
+    folder = tempfile.mkdtemp(prefix="tapes-")
+    deliver(folder, parts[:3])
+    out = tempfile.mkdtemp(prefix="stream-")
+    TS.stream_issuer_speed_window(spark, folder, out_dir=out, max_files_per_trigger=1)
+    seen = max(max(p.column("received_at").to_pylist()) for p in parts[:3])
+    early = spark.read.parquet(f"{out}/emitted").drop("batch")
+    months = {r["as_of"] for r in early.select("as_of").distinct().collect()}
+    assert months
+
+    def cutoff(m):
+        y, mo = divmod(m.month - 1 + 4, 12)
+        return dt.datetime(m.year + y, mo + 1, 1)
+
+    assert all(cutoff(m) <= seen for m in months)
+    deliver(folder, parts[3:], start=3)
+    final = TS.stream_issuer_speed_window(spark, folder, out_dir=out, max_files_per_trigger=1)
+    cols, rows = duck(odd, ALL["stream_issuer_speed_window"])
+    assert_same(early, (cols, [r for r in rows if r[cols.index("as_of")] in months]))
+    emitted = spark.read.parquet(f"{out}/emitted")
+    assert emitted.count() == emitted.select("issuer", "as_of").distinct().count()
+    assert_same(final, (cols, rows))
