@@ -34,8 +34,12 @@ def cashflow_grid(pools: DataFrame) -> DataFrame:
             .withColumn("loan_month", S.loan_month("age", "t")))
 
 
-def amortize(grid: DataFrame, smm: str = "smm") -> DataFrame:
-    """Add opening balance, scheduled, prepaid, interest and closing balance."""
+def amortize(grid: DataFrame, smm: str = "smm", keys: tuple[str, ...] = ("pool_id",)) -> DataFrame:
+    """Add opening balance, scheduled, prepaid, interest and closing balance.
+
+    ``keys`` name one cash-flow path (a pool, or a pool under one scenario);
+    the running survival product is a window over each path's months.
+    """
     r = F.col("wac") / F.lit(12.0)
     n = F.col("_n").cast("double")
     t = F.col("t").cast("double")
@@ -44,16 +48,19 @@ def amortize(grid: DataFrame, smm: str = "smm") -> DataFrame:
     def factor(k):
         return F.when(r == 0, (n - k) / n).otherwise((F.pow(g, n) - F.pow(g, k)) / (F.pow(g, n) - F.lit(1.0)))
 
-    w = Window.partitionBy("pool_id").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = F.col(smm)
-    # Running sum of log(1 - smm) through month t, and whether any month so far fully prepaid.
-    logsurv = F.sum(F.when(s < 1, F.log1p(-s)).otherwise(F.lit(0.0))).over(w)
-    dead = F.max(F.when(s >= 1, 1).otherwise(0)).over(w)
-    out = (grid.withColumn("_ls", logsurv).withColumn("_dead", dead)
-           .withColumn("_ls_prev", F.col("_ls") - F.when(s < 1, F.log1p(-s)).otherwise(F.lit(0.0)))
-           .withColumn("_dead_prev", F.lag("_dead", 1, 0).over(Window.partitionBy("pool_id").orderBy("t"))))
-    surv_prev = F.when(F.col("_dead_prev") == 1, F.lit(0.0)).otherwise(F.exp(F.col("_ls_prev")))
-    surv = F.when(F.col("_dead") == 1, F.lit(0.0)).otherwise(F.exp(F.col("_ls")))
+    # Through month t: running sum of log(1 - smm) and count of fully prepaid
+    # months; both use one frame, so Spark computes them in one window pass.
+    term = F.when(s < 1, F.log1p(-s)).otherwise(F.lit(0.0))
+    dead_now = F.when(s >= 1, 1).otherwise(0)
+    out = (grid.withColumn("_term", term).withColumn("_dn", dead_now)
+           .withColumn("_ls", F.sum("_term").over(w))
+           .withColumn("_dead", F.sum("_dn").over(w))
+           .withColumn("_ls_prev", F.col("_ls") - F.col("_term"))
+           .withColumn("_dead_prev", F.col("_dead") - F.col("_dn")))
+    surv_prev = F.when(F.col("_dead_prev") > 0, F.lit(0.0)).otherwise(F.exp(F.col("_ls_prev")))
+    surv = F.when(F.col("_dead") > 0, F.lit(0.0)).otherwise(F.exp(F.col("_ls")))
     b0 = F.col("balance")
     opening = b0 * factor(t) * surv_prev
     m = n - t
@@ -65,7 +72,7 @@ def amortize(grid: DataFrame, smm: str = "smm") -> DataFrame:
                            s * (F.col("opening_balance") - F.col("scheduled_principal")))
                .withColumn("interest", F.col("opening_balance") * F.col("note_rate") / F.lit(12.0))
                .withColumn("closing_balance", b0 * factor(t + F.lit(1.0)) * surv)
-               .drop("_ls", "_dead", "_ls_prev", "_dead_prev"))
+               .drop("_term", "_dn", "_ls", "_dead", "_ls_prev", "_dead_prev"))
 
 
 def projected_cashflows(pools: DataFrame, speed: float = 1.0) -> DataFrame:
@@ -85,3 +92,19 @@ def weighted_average_life(flows: DataFrame) -> DataFrame:
     return (agg.where(F.col("_p") > 0)
             .select("pool_id", (F.col("_tw") / F.col("_p") / F.lit(12.0)).alias("wal_years"),
                     "n_months"))
+
+
+def scenario_cashflows(pools: DataFrame, rates: DataFrame, model) -> DataFrame:
+    """Cash flows of every pool under the S-curve, per scenario, to maturity.
+
+    ``rates`` are checked scenario rates; month t uses the rate at t, so a
+    pool's months beyond the path are not projected (paths are checked to
+    cover the horizon used to select them).
+    """
+    from poolspeed.operators.projection import join_rates
+    grid = cashflow_grid(pools)
+    g = join_rates(grid, rates.select("scenario_id", "t", "mortgage_rate"))
+    cpr = S.scurve_cpr(F.col("wac") - F.col("mortgage_rate"), "loan_month", model.floor,
+                       model.ceiling, model.midpoint, model.steepness, model.seasoning_months)
+    g = g.withColumn("cpr", cpr).withColumn("smm", S.cpr_to_smm("cpr"))
+    return amortize(g, keys=("pool_id", "scenario_id"))

@@ -28,7 +28,7 @@ def psa_cpr(speed: str, loan_month: str) -> str:
 
 def scurve_cpr(inc: str, lm: str, fl="0.05", ce="0.45", mid="0.0075", k="400", season="30") -> str:
     fl, ce, mid, k, season = (f"CAST({v} AS DOUBLE)" for v in (fl, ce, mid, k, season))
-    return (f"(least({lm} / greatest({season}, 1e0), 1e0) * ({fl} + ({ce} - {fl})"
+    return (f"(least(({lm}) / greatest({season}, 1e0), 1e0) * ({fl} + ({ce} - {fl})"
             f" / (1e0 + exp(-{k} * (({inc}) - {mid})))))")
 
 
@@ -613,3 +613,30 @@ a AS (SELECT age, count(*) AS n_records, {_SPEED_AGG}
       FROM records WHERE age BETWEEN 1 AND 360 GROUP BY 1),
 b AS (SELECT *, {cpr_of('smm')} AS cpr FROM a)
 SELECT age, n_records, smm, cpr, cpr / (2e-3 * least(age, 30)) AS psa_speed FROM b"""
+
+ALL["scenario_balance_runoff"] = f"""WITH RECURSIVE {BATCH}, {long_rates_cte()}, {rates_cte(360)},
+cf(pool_id, scenario_id, t, n, r, note_rate, age, wac, b) AS (
+  SELECT b.pool_id, s.scenario_id, 0, b.original_term - b.age, b.wac / 12e0, b.note_rate, b.age,
+         b.wac, b.balance
+  FROM batch b CROSS JOIN (SELECT DISTINCT scenario_id FROM rates) s
+  WHERE b.original_term - b.age > 0
+  UNION ALL
+  SELECT cf.pool_id, cf.scenario_id, cf.t + 1, n, r, note_rate, age, wac,
+         (b - (CASE WHEN r = 0 THEN b / (n - cf.t) ELSE b * r / (pow(1e0 + r, n - cf.t) - 1e0) END))
+         * (1e0 - {smm_of(scurve_cpr('cf.wac - x.mortgage_rate', 'cf.age + cf.t + 1'))})
+  FROM cf JOIN rates x ON x.scenario_id = cf.scenario_id AND x.t = cf.t
+  WHERE cf.t + 1 < n AND cf.t + 1 < 360),
+flows AS (
+  SELECT cf.pool_id, cf.scenario_id, CAST(cf.t AS INTEGER) AS t, b AS opening_balance,
+         CASE WHEN r = 0 THEN b / (n - cf.t) ELSE b * r / (pow(1e0 + r, n - cf.t) - 1e0) END AS sched,
+         {smm_of(scurve_cpr('cf.wac - x.mortgage_rate', 'cf.age + cf.t + 1'))} AS smm,
+         b * note_rate / 12e0 AS interest, n
+  FROM cf JOIN rates x ON x.scenario_id = cf.scenario_id AND x.t = cf.t),
+flows2 AS (
+  SELECT *, smm * (opening_balance - sched) AS prepaid,
+         CASE WHEN t = n - 1 THEN 0e0 ELSE opening_balance - sched - smm * (opening_balance - sched) END AS closing
+  FROM flows)
+SELECT scenario_id, t, count(*) AS n_pools, sum(opening_balance) AS opening_balance,
+       sum(sched) AS scheduled_principal, sum(prepaid) AS prepaid_principal, sum(interest) AS interest,
+       sum(closing) AS closing_balance
+FROM flows2 GROUP BY 1, 2"""
