@@ -1,10 +1,11 @@
-"""DuckDB SQL stating what the jobs return, used to test them.
-
-Each entry of ``ALL`` is one query over the input tables registered as views
-under their own names (pool_tapes, model_configs, rate_paths, rate_curves,
-projection_runs, market_rates).  Shared steps are written once as CTE text.
-Statistical jobs (approximate quantiles, the S-curve fit) have no entry:
-their tests check properties instead.
+"""DuckDB SQL stating the expected result of the jobs, used to test them.
+
+Each ``<JOB>_SQL`` constant is one query over the input tables registered as
+views under their own names (pool_tapes, model_configs, rate_paths,
+rate_curves, projection_runs, market_rates) and states what the job of that
+name returns.  ``ALL`` maps job names to them.  Shared steps are written
+once as CTE text.  Statistical jobs (approximate quantiles, the S-curve fit)
+have no statement: their tests check properties instead.
 """
 
 from __future__ import annotations
@@ -170,20 +171,19 @@ grid AS (SELECT b.*, CAST(r.t AS INTEGER) AS t, b.age + r.t + 1 AS loan_month
          FROM {src} b, range(0, {h}) r(t))"""
 
 
-ALL: dict[str, str] = {}
 
-ALL["tape_dedup_latest"] = f"WITH {RECORDS} SELECT * FROM records"
+TAPE_DEDUP_LATEST_SQL = f"WITH {RECORDS} SELECT * FROM records"
 
-ALL["pool_ingest"] = f"WITH {CONFORMED} SELECT * FROM conformed"
+POOL_INGEST_SQL = f"WITH {CONFORMED} SELECT * FROM conformed"
 
-ALL["pool_validate"] = f"""WITH {CONFORMED}
+POOL_VALIDATE_SQL = f"""WITH {CONFORMED}
 SELECT pool_id, as_of, age, CASE WHEN {AGE_OK} THEN 'OK' ELSE 'INVALID_ARG' END AS status,
        CASE WHEN age IS NULL THEN 'age is missing'
             WHEN age < 0 THEN 'age is negative: ' || CAST(age AS VARCHAR)
             WHEN age > 4294967295 THEN 'age exceeds 4294967295: ' || CAST(age AS VARCHAR) END AS detail
 FROM conformed"""
 
-ALL["tape_file_summary"] = """
+TAPE_FILE_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM pool_tapes),
 raw AS (SELECT file_name, count(*) AS n_rows, min(received_at) AS first_received_at,
                max(received_at) AS last_received_at FROM pool_tapes GROUP BY 1),
@@ -193,14 +193,14 @@ dd AS (SELECT file_name, count(*) AS n_distinct, count(DISTINCT pool_id) AS n_po
 SELECT raw.file_name, n_rows, n_distinct, n_pools, n_invalid_age, balance, first_received_at,
        last_received_at FROM raw JOIN dd USING (file_name)"""
 
-ALL["late_arrivals"] = f"""
+LATE_ARRIVALS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM pool_tapes)
 SELECT {NORM_ISSUER} AS issuer, as_of, count(*) AS n_rows,
        CAST(sum(CASE WHEN received_at >= as_of + INTERVAL 2 MONTH THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
        CAST(max(floor(epoch_us(received_at - as_of) / 86400000000e0)) AS BIGINT) AS max_delay_days
 FROM d GROUP BY 1, 2"""
 
-ALL["restatement_changes"] = """
+RESTATEMENT_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM pool_tapes),
 o AS (SELECT *, row_number() OVER (PARTITION BY pool_id, as_of ORDER BY received_at, file_name, line_no) AS r1,
              row_number() OVER (PARTITION BY pool_id, as_of ORDER BY received_at DESC, file_name DESC, line_no DESC) AS r2,
@@ -211,13 +211,13 @@ SELECT f.pool_id, f.as_of, f.n_versions, f.received_at AS first_received_at,
 FROM o f JOIN o l ON f.pool_id = l.pool_id AND f.as_of = l.as_of AND f.r1 = 1 AND l.r2 = 1
 WHERE f.n_versions >= 2"""
 
-ALL["pool_code_conflicts"] = r"""
+POOL_CODE_CONFLICTS_SQL = r"""
 WITH c AS (SELECT DISTINCT pool_id, upper(regexp_replace(pool_code, '\s', '', 'g')) AS code
            FROM pool_tapes WHERE pool_code IS NOT NULL)
 SELECT pool_id, count(*) AS n_codes, list_sort(list(code)) AS codes
 FROM c GROUP BY 1 HAVING count(*) >= 2"""
 
-ALL["tape_month_gaps"] = f"""WITH {RECORDS},
+TAPE_MONTH_GAPS_SQL = f"""WITH {RECORDS},
 span AS (SELECT pool_id, min(as_of) AS lo, max(as_of) AS hi FROM records GROUP BY 1),
 cand AS (SELECT pool_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS TIMESTAMP) AS m
          FROM span)
@@ -225,7 +225,7 @@ SELECT c.pool_id, c.m AS missing_month FROM cand c
 LEFT JOIN records r ON r.pool_id = c.pool_id AND r.as_of = c.m
 WHERE r.pool_id IS NULL"""
 
-ALL["age_sequence_breaks"] = f"""WITH {RECORDS},
+AGE_SEQUENCE_BREAKS_SQL = f"""WITH {RECORDS},
 p AS (SELECT pool_id, as_of, age,
              lag(as_of) OVER (PARTITION BY pool_id ORDER BY as_of) AS prev_as_of,
              lag(age) OVER (PARTITION BY pool_id ORDER BY as_of) AS prev_age FROM records)
@@ -233,7 +233,7 @@ SELECT pool_id, as_of, prev_as_of, age, prev_age FROM p
 WHERE prev_as_of IS NOT NULL AND age IS NOT NULL AND prev_age IS NOT NULL
   AND age - prev_age <> (year(as_of) * 12 + month(as_of)) - (year(prev_as_of) * 12 + month(prev_as_of))"""
 
-ALL["tape_ingest"] = f"""WITH {CONFORMED}
+TAPE_INGEST_SQL = f"""WITH {CONFORMED}
 SELECT as_of, issuer, CASE WHEN {AGE_OK} THEN 'OK' ELSE 'INVALID_ARG' END AS status,
        count(*) AS n_records, count(DISTINCT pool_id) AS n_pools, sum(balance) AS balance
 FROM conformed GROUP BY 1, 2, 3"""
@@ -246,10 +246,10 @@ span AS (SELECT pool_id, min(as_of) AS first_as_of, count(DISTINCT as_of) AS n_m
 SELECT l.pool_id, l.as_of, l.issuer, l.age, l.original_term, l.balance, l.wac, l.note_rate,
        s.first_as_of, s.n_months
 FROM lastrec l JOIN span s USING (pool_id)"""
-ALL["pool_state_upsert"] = POOL_STATE
-ALL["stream_pool_state"] = POOL_STATE
+POOL_STATE_UPSERT_SQL = POOL_STATE
+STREAM_POOL_STATE_SQL = POOL_STATE
 
-ALL["model_validate"] = rf"""
+MODEL_VALIDATE_SQL = rf"""
 WITH cfg AS (
   SELECT DISTINCT model_id, model_version,
          upper(regexp_replace(model_type, '^\s+|\s+$', '', 'g')) AS model_type, param,
@@ -269,9 +269,9 @@ SELECT model_id, model_version, model_type, param, created_at, {_STATUS} AS stat
        ELSE 'S-curve needs 0 <= floor <= ceiling <= 1 and steepness >= 0' END AS detail
 FROM cfg"""
 
-ALL["model_registry_load"] = f"WITH {REGISTRY} SELECT * FROM registry_all"
+MODEL_REGISTRY_LOAD_SQL = f"WITH {REGISTRY} SELECT * FROM registry_all"
 
-ALL["frozen_version_conflicts"] = f"""WITH {REGISTRY},
+FROZEN_VERSION_CONFLICTS_SQL = f"""WITH {REGISTRY},
 nr AS (SELECT model_id, model_version, count(*) AS n_rows, min(created_at) AS standing_created_at
        FROM (SELECT DISTINCT * FROM model_configs) GROUP BY 1, 2)
 SELECT kk.model_id, kk.model_version, kk.n_configs, nr.n_rows, nr.standing_created_at
@@ -282,21 +282,21 @@ latest AS (SELECT model_id, max(model_version) AS latest_version,
                   arg_max(model_type, model_version) AS model_type, count(*) AS n_versions
            FROM registry GROUP BY 1)"""
 
-ALL["model_latest_version"] = f"WITH {REGISTRY}, {LATEST} SELECT * FROM latest"
+MODEL_LATEST_VERSION_SQL = f"WITH {REGISTRY}, {LATEST} SELECT * FROM latest"
 
-ALL["cpr_to_smm"] = f"""WITH {REGISTRY}
+CPR_TO_SMM_SQL = f"""WITH {REGISTRY}
 SELECT model_id, model_version, param AS cpr, {smm_of('param')} AS smm
 FROM registry WHERE model_type = 'CONST_CPR'"""
 
-ALL["scenario_ingest"] = f"WITH {long_rates_cte()} SELECT * FROM long_rates"
+SCENARIO_INGEST_SQL = f"WITH {long_rates_cte()} SELECT * FROM long_rates"
 
-ALL["scenario_check"] = f"""WITH {long_rates_cte()}, {check_cte(360)}
+SCENARIO_CHECK_SQL = f"""WITH {long_rates_cte()}, {check_cte(360)}
 SELECT * FROM chk
 UNION ALL
 SELECT DISTINCT scenario_id, CAST(0 AS BIGINT), 'UNSUPPORTED' FROM projection_runs
 WHERE scenario_id IS NOT NULL AND scenario_id NOT IN (SELECT scenario_id FROM long_rates)"""
 
-ALL["scenario_load"] = rf"""WITH {long_rates_cte()}, {check_cte(360)},
+SCENARIO_LOAD_SQL = rf"""WITH {long_rates_cte()}, {check_cte(360)},
 st AS (SELECT scenario_id, min(source) AS source,
               count(DISTINCT CASE WHEN t >= 0 AND t < 360 THEN t END) AS n_months,
               min(CASE WHEN t >= 0 AND t < 360 AND NOT isnan(mortgage_rate) THEN mortgage_rate END) AS min_rate,
@@ -309,28 +309,28 @@ SELECT st.scenario_id, st.source, sets.set_name,
 FROM st LEFT JOIN sets USING (scenario_id) LEFT JOIN latest_curves lc USING (scenario_id)
 LEFT JOIN chk USING (scenario_id)"""
 
-ALL["month_grid"] = f"WITH {BATCH}, {grid(360)} SELECT pool_id, t, loan_month FROM grid"
+MONTH_GRID_SQL = f"WITH {BATCH}, {grid(360)} SELECT pool_id, t, loan_month FROM grid"
 
-ALL["project_const_cpr"] = f"""WITH {BATCH}, {grid(360)}
+PROJECT_CONST_CPR_SQL = f"""WITH {BATCH}, {grid(360)}
 SELECT pool_id, t, {smm_of('0.06e0')} AS smm, 0.06e0 AS cpr FROM grid"""
 
-ALL["project_psa"] = f"""WITH {BATCH}, {grid(360)},
+PROJECT_PSA_SQL = f"""WITH {BATCH}, {grid(360)},
 g AS (SELECT pool_id, t, loan_month, {psa_cpr('1.5e0', 'loan_month')} AS cpr FROM grid)
 SELECT pool_id, t, loan_month, {smm_of('cpr')} AS smm, cpr FROM g"""
 
-ALL["seasoning_ramp"] = f"""WITH {BATCH}, {grid(360)}
+SEASONING_RAMP_SQL = f"""WITH {BATCH}, {grid(360)}
 SELECT pool_id, t, loan_month, least(loan_month / greatest(30e0, 1e0), 1e0) AS season FROM grid"""
 
-ALL["psa_projection_run"] = f"""WITH {BATCH}, {grid(12)},
+PSA_PROJECTION_RUN_SQL = f"""WITH {BATCH}, {grid(12)},
 g AS (SELECT pool_id, t, loan_month, {psa_cpr('1.5e0', 'loan_month')} AS cpr FROM grid)
 SELECT pool_id, t, loan_month, {smm_of('cpr')} AS smm, cpr, 'psa150' AS model_id,
        CAST(2 AS BIGINT) AS model_version FROM g"""
 
-ALL["refi_incentive"] = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)}
+REFI_INCENTIVE_SQL = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)}
 SELECT g.pool_id, r.scenario_id, g.t, r.mortgage_rate, g.wac - r.mortgage_rate AS incentive
 FROM grid g JOIN rates r ON g.t = r.t"""
 
-ALL["project_refi_scurve"] = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)},
+PROJECT_REFI_SCURVE_SQL = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)},
 x AS (SELECT g.pool_id, r.scenario_id, g.t, g.wac - r.mortgage_rate AS incentive,
              {scurve_cpr('g.wac - r.mortgage_rate', 'g.loan_month')} AS cpr
       FROM grid g JOIN rates r ON g.t = r.t)
@@ -350,10 +350,10 @@ refi AS (
   FROM grid g JOIN rates r ON g.t = r.t CROSS JOIN registry m WHERE m.model_type = 'REFI_SCURVE'),
 res AS (SELECT *, {smm_of('cpr')} AS smm FROM (SELECT * FROM free UNION ALL SELECT * FROM refi))"""
 
-ALL["project_models"] = _MODELS + """
+PROJECT_MODELS_SQL = _MODELS + """
 SELECT model_id, model_version, model_type, scenario_id, pool_id, t, smm, cpr FROM res"""
 
-ALL["audit_stamp"] = _MODELS + """
+AUDIT_STAMP_SQL = _MODELS + """
 SELECT model_id, model_version, scenario_id, count(*) AS n_rows, count(DISTINCT pool_id) AS n_pools,
        max(t) AS max_t FROM res GROUP BY 1, 2, 3"""
 
@@ -366,11 +366,11 @@ SELECT {keys}, count(*) AS n_pools,
 FROM {src} GROUP BY ALL"""
 
 
-ALL["model_book_projection"] = _MODELS + weighted("model_id, model_version, scenario_id, t", "res")
+MODEL_BOOK_PROJECTION_SQL = _MODELS + weighted("model_id, model_version, scenario_id, t", "res")
 
-ALL["observed_speeds"] = f"WITH {SPEEDS} SELECT pool_id, as_of, issuer, age, smm, cpr FROM speeds2"
+OBSERVED_SPEEDS_SQL = f"WITH {SPEEDS} SELECT pool_id, as_of, issuer, age, smm, cpr FROM speeds2"
 
-ALL["observed_cpr_rolling"] = f"""WITH {SPEEDS},
+OBSERVED_CPR_ROLLING_SQL = f"""WITH {SPEEDS},
 s AS (SELECT *, year(as_of) * 12 + month(as_of) AS m FROM speeds2)
 SELECT pool_id, as_of, {cpr_of('smm')} AS cpr_1m,
   CASE WHEN count(smm) OVER w3 = 3 THEN 1e0 - pow(product(1e0 - smm) OVER w3, 4e0) END AS cpr_3m,
@@ -387,22 +387,22 @@ _SPEED_AGG = """
                  / sum(CASE WHEN balance IS NOT NULL AND unscheduled_principal IS NOT NULL
                             THEN balance + unscheduled_principal END) END AS smm"""
 
-ALL["issuer_speed_summary"] = f"""WITH {RECORDS},
+ISSUER_SPEED_SUMMARY_SQL = f"""WITH {RECORDS},
 a AS (SELECT issuer, as_of, count(*) AS n_pools, coalesce(sum(balance), 0e0) AS balance, {_SPEED_AGG}
       FROM records GROUP BY 1, 2)
 SELECT *, {cpr_of('smm')} AS cpr FROM a"""
 
-ALL["psa_equivalent_speed"] = f"""WITH {SPEEDS}
+PSA_EQUIVALENT_SPEED_SQL = f"""WITH {SPEEDS}
 SELECT pool_id, as_of, age, cpr, cpr / (2e-3 * least(age, 30)) AS psa_speed FROM speeds2
 WHERE cpr IS NOT NULL AND age BETWEEN 1 AND 4294967295"""
 
-ALL["fitted_psa_speed"] = f"""WITH {SPEEDS},
+FITTED_PSA_SPEED_SQL = f"""WITH {SPEEDS},
 p AS (SELECT *, 2e-3 * least(age, 30) AS b FROM speeds2
       WHERE cpr IS NOT NULL AND age BETWEEN 1 AND 4294967295)
 SELECT pool_id, sum(b * cpr) / sum(b * b) AS speed, count(*) AS n_months, min(as_of) AS first_as_of,
        max(as_of) AS last_as_of FROM p GROUP BY 1"""
 
-ALL["coupon_vintage_cohorts"] = f"""WITH {RECORDS},
+COUPON_VINTAGE_COHORTS_SQL = f"""WITH {RECORDS},
 r AS (SELECT *, round(note_rate * 200e0) / 200e0 AS coupon,
              CAST(floor(((year(as_of) * 12 + month(as_of) - 1) - age) / 12e0) AS INTEGER) AS vintage
       FROM records WHERE note_rate IS NOT NULL AND {AGE_OK}),
@@ -410,7 +410,7 @@ a AS (SELECT product, coupon, vintage, as_of, count(*) AS n_pools, sum(balance)
       FROM r GROUP BY 1, 2, 3, 4)
 SELECT *, {cpr_of('smm')} AS cpr FROM a"""
 
-ALL["top_fast_pools"] = f"""WITH {SPEEDS},
+TOP_FAST_POOLS_SQL = f"""WITH {SPEEDS},
 s AS (SELECT *, year(as_of) * 12 + month(as_of) AS m FROM speeds2),
 roll AS (
   SELECT pool_id, as_of, issuer,
@@ -421,24 +421,24 @@ SELECT issuer, CAST(rank_no AS INTEGER) AS rank_no, pool_id, cpr_3m FROM (
          row_number() OVER (PARTITION BY issuer ORDER BY cpr_3m DESC, pool_id) AS rank_no
   FROM roll WHERE as_of = {BOOK} AND cpr_3m IS NOT NULL) WHERE rank_no <= 10"""
 
-ALL["market_rate_monthly"] = f"WITH {MONTHLY} SELECT * FROM monthly"
+MARKET_RATE_MONTHLY_SQL = f"WITH {MONTHLY} SELECT * FROM monthly"
 
-ALL["refi_incentive_history"] = f"""WITH {HISTORY}
+REFI_INCENTIVE_HISTORY_SQL = f"""WITH {HISTORY}
 SELECT pool_id, as_of, wac, market_rate, incentive FROM history"""
 
 _BUCKET = "CAST(floor(round(incentive * 10000e0, 6) / 25e0) * 25 AS INTEGER)"
 
-ALL["empirical_scurve"] = f"""WITH {HISTORY},
+EMPIRICAL_SCURVE_SQL = f"""WITH {HISTORY},
 a AS (SELECT {_BUCKET} AS bucket_bp, count(*) AS n_records, {_SPEED_AGG}
       FROM history WHERE incentive IS NOT NULL AND age BETWEEN 30 AND 4294967295 GROUP BY 1)
 SELECT *, {cpr_of('smm')} AS cpr FROM a"""
 
-ALL["incentive_buckets"] = f"""WITH {BATCH}, {MONTHLY},
+INCENTIVE_BUCKETS_SQL = f"""WITH {BATCH}, {MONTHLY},
 x AS (SELECT b.*, b.wac - m.rate_30y AS incentive FROM batch b
       LEFT JOIN monthly m ON m.rate_month = CAST(date_trunc('month', b.as_of) AS TIMESTAMP))
 SELECT {_BUCKET} AS bucket_bp, count(*) AS n_pools, sum(balance) AS balance FROM x GROUP BY 1"""
 
-ALL["model_backtest"] = f"""WITH {HISTORY},
+MODEL_BACKTEST_SQL = f"""WITH {HISTORY},
 r AS (SELECT *, balance + unscheduled_principal AS w,
              {smm_of(scurve_cpr('incentive', 'age'))} AS pred
       FROM history WHERE incentive IS NOT NULL AND {AGE_OK} AND balance IS NOT NULL
@@ -469,23 +469,23 @@ flows2 AS (
            AS closing_balance
   FROM flows)"""
 
-ALL["projected_cashflows"] = _CASHFLOWS + """
+PROJECTED_CASHFLOWS_SQL = _CASHFLOWS + """
 SELECT pool_id, t, opening_balance, scheduled_principal, prepaid_principal, interest, closing_balance
 FROM flows2"""
 
-ALL["weighted_average_life"] = _CASHFLOWS + """
+WEIGHTED_AVERAGE_LIFE_SQL = _CASHFLOWS + """
 SELECT pool_id, sum((t + 1) * (scheduled_principal + prepaid_principal))
                 / sum(scheduled_principal + prepaid_principal) / 12e0 AS wal_years,
        count(*) AS n_months
 FROM flows2 GROUP BY 1 HAVING sum(scheduled_principal + prepaid_principal) > 0"""
 
-ALL["balance_runoff_by_issuer"] = _CASHFLOWS + """
+BALANCE_RUNOFF_BY_ISSUER_SQL = _CASHFLOWS + """
 SELECT issuer, t, count(*) AS n_pools, sum(opening_balance) AS opening_balance,
        sum(scheduled_principal) AS scheduled_principal, sum(prepaid_principal) AS prepaid_principal,
        sum(interest) AS interest, sum(closing_balance) AS closing_balance
 FROM flows2 GROUP BY 1, 2"""
 
-ALL["scenario_average_speeds"] = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(60)}, {grid(60)},
+SCENARIO_AVERAGE_SPEEDS_SQL = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(60)}, {grid(60)},
 sets AS (SELECT DISTINCT scenario_id, set_name FROM rate_paths),
 x AS (SELECT s.set_name, g.pool_id, g.t,
              {smm_of(scurve_cpr('g.wac - r.mortgage_rate', 'g.loan_month'))} AS smm
@@ -493,7 +493,7 @@ x AS (SELECT s.set_name, g.pool_id, g.t,
 a AS (SELECT set_name, pool_id, t, count(*) AS n_scenarios, avg(smm) AS smm_mean FROM x GROUP BY 1, 2, 3)
 SELECT *, {cpr_of('smm_mean')} AS cpr FROM a"""
 
-ALL["rate_shock_sensitivity"] = f"""WITH {BATCH}, {MONTHLY}, {grid(12)},
+RATE_SHOCK_SENSITIVITY_SQL = f"""WITH {BATCH}, {MONTHLY}, {grid(12)},
 base AS (SELECT rate_30y FROM monthly WHERE rate_month = {BOOK}),
 shocks AS (SELECT unnest([-200, -100, 0, 100, 200]) AS shock_bp),
 x AS (SELECT g.pool_id, s.shock_bp,
@@ -502,17 +502,17 @@ x AS (SELECT g.pool_id, s.shock_bp,
 SELECT pool_id, CAST(shock_bp AS INTEGER) AS shock_bp, 1e0 - product(1e0 - smm) AS cpr_12m
 FROM x GROUP BY 1, 2"""
 
-ALL["portfolio_speed_curve"] = f"""WITH {BATCH}, {grid(360)},
+PORTFOLIO_SPEED_CURVE_SQL = f"""WITH {BATCH}, {grid(360)},
 x AS (SELECT t, balance, {smm_of(psa_cpr('1e0', 'loan_month'))} AS smm FROM grid)
 """ + weighted("t", "x")
 
-ALL["issuer_projected_speeds"] = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)},
+ISSUER_PROJECTED_SPEEDS_SQL = f"""WITH {BATCH}, {long_rates_cte()}, {rates_cte(12)}, {grid(12)},
 x AS (SELECT g.issuer, r.scenario_id, g.t, g.balance,
              {smm_of(scurve_cpr('g.wac - r.mortgage_rate', 'g.loan_month'))} AS smm
       FROM grid g JOIN rates r ON g.t = r.t)
 """ + weighted("issuer, scenario_id, t", "x")
 
-ALL["model_version_regression"] = f"""WITH {BATCH}, {REGISTRY}, {grid(12)},
+MODEL_VERSION_REGRESSION_SQL = f"""WITH {BATCH}, {REGISTRY}, {grid(12)},
 free AS (SELECT * FROM registry WHERE model_type IN ('CONST_CPR', 'PSA')),
 pairs AS (SELECT * FROM (
   SELECT model_id, model_version AS old_version, model_type AS old_type, param AS old_param,
@@ -564,10 +564,10 @@ validated AS (
          END AS detail
   FROM kk2 k LEFT JOIN cov c USING (run_id))"""
 
-ALL["run_request_validate"] = f"""WITH {_RUNS}
+RUN_REQUEST_VALIDATE_SQL = f"""WITH {_RUNS}
 SELECT run_id, status, detail, resolved_version, model_type FROM validated"""
 
-ALL["run_requests_execute"] = f"""WITH {CONFORMED}, {_RUNS},
+RUN_REQUESTS_EXECUTE_SQL = f"""WITH {CONFORMED}, {_RUNS},
 ok AS (SELECT v.*, g.param, g.scurve_floor, g.scurve_ceiling, g.scurve_midpoint, g.scurve_steepness,
               g.scurve_seasoning_months
        FROM validated v JOIN registry g ON g.model_id = v.model_id AND g.model_version = v.resolved_version
@@ -591,30 +591,30 @@ x AS (SELECT g.run_id, g.t, g.balance,
 y AS (SELECT run_id, t, balance, {smm_of('cpr')} AS smm FROM x)
 """ + weighted("run_id, t", "y")
 
-ALL["tape_stream_ingest"] = f"""WITH {RECORDS}
+TAPE_STREAM_INGEST_SQL = f"""WITH {RECORDS}
 SELECT pool_id, as_of, issuer, age, coalesce(original_term, 360) AS original_term,
        coalesce(balance, 0e0) AS balance, coalesce(wac, 0e0) AS wac,
        coalesce(note_rate, 0e0) AS note_rate, received_at,
        CASE WHEN {AGE_OK} THEN 'OK' ELSE 'INVALID_ARG' END AS status
 FROM records"""
 
-ALL["tape_stream_projection"] = POOL_STATE.replace("WITH ", "WITH st AS (WITH ", 1) + f"""),
+TAPE_STREAM_PROJECTION_SQL = POOL_STATE.replace("WITH ", "WITH st AS (WITH ", 1) + f"""),
 c AS (SELECT pool_id, as_of, age FROM st WHERE {AGE_OK}),
 g AS (SELECT c.pool_id, c.as_of, CAST(r.t AS INTEGER) AS t, c.age + r.t + 1 AS loan_month
       FROM c, range(0, 12) r(t)),
 x AS (SELECT *, {psa_cpr('1e0', 'loan_month')} AS cpr FROM g)
 SELECT pool_id, as_of, t, loan_month, {smm_of('cpr')} AS smm, cpr FROM x"""
 
-ALL["stream_issuer_speed_window"] = ALL["issuer_speed_summary"].replace(
+STREAM_ISSUER_SPEED_WINDOW_SQL = ISSUER_SPEED_SUMMARY_SQL.replace(
     "FROM pool_tapes)", "FROM pool_tapes WHERE received_at < as_of + INTERVAL 4 MONTH)", 1)
 
-ALL["empirical_seasoning_curve"] = f"""WITH {RECORDS},
+EMPIRICAL_SEASONING_CURVE_SQL = f"""WITH {RECORDS},
 a AS (SELECT age, count(*) AS n_records, {_SPEED_AGG}
       FROM records WHERE age BETWEEN 1 AND 360 GROUP BY 1),
 b AS (SELECT *, {cpr_of('smm')} AS cpr FROM a)
 SELECT age, n_records, smm, cpr, cpr / (2e-3 * least(age, 30)) AS psa_speed FROM b"""
 
-ALL["scenario_balance_runoff"] = f"""WITH RECURSIVE {BATCH}, {long_rates_cte()}, {rates_cte(360)},
+SCENARIO_BALANCE_RUNOFF_SQL = f"""WITH RECURSIVE {BATCH}, {long_rates_cte()}, {rates_cte(360)},
 cf(pool_id, scenario_id, t, n, r, note_rate, age, wac, b) AS (
   SELECT b.pool_id, s.scenario_id, 0, b.original_term - b.age, b.wac / 12e0, b.note_rate, b.age,
          b.wac, b.balance
@@ -640,3 +640,65 @@ SELECT scenario_id, t, count(*) AS n_pools, sum(opening_balance) AS opening_bala
        sum(sched) AS scheduled_principal, sum(prepaid) AS prepaid_principal, sum(interest) AS interest,
        sum(closing) AS closing_balance
 FROM flows2 GROUP BY 1, 2"""
+
+
+# Job name -> SQL stating its result.
+ALL: dict[str, str] = {
+    "tape_dedup_latest": TAPE_DEDUP_LATEST_SQL,
+    "pool_ingest": POOL_INGEST_SQL,
+    "pool_validate": POOL_VALIDATE_SQL,
+    "tape_file_summary": TAPE_FILE_SUMMARY_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "restatement_changes": RESTATEMENT_CHANGES_SQL,
+    "pool_code_conflicts": POOL_CODE_CONFLICTS_SQL,
+    "tape_month_gaps": TAPE_MONTH_GAPS_SQL,
+    "age_sequence_breaks": AGE_SEQUENCE_BREAKS_SQL,
+    "tape_ingest": TAPE_INGEST_SQL,
+    "pool_state_upsert": POOL_STATE_UPSERT_SQL,
+    "stream_pool_state": STREAM_POOL_STATE_SQL,
+    "model_validate": MODEL_VALIDATE_SQL,
+    "model_registry_load": MODEL_REGISTRY_LOAD_SQL,
+    "frozen_version_conflicts": FROZEN_VERSION_CONFLICTS_SQL,
+    "model_latest_version": MODEL_LATEST_VERSION_SQL,
+    "cpr_to_smm": CPR_TO_SMM_SQL,
+    "scenario_ingest": SCENARIO_INGEST_SQL,
+    "scenario_check": SCENARIO_CHECK_SQL,
+    "scenario_load": SCENARIO_LOAD_SQL,
+    "month_grid": MONTH_GRID_SQL,
+    "project_const_cpr": PROJECT_CONST_CPR_SQL,
+    "project_psa": PROJECT_PSA_SQL,
+    "seasoning_ramp": SEASONING_RAMP_SQL,
+    "psa_projection_run": PSA_PROJECTION_RUN_SQL,
+    "refi_incentive": REFI_INCENTIVE_SQL,
+    "project_refi_scurve": PROJECT_REFI_SCURVE_SQL,
+    "project_models": PROJECT_MODELS_SQL,
+    "audit_stamp": AUDIT_STAMP_SQL,
+    "model_book_projection": MODEL_BOOK_PROJECTION_SQL,
+    "observed_speeds": OBSERVED_SPEEDS_SQL,
+    "observed_cpr_rolling": OBSERVED_CPR_ROLLING_SQL,
+    "issuer_speed_summary": ISSUER_SPEED_SUMMARY_SQL,
+    "psa_equivalent_speed": PSA_EQUIVALENT_SPEED_SQL,
+    "fitted_psa_speed": FITTED_PSA_SPEED_SQL,
+    "coupon_vintage_cohorts": COUPON_VINTAGE_COHORTS_SQL,
+    "top_fast_pools": TOP_FAST_POOLS_SQL,
+    "market_rate_monthly": MARKET_RATE_MONTHLY_SQL,
+    "refi_incentive_history": REFI_INCENTIVE_HISTORY_SQL,
+    "empirical_scurve": EMPIRICAL_SCURVE_SQL,
+    "incentive_buckets": INCENTIVE_BUCKETS_SQL,
+    "model_backtest": MODEL_BACKTEST_SQL,
+    "projected_cashflows": PROJECTED_CASHFLOWS_SQL,
+    "weighted_average_life": WEIGHTED_AVERAGE_LIFE_SQL,
+    "balance_runoff_by_issuer": BALANCE_RUNOFF_BY_ISSUER_SQL,
+    "scenario_average_speeds": SCENARIO_AVERAGE_SPEEDS_SQL,
+    "rate_shock_sensitivity": RATE_SHOCK_SENSITIVITY_SQL,
+    "portfolio_speed_curve": PORTFOLIO_SPEED_CURVE_SQL,
+    "issuer_projected_speeds": ISSUER_PROJECTED_SPEEDS_SQL,
+    "model_version_regression": MODEL_VERSION_REGRESSION_SQL,
+    "run_request_validate": RUN_REQUEST_VALIDATE_SQL,
+    "run_requests_execute": RUN_REQUESTS_EXECUTE_SQL,
+    "tape_stream_ingest": TAPE_STREAM_INGEST_SQL,
+    "tape_stream_projection": TAPE_STREAM_PROJECTION_SQL,
+    "stream_issuer_speed_window": STREAM_ISSUER_SPEED_WINDOW_SQL,
+    "empirical_seasoning_curve": EMPIRICAL_SEASONING_CURVE_SQL,
+    "scenario_balance_runoff": SCENARIO_BALANCE_RUNOFF_SQL,
+}

@@ -3,7 +3,7 @@
 import pytest
 
 from poolspeed.plans import analytics
-from poolspeed.plans.reference_sql import RECORDS
+from poolspeed.plans.expected_sql import RECORDS
 from tests.frames import duck
 
 

@@ -5,7 +5,7 @@ import pytest
 from poolspeed.operators import projection as PR
 from poolspeed.plans import projections
 from tests.frames import assert_same, duck
-from poolspeed.plans.reference_sql import ALL
+from poolspeed.plans.expected_sql import ALL
 
 
 @pytest.mark.parametrize("name", ["project_refi_scurve", "project_models"])

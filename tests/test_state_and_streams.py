@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from poolspeed.plans import tapes
-from poolspeed.plans.reference_sql import ALL
+from poolspeed.plans.expected_sql import ALL
 from poolspeed.streaming import tape_streams as TS
 from tests.frames import assert_same, duck
 

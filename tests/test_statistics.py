@@ -7,7 +7,7 @@ import pytest
 
 from poolspeed.operators import cashflows as CF
 from poolspeed.plans import analytics, market, observed
-from poolspeed.plans.reference_sql import ALL, HISTORY, SPEEDS, scurve_cpr
+from poolspeed.plans.expected_sql import ALL, HISTORY, SPEEDS, scurve_cpr
 from tests.frames import duck
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from poolspeed.plans import models, projections, scenarios, tapes
-from poolspeed.plans.reference_sql import ALL, RECORDS
+from poolspeed.plans.expected_sql import ALL, RECORDS
 from tests.frames import assert_same, duck
 
 
