@@ -1,12 +1,14 @@
 """Structured Streaming jobs over arriving tape files.
 
-Each job reads pool factor files as a stream (one file = one delivery) and
-applies, per micro-batch, the same idempotent merges the batch jobs use.
-The stored tables are committed snapshots whose number is derived from the
-micro-batch id, so a batch replayed after a restart rewrites the same
-snapshot with the same content: together with the stream checkpoint this
-gives exactly-once results.  Each job runs until the files present are
-consumed (``availableNow``) and returns its stored result.
+Each job reads pool factor files as a stream (one file = one delivery).
+Current records and pool states are streaming aggregations whose state lives
+in Spark's state store: in update mode a micro-batch emits only the keys it
+touched, merged with their stored state, so work per batch follows the
+batch, not the book.  The ``foreachBatch`` sinks write each batch's changes
+as their own partition, rewritten (not appended) when a batch is replayed
+after a restart; with the stream checkpoint this gives exactly-once results.
+Each job runs until the files present are consumed (``availableNow``) and
+returns its current table.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from poolspeed.functions import speeds as S
 from poolspeed.functions.months import add_months_ts
 from poolspeed.operators import observed as O
 from poolspeed.operators import pools as P
-from poolspeed.operators import state as ST
 from poolspeed.operators import tapes as TP
 from poolspeed.session import output_dir
 from poolspeed.sources.store import SnapshotTable, write_table
@@ -39,8 +40,8 @@ def _source(spark: SparkSession, folder: str, max_files: int | None) -> DataFram
     return read_stream(spark, folder, "pool_tapes", max_files, glob)
 
 
-def _run(stream: DataFrame, fn, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(fn)
+def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
+    q = (stream.writeStream.foreachBatch(fn).outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -71,29 +72,40 @@ def tape_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current record per pool-month as deliveries stream in.
 
-    Invalid selected records are also written, per micro-batch, to a
-    quarantine table.
+    The preferred delivery per (pool_id, as_of) is a streaming aggregation
+    whose state lives in the state store; each micro-batch emits only the
+    pool-months it touched, merged with their stored state.  Those changes
+    are written per batch (rewritten on replay), invalid ones also to a
+    quarantine table; the current table is the newest change per pool-month.
     """
     out = output_dir(spark, "tape_stream_ingest", out_dir, root)
-    table = SnapshotTable(spark, f"{out}/records")
+    changes_dir = f"{out}/changes"
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_records(_base(table, batch_id), batch)
-        stored = table.commit(merged, batch_id + 1)
-        touched = batch.select(*_STORE_KEYS).distinct()
-        bad = (_conformed_status(stored.join(touched, _STORE_KEYS, "left_semi"))
-               .where(F.col("status") != "OK"))
+    def step(changes: DataFrame, batch_id: int) -> None:
+        write_table(changes, f"{changes_dir}/batch={batch_id}")
+        stored = spark.read.parquet(f"{changes_dir}/batch={batch_id}")
+        bad = _conformed_status(stored).where(F.col("status") != "OK")
         write_table(bad, f"{out}/quarantine/batch={batch_id}")
 
-    _run(_source(spark, root, max_files_per_trigger), step, f"{out}/_checkpoint")
-    final = table.read()
-    if final is None:
+    stream = _source(spark, root, max_files_per_trigger).select(*TP.RECORD_COLUMNS)
+    latest = TP.latest_per_key(stream, _STORE_KEYS).select(*TP.RECORD_COLUMNS)
+    _run(latest, step, f"{out}/_checkpoint", output_mode="update")
+    from poolspeed.sources.store import path_exists
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], _INGEST_SCHEMA)
-    return _conformed_status(final).select(
+    current = _newest(spark.read.parquet(changes_dir), _STORE_KEYS)
+    return _conformed_status(current).select(
         "pool_id", "as_of", "issuer", "age", "original_term", "balance", "wac", "note_rate",
         "received_at", "status")
 
 
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the newest batch per key (a key changes at most once per batch)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    return changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
+
+
 _INGEST_SCHEMA = ("pool_id bigint, as_of timestamp_ntz, issuer string, age bigint,"
                   " original_term bigint, balance double, wac double, note_rate double,"
                   " received_at timestamp_ntz, status string")
@@ -101,19 +113,25 @@ _INGEST_SCHEMA = ("pool_id bigint, as_of timestamp_ntz, issuer string, age bigin
 
 def stream_pool_state(spark: SparkSession, root: str, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert each pool's current state as tape rows stream in, in any order."""
+    """Upsert each pool's current state as tape rows stream in, in any order.
+
+    The state lives in the streaming state store (only the pools of a batch
+    are touched); each batch's changed states are written as their own
+    partition of a changelog, and the result is the newest change per pool.
+    """
+    from poolspeed.streaming.pool_state import current_pool_state, stream_pool_state_changes
     out = output_dir(spark, "stream_pool_state", out_dir, root)
-    table = SnapshotTable(spark, f"{out}/state")
+    changes_dir = f"{out}/changes"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        merged = ST.merge_pool_state(_base(table, batch_id), ST.pool_state_delta(batch))
-        table.commit(merged, batch_id + 1)
+        write_table(batch, f"{changes_dir}/batch={batch_id}")
 
-    _run(_source(spark, root, max_files_per_trigger), step, f"{out}/_checkpoint")
-    final = table.read()
-    if final is None:
+    changes = stream_pool_state_changes(_source(spark, root, max_files_per_trigger))
+    _run(changes, step, f"{out}/_checkpoint", output_mode="update")
+    from poolspeed.sources.store import path_exists
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], _STATE_SCHEMA)
-    return ST.pool_state_view(final)
+    return current_pool_state(spark.read.parquet(changes_dir))
 
 
 _STATE_SCHEMA = ("pool_id bigint, as_of timestamp_ntz, issuer string, age bigint,"
@@ -136,31 +154,30 @@ def tape_stream_projection(spark: SparkSession, root: str, out_dir: str | None =
                            speed: float = 1.0) -> DataFrame:
     """Keep a PSA projection current for every pool as its newest record arrives.
 
-    Each micro-batch merges the pool states, then replaces the projection
-    rows of the pools it touched (a pool whose current record is invalid has
-    no rows).
+    The pool states come from the state-store aggregation of
+    ``stream_pool_state``; each micro-batch projects only the pools it
+    touched and writes their rows (none for a pool whose current record is
+    invalid) with the list of touched pools.  A pool's current rows are those
+    of the newest batch that touched it, so a newer record replaces all of
+    the pool's rows.
     """
+    from poolspeed.streaming.pool_state import stream_pool_state_changes
     out = output_dir(spark, "tape_stream_projection", out_dir, root)
-    states = SnapshotTable(spark, f"{out}/state")
-    proj_table = SnapshotTable(spark, f"{out}/projection")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        merged = ST.merge_pool_state(_base(states, batch_id), ST.pool_state_delta(batch))
-        stored = states.commit(merged, batch_id + 1)
-        touched = batch.select("pool_id").distinct()
-        fresh = _project_state(ST.pool_state_view(stored.join(touched, "pool_id", "left_semi")),
-                               horizon, speed)
-        old = _base(proj_table, batch_id)
-        keep = None if old is None else old.join(touched, "pool_id", "left_anti")
-        new = fresh if keep is None else keep.select(*fresh.columns).unionByName(fresh)
-        proj_table.commit(new, batch_id + 1)
+    def step(changes: DataFrame, batch_id: int) -> None:
+        write_table(changes.select("pool_id"), f"{out}/touched/batch={batch_id}")
+        write_table(_project_state(changes, horizon, speed), f"{out}/rows/batch={batch_id}")
 
-    _run(_source(spark, root, max_files_per_trigger), step, f"{out}/_checkpoint")
-    final = proj_table.read()
-    if final is None:
-        return spark.createDataFrame(
-            [], "pool_id bigint, as_of timestamp_ntz, t int, loan_month bigint, smm double, cpr double")
-    return final
+    changes = stream_pool_state_changes(_source(spark, root, max_files_per_trigger))
+    _run(changes, step, f"{out}/_checkpoint", output_mode="update")
+    from poolspeed.sources.store import path_exists
+    schema = "pool_id bigint, as_of timestamp_ntz, t int, loan_month bigint, smm double, cpr double"
+    if not path_exists(spark, f"{out}/touched"):
+        return spark.createDataFrame([], schema)
+    newest = (spark.read.parquet(f"{out}/touched").groupBy("pool_id")
+              .agg(F.max("batch").alias("batch")))
+    rows = spark.read.schema(schema + ", batch bigint").parquet(f"{out}/rows")
+    return rows.join(newest, ["pool_id", "batch"], "left_semi").drop("batch")
 
 
 def _issuer_month_speeds(records: DataFrame) -> DataFrame:

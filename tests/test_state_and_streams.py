@@ -113,3 +113,10 @@ def test_issuer_months_are_emitted_once_their_window_closes(spark, odd):
     emitted = spark.read.parquet(f"{out}/emitted")
     assert emitted.count() == emitted.select("issuer", "as_of").distinct().count()
     assert_same(final, (cols, rows))
+
+
+def test_pool_state_stream_in_random_arrival_order(spark, odd):
+    folder, _ = split_tapes(odd, 5, order="random", seed=7)
+    out = tempfile.mkdtemp(prefix="stream-")
+    result = TS.stream_pool_state(spark, folder, out_dir=out, max_files_per_trigger=1)
+    assert_same(result, duck(odd, ALL["stream_pool_state"]))
