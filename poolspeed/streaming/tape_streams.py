@@ -191,49 +191,61 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
     """Issuer speeds per reporting month from streamed rows, up to three months late.
 
     A row counts only if it arrives before the first day of the fourth month
-    after its reporting month; later rows are dropped and counted.  The
-    stream's event-time progress is the latest arrival seen; once it passes
-    a month's cutoff, that month's issuer rows are final and emitted once.
-    Months still open when the input ends are emitted at the end.
+    after its reporting month; later rows are dropped (and counted).  One
+    streaming aggregation per pool-month, with state in the state store,
+    keeps the preferred counted delivery, the latest arrival seen and the
+    number of dropped rows.  The stream's event-time progress is the latest
+    arrival seen so far; once it passes a month's cutoff no counted row can
+    still come for that month, so its issuer rows are final and emitted once.
+    Months still open when the input ends are reported from the current
+    records at the end.
     """
+    from poolspeed.sources.store import path_exists
     out = output_dir(spark, "stream_issuer_speed_window", out_dir, root)
-    records = SnapshotTable(spark, f"{out}/records")
+    changes_dir, emitted_dir = f"{out}/changes", f"{out}/emitted"
     cutoff = add_months_ts("as_of", late_months + 1)
+    rest = [c for c in TP.RECORD_COLUMNS if c not in _STORE_KEYS and c not in TP.ORDER_COLUMNS]
+    on_time = F.col("received_at") < cutoff
+    rec = F.struct(*[F.col(c) for c in TP.ORDER_COLUMNS + rest])
+    stream = (_source(spark, root, max_files_per_trigger)
+              .groupBy(*_STORE_KEYS)
+              .agg(F.max(F.when(on_time, rec)).alias("_best"),
+                   F.max("received_at").alias("_seen"),
+                   F.sum(F.when(on_time, 0).otherwise(1)).cast("long").alias("n_dropped"))
+              .select(*_STORE_KEYS,
+                      *[F.col(f"_best.{c}").alias(c) for c in TP.ORDER_COLUMNS + rest],
+                      "_seen", "n_dropped"))
+
+    def records(months: DataFrame | None = None) -> DataFrame:
+        ch = spark.read.parquet(changes_dir)
+        if months is not None:
+            ch = ch.join(months, "as_of", "left_semi")
+        return _newest(ch, _STORE_KEYS).where(F.col("file_name").isNotNull())
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_late", F.col("received_at") >= cutoff)
-        counts = tagged.agg(F.sum(F.when(F.col("_late"), 1).otherwise(0)).cast("long").alias("n_dropped"),
-                            F.max("received_at").alias("max_received_at"))
-        write_table(counts.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                    f"{out}/progress/batch={batch_id}")
-        on_time = tagged.where(~F.col("_late")).drop("_late")
-        stored = records.commit(_merge_records(_base(records, batch_id), on_time), batch_id + 1)
-        progress = spark.read.parquet(f"{out}/progress")
-        wm = progress.agg(F.max("max_received_at").alias("wm"))
-        emitted_dir = f"{out}/emitted"
-        from poolspeed.sources.store import path_exists
-        done = (spark.read.parquet(emitted_dir).select("as_of").distinct()
-                if path_exists(spark, emitted_dir) else None)
-        # One row (the progress mark) and at most one row per calendar month: both bounded.
-        closed = stored.join(F.broadcast(wm), add_months_ts("as_of", late_months + 1) <= F.col("wm"))
-        if done is not None:
-            closed = closed.join(F.broadcast(done), "as_of", "left_anti")
-        write_table(_issuer_month_speeds(closed.drop("wm")), f"{emitted_dir}/batch={batch_id}")
-
-    _run(_source(spark, root, max_files_per_trigger), step, f"{out}/_checkpoint")
-    final = records.read()
+    def step(changes: DataFrame, batch_id: int) -> None:
+        write_table(changes, f"{changes_dir}/batch={batch_id}")
+        mark = spark.read.parquet(changes_dir).agg(F.max("_seen").alias("wm"))
+        months = (spark.read.parquet(changes_dir).select("as_of").distinct()
+                  .join(F.broadcast(mark), add_months_ts("as_of", late_months + 1) <= F.col("wm"))
+                  .select("as_of"))
+        if path_exists(spark, emitted_dir):
+            # At most one row per calendar month on both sides: bounded.
+            done = spark.read.parquet(emitted_dir).select("as_of").distinct()
+            months = months.join(F.broadcast(done), "as_of", "left_anti")
+        write_table(_issuer_month_speeds(records(months)), f"{emitted_dir}/batch={batch_id}")
+
+    _run(stream, step, f"{out}/_checkpoint", output_mode="update")
     schema = "issuer string, as_of timestamp_ntz, n_pools bigint, balance double, smm double, cpr double"
-    if final is None:
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], schema)
-    from poolspeed.sources.store import path_exists
-    emitted_dir = f"{out}/emitted"
     emitted = (spark.read.parquet(emitted_dir).drop("batch")
                if path_exists(spark, emitted_dir) else spark.createDataFrame([], schema))
     open_months = _issuer_month_speeds(
-        final.join(emitted.select("as_of").distinct(), "as_of", "left_anti"))
+        records().join(emitted.select("as_of").distinct(), "as_of", "left_anti"))
     return emitted.select(*open_months.columns).unionByName(open_months)
 
 
 def dropped_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows dropped as too late, per micro-batch, by ``stream_issuer_speed_window``."""
-    return spark.read.parquet(f"{out_dir}/progress").select("batch_id", "n_dropped", "max_received_at")
+    """Rows dropped as too late by ``stream_issuer_speed_window``, per reporting month."""
+    current = _newest(spark.read.parquet(f"{out_dir}/changes"), _STORE_KEYS)
+    return current.groupBy("as_of").agg(F.sum("n_dropped").alias("n_dropped"))
