@@ -210,8 +210,15 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
 
     def step(changes: DataFrame, batch_id: int) -> None:
         write_table(changes, f"{changes_dir}/batch={batch_id}")
-        mark = spark.read.parquet(changes_dir).agg(F.max("_seen").alias("wm"))
-        months = (spark.read.parquet(changes_dir).select("as_of").distinct()
+        # Per batch, the months it touched and the latest arrival: a table of
+        # at most one row per calendar month per batch, so progress never
+        # needs a scan of the record changes.
+        touched = spark.read.parquet(f"{changes_dir}/batch={batch_id}")
+        write_table(touched.groupBy("as_of").agg(F.max("_seen").alias("seen")),
+                    f"{out}/progress/batch={batch_id}")
+        progress = spark.read.parquet(f"{out}/progress")
+        mark = progress.agg(F.max("seen").alias("wm"))
+        months = (progress.select("as_of").distinct()
                   .join(F.broadcast(mark), add_months_ts("as_of", late_months + 1) <= F.col("wm"))
                   .select("as_of"))
         if path_exists(spark, emitted_dir):
