@@ -47,3 +47,15 @@ def pool_state_view(state: DataFrame) -> DataFrame:
         "pool_id", F.col("best.as_of").alias("as_of"),
         *[F.col(f"best.{c}").alias(c) for c in STATE_FIELDS],
         "first_as_of", F.size("months").cast("long").alias("n_months"))
+
+
+def newest_state(changes: DataFrame) -> DataFrame:
+    """Per pool, the state of its newest change partition (column ``batch``).
+
+    A pool changes at most once per upsert, so each pool's group holds one
+    row per upsert that touched it.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("pool_id").orderBy(F.col("batch").desc())
+    return (changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .select("pool_id", "best", "first_as_of", "months"))

@@ -129,19 +129,26 @@ def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     """Upsert tape deliveries into the stored per-pool state table.
 
     ``batches`` are raw tape deliveries in arrival order (default: the whole
-    pool_tapes table as one delivery).  Each merge is committed as a new
-    snapshot; a replayed batch changes nothing.
+    pool_tapes table as one delivery).  Each upsert reads the stored states
+    of the pools it touches only, merges (idempotent: any split, order or
+    replay ends in the same table) and writes the merged states of those
+    pools as a new change partition; the table is the newest change per
+    pool.  Writes therefore follow the delivery, not the book.
     """
     from poolspeed.session import output_dir
-    from poolspeed.sources.store import SnapshotTable
+    from poolspeed.sources.store import list_names, path_exists, write_table
     out = output_dir(spark, "pool_state_upsert", out_dir, root)
-    table = SnapshotTable(spark, f"{out}/state")
+    changes = f"{out}/changes"
     if batches is None:
         batches = [Book(spark, root).tables.pool_tapes]
-    current = table.read()
-    version = table.latest_version() or 0
+    done = [int(n.split("=", 1)[1]) for n in list_names(spark, changes) if n.startswith("batch=")]
+    next_id = max(done, default=0) + 1
     for batch in batches:
-        merged = ST.merge_pool_state(current, ST.pool_state_delta(batch))
-        version += 1
-        current = table.commit(merged, version)
-    return ST.pool_state_view(current)
+        delta = ST.pool_state_delta(batch)
+        stored = None
+        if path_exists(spark, changes):
+            stored = (ST.newest_state(spark.read.parquet(changes))
+                      .join(delta.select("pool_id"), "pool_id", "left_semi"))
+        write_table(ST.merge_pool_state(stored, delta), f"{changes}/batch={next_id}")
+        next_id += 1
+    return ST.pool_state_view(ST.newest_state(spark.read.parquet(changes)))

@@ -1,11 +1,10 @@
-"""Writing result tables and keyed snapshot tables.
+"""Writing result tables and looking at stored folders.
 
 ``write_table`` replaces a result table (or only the partitions it writes),
-so a rerun replaces and never appends.  ``SnapshotTable`` keeps a keyed table
-as numbered snapshot folders plus a commit marker per snapshot: a reader sees
-the newest committed snapshot, a writer that stops half-way leaves no marker,
-and rewriting the same snapshot number is idempotent.  That is enough for
-exactly-once upserts from batch jobs and from ``foreachBatch`` in streams.
+so a rerun replaces and never appends.  Keyed tables that are upserted
+(pool states, stream records) are stored as change partitions, one per
+upsert or micro-batch, each written by ``write_table`` and visible only
+after its job commits; readers take the newest change per key.
 """
 
 from __future__ import annotations
@@ -50,44 +49,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
-    fs, p, _ = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-class SnapshotTable:
-    """A keyed table stored as committed, numbered snapshots."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _marker_dir(self) -> str:
-        return f"{self.path}/_commits"
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_names(self.spark, self._marker_dir()):
-            if name.isdigit():
-                out.append(int(name))
-        return sorted(out)
-
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v:012d}")
-
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write snapshot ``version`` and mark it committed; returns it read back."""
-        target = f"{self.path}/v={version:012d}"
-        write_table(df, target)
-        touch(self.spark, f"{self._marker_dir()}/{version:012d}")
-        return self.spark.read.parquet(target)
