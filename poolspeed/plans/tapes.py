@@ -124,8 +124,33 @@ def tape_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         "as_of", "issuer", "status", "n_records", "n_pools", "balance")
 
 
+def _stored_pool_states(spark: SparkSession, out: str) -> DataFrame | None:
+    """Newest state per pool: the latest snapshot plus the changes after it.
+
+    A snapshot ``upto=N`` holds the newest state of every pool over change
+    partitions 1..N, so only later change partitions are read with it; the
+    filter on ``batch`` prunes the older ones at the file listing.
+    """
+    from poolspeed.sources.store import list_names, path_exists
+    changes, snaps = f"{out}/changes", f"{out}/snapshots"
+    upto = max((int(n.split("=", 1)[1]) for n in list_names(spark, snaps)
+                if n.startswith("upto=")), default=0)
+    parts = []
+    if upto:
+        parts.append(spark.read.parquet(f"{snaps}/upto={upto}")
+                     .withColumn("batch", F.lit(upto)))
+    if path_exists(spark, changes):
+        parts.append(spark.read.parquet(changes).where(F.col("batch") > upto)
+                     .select("pool_id", "best", "first_as_of", "months", "batch"))
+    if not parts:
+        return None
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return ST.newest_state(both)
+
+
 def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
-                      batches: list[DataFrame] | None = None) -> DataFrame:
+                      batches: list[DataFrame] | None = None,
+                      snapshot_every: int = 16) -> DataFrame:
     """Upsert tape deliveries into the stored per-pool state table.
 
     ``batches`` are raw tape deliveries in arrival order (default: the whole
@@ -133,10 +158,14 @@ def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     of the pools it touches only, merges (idempotent: any split, order or
     replay ends in the same table) and writes the merged states of those
     pools as a new change partition; the table is the newest change per
-    pool.  Writes therefore follow the delivery, not the book.
+    pool.  Writes therefore follow the delivery, not the book.  Once
+    ``snapshot_every`` change partitions have gathered since the last
+    snapshot, the current table is written as a new snapshot, so reads cover
+    one snapshot and at most that many change partitions however many
+    deliveries came before.  Older partitions stay in place, unread.
     """
     from poolspeed.session import output_dir
-    from poolspeed.sources.store import list_names, path_exists, write_table
+    from poolspeed.sources.store import list_names, write_table
     out = output_dir(spark, "pool_state_upsert", out_dir, root)
     changes = f"{out}/changes"
     if batches is None:
@@ -145,10 +174,14 @@ def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     next_id = max(done, default=0) + 1
     for batch in batches:
         delta = ST.pool_state_delta(batch)
-        stored = None
-        if path_exists(spark, changes):
-            stored = (ST.newest_state(spark.read.parquet(changes))
-                      .join(delta.select("pool_id"), "pool_id", "left_semi"))
+        stored = _stored_pool_states(spark, out)
+        if stored is not None:
+            stored = stored.join(delta.select("pool_id"), "pool_id", "left_semi")
         write_table(ST.merge_pool_state(stored, delta), f"{changes}/batch={next_id}")
+        snaps = [int(n.split("=", 1)[1]) for n in list_names(spark, f"{out}/snapshots")
+                 if n.startswith("upto=")]
+        if next_id - max(snaps, default=0) >= snapshot_every:
+            write_table(_stored_pool_states(spark, out),
+                        f"{out}/snapshots/upto={next_id}")
         next_id += 1
-    return ST.pool_state_view(ST.newest_state(spark.read.parquet(changes)))
+    return ST.pool_state_view(_stored_pool_states(spark, out))

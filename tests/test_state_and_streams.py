@@ -52,6 +52,22 @@ def test_pool_state_upsert_any_split_and_order(spark, odd, order):
     assert_same(result, duck(odd, ALL["pool_state_upsert"]))
 
 
+def test_pool_state_upsert_reads_snapshot_and_later_changes(spark, odd):
+    folder, paths = split_tapes(odd, 5, "random", seed=3)
+    batches = [spark.read.parquet(p) for p in paths]
+    out = tempfile.mkdtemp(prefix="state-")
+    tapes.pool_state_upsert(spark, odd, out_dir=out, batches=batches[:3], snapshot_every=2)
+    result = tapes.pool_state_upsert(spark, odd, out_dir=out, batches=batches[3:] + batches[:1],
+                                     snapshot_every=2)
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=2", "upto=4", "upto=6"]
+    assert_same(result, duck(odd, ALL["pool_state_upsert"]))
+    # Without snapshots the same deliveries give the same table.
+    plain = tempfile.mkdtemp(prefix="state-")
+    again = tapes.pool_state_upsert(spark, odd, out_dir=plain, batches=batches, snapshot_every=100)
+    assert not os.path.exists(os.path.join(plain, "snapshots"))
+    assert_same(again, duck(odd, ALL["pool_state_upsert"]))
+
+
 STREAMS = ["tape_stream_ingest", "stream_pool_state", "tape_stream_projection",
            "stream_issuer_speed_window"]
 
