@@ -7,9 +7,14 @@ Each job takes (spark, folder), reads the folder's ``documents`` (and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
+from poolspeed.llm.sharding import shard
+from poolspeed.llm.shared import shared_path
 from poolspeed.llm.token_counts import token_counts
+from poolspeed.llm.token_files import read_token_files, token_checksums, write_token_files
 from poolspeed.sources.tables import table_path
 
 
@@ -20,3 +25,23 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the 50k byte-level vocabulary, flagging over 1,024."""
     return token_counts(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 8 shards of nearly equal bytes, with their place in each."""
+    return shard(documents(spark, folder), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+        F.col("slot").alias("virtual_slot"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in the corpus's token files, read back from them."""
+    path = shared_path(spark, "token-files")
+    write_token_files(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return token_checksums(read_token_files(spark, path))
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of at most 4,096 tokens."""
+    return pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1, size=4096)
