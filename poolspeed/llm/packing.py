@@ -29,20 +29,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     closes each document, so a null or empty text still gives one piece.
     """
     def cut(batches):
-        known, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        known = encoder(tokenizer)
         for batch in chunks(batches):
-            keys, ids = batch.column(0).to_pylist(), known.ids(
-                [x or "" for x in batch.column(1).to_pylist()])
-            rows = [(key, at // (4 * size), at // 4, len(x := memoryview(text)[at:at + 4 * size]) // 4,
-                     zlib.crc32(x))
-                    for key, body in zip(keys, ids, strict=True)
-                    for text in [body + end] for at in range(0, len(text), 4 * size)]
+            rows = [(key, at // size, at, len(part := ids[at:at + size]), zlib.crc32(part))
+                    for key, body in zip(batch.column(0).to_pylist(), known.ids(batch.column(1)), strict=True)
+                    for ids in [np.append(body, np.uint32(end_id))] for at in range(0, len(ids), size)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), KINDS, strict=True)], NAMES)
 
     NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
     KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

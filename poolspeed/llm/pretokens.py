@@ -1,23 +1,37 @@
 """Tokenizing whole texts by way of their distinct pre-tokens.
 
 A text is cut before each space that a non-space follows.  The tokenizers
-handled here never join characters across such a cut, so every distinct piece
-is tokenized once and its result reused for all its occurrences.  Texts in
-which a cut would not be safe (runs of spaces, special strings) are given to
-the tokenizer whole, so the ids are always those of the library.
+handled here never join characters across such a cut, so every distinct part
+is tokenized once and its result reused for all its occurrences.  Parts of
+plain letters and punctuation are cut further, into the library's own
+pre-tokens.  Texts in which a cut would not be safe (runs of spaces, special
+strings) are given to the tokenizer whole, so the ids are always its own.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
+import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct pre-tokens that one Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Distinct strings that each memory of a Python worker holds; then it starts afresh.
+REMEMBERED = 500_000
+
+#: Letters that stay single letters in lower case (a dotted capital I does not).
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
+_PRETOKEN = re.compile(f" ?{_LETTER}+|[.,;:!?]+|\n(?={_LETTER})")
+
+
+def _cut(part: str) -> list[str]:
+    """The pre-tokens of a part of letters and punctuation; any other part whole."""
+    found = _PRETOKEN.findall(part)
+    return found if sum(map(len, found)) == len(part) else [part]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,64 +42,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PretokenEncoder:
     """Token ids or token counts of texts under one ``tokenizers`` file."""
 
-    def __init__(self, tokenizer: str, ids: bool = True):
+    def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._keep = (lambda x: np.array(x, "<u4").tobytes()) if ids else len
-        self._known: dict[str, bytes | int | None] = {}
+        self._pretokens: dict[str, bytes] = {}
+        self._parts: dict[str, bytes | None] = {}
 
-    def _whole(self, texts: list[str]) -> list:
-        return [self._keep(e.ids) for e in
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _parts(self, texts: list[str]) -> list[list[str]]:
-        """The texts cut before spaces, after learning every new pre-token.
-
-        A pre-token is remembered without its space; None marks one that may
-        not be cut off, because the library could join it with its surroundings.
-        """
-        parts = [t.split(" ") for t in texts]
-        new = {x for p in parts for x in p[1:]}
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-        new.difference_update(self._known)
-        safe = [p for p in new if p and not p[0].isspace() and not self._has_special(p)]
-        self._known.update(dict.fromkeys(new))
-        self._known.update(zip(safe, self._whole([" " + p for p in safe]), strict=True))
-        return parts
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of each part after a space; None: not to be cut off."""
+        if len(self._parts) > REMEMBERED:
+            self._parts.clear()
+        if len(self._pretokens) > REMEMBERED:
+            self._pretokens.clear()
+        parts = [x for x in parts if x not in self._parts]
+        safe = [p for p in parts if p and not p[0].isspace() and not self._has_special(p)]
+        cut = [_cut(" " + p) for p in safe]
+        new = list({x for c in cut for x in c} - self._pretokens.keys())
+        self._pretokens.update(zip(new, self._whole(new), strict=True))
+        self._parts.update(dict.fromkeys(parts))
+        self._parts.update((p, b"".join([self._pretokens[x] for x in c]))
+                           for p, c in zip(safe, cut, strict=True))
 
     def _has_special(self, text: str) -> bool:
         return any(s in text for s in self._special)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's token ids as little-endian unsigned 32-bit integers."""
-        parts = self._parts(texts)
-        heads = self._whole([p[0] for p in parts])
-        out = []
-        for text, head, part in zip(texts, heads, parts, strict=True):
-            got = [self._known[x] for x in part[1:]]
-            out.append(self._whole([text])[0] if None in got or self._has_special(part[0])
-                       else head + b"".join(got))
+    def _encoded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the distinct parts; for each part in order, which one it is; where texts
+        begin among the parts; which texts must be encoded whole."""
+        split = pc.split_pattern(texts, " ")
+        first = split.offsets.to_numpy()[:-1]
+        parts = split.flatten().dictionary_encode()
+        names, which = parts.dictionary.to_pylist(), parts.indices.to_numpy().copy()
+        self._learn(names)
+        ids = [self._parts[x] for x in names]
+        heads = [names[k] for k in which[first]]
+        which[first] = len(names) + np.arange(len(first))
+        odd = np.array([x is None for x in ids] + [self._has_special(x) for x in heads])
+        return ([x or b"" for x in ids] + self._whole(heads), which, first,
+                np.logical_or.reduceat(odd[which], first))
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of tokens: its parts' frequencies times their pieces."""
+        ids, which, first, odd = self._encoded(texts)
+        pieces = np.array([len(x) // 4 for x in ids])
+        out = np.add.reduceat(pieces[which], first)
+        for k in np.flatnonzero(odd):
+            out[k] = len(self._whole([texts[k].as_py()])[0]) // 4
         return out
 
-    def counts(self, texts: list[str]) -> list[int]:
-        """Each text's number of tokens: its pre-tokens' frequencies times their pieces."""
-        parts = self._parts(texts)
-        heads = self._whole([p[0] for p in parts])
-        out = []
-        for text, head, part in zip(texts, heads, parts, strict=True):
-            often = Counter(part[1:])
-            pieces = [self._known[x] for x in often]
-            out.append(self._whole([text])[0] if None in pieces or self._has_special(part[0])
-                       else head + sum(n * k for n, k in zip(often.values(), pieces, strict=True)))
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's token ids."""
+        ids, which, first, odd = self._encoded(texts)
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        pieces = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), "<u4"))
+        taken = pieces.take(pa.array(which))
+        starts = taken.offsets.to_numpy()[first[1:]]
+        out = np.split(taken.flatten().to_numpy(), starts)
+        for k in np.flatnonzero(odd):
+            out[k] = np.frombuffer(self._whole([texts[k].as_py()])[0], "<u4")
         return out
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer: str, ids: bool = True) -> PretokenEncoder:
+def encoder(tokenizer: str) -> PretokenEncoder:
     """One encoder per tokenizer and Python worker, kept between tasks."""
-    return PretokenEncoder(tokenizer, ids)
+    return PretokenEncoder(tokenizer)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from poolspeed.session import checkpoint_dir
 
 #: Rows of one Arrow batch that a task turns into Python objects at a time.
-CHUNK_ROWS = 256
+CHUNK_ROWS = 2048
 
 
 def shared_path(spark: SparkSession, name: str) -> str:

@@ -21,14 +21,13 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int,
     columns of ``docs`` are ignored.
     """
     def count(batches):
-        known = encoder(tokenizer, ids=False)
+        known = encoder(tokenizer)
         for batch in chunks(batches):
-            texts = [x or "" for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(known.counts(texts), pa.int64())],
+                [batch.column(0), batch.column(2), pa.array(known.counts(batch.column(1)), pa.int64())],
                 ["key", "n_bytes", "n_tokens"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     kind = rows.schema["key"].dataType.simpleString()
     return (rows.mapInArrow(count, f"key {kind}, n_bytes long, n_tokens long")

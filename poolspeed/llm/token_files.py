@@ -48,13 +48,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     def encode(batches):
         known, part, at = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], np.uint32)
         for batch in chunks(batches):
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            ids = [x + end for x in known.ids(texts)]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            ids = known.ids(batch.column(1))
+            sizes = np.array([len(x) + 1 for x in ids], np.int64)
             ends = np.cumsum(sizes)
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            values = pa.array(np.concatenate([y for x in ids for y in (x, end)]).view(np.int32))
             offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(ids), part, np.int32)), batch.column(0),
@@ -63,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 ["part", "doc_id", "first", "n_tokens", "ids"])
             at += int(ends[-1])
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id")
+    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", "text").mapInArrow(encode, SCHEMA)
      .write.options(**LAYOUT).parquet(path))
 
