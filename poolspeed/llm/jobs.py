@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
+from poolspeed.llm.repeats import without_repeats
 from poolspeed.llm.sharding import shard
 from poolspeed.llm.shared import shared_path
 from poolspeed.llm.token_counts import token_counts
@@ -45,3 +46,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 4,096 tokens."""
     return pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1, size=4096)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur elsewhere."""
+    return (without_repeats(documents(spark, folder).select("doc_id", "text"), width=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
