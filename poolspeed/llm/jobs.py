@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
 from poolspeed.llm.repeats import without_repeats
@@ -52,3 +53,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages of 35 words that occur elsewhere."""
     return (without_repeats(documents(spark, folder).select("doc_id", "text"), width=35)
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies (5-word shingles, similarity 0.75) and who stays."""
+    return near_copies(documents(spark, folder))
