@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolspeed.llm.fingerprints import fingerprinted
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
@@ -58,3 +59,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies (5-word shingles, similarity 0.75) and who stays."""
     return near_copies(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and how alike they are."""
+    return fingerprinted(documents(spark, folder))
