@@ -6,10 +6,11 @@ Each job takes (spark, folder), reads the folder's ``documents`` (and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.llm.fingerprints import fingerprinted
+from poolspeed.llm.language import fit, identified
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
@@ -64,3 +65,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how alike they are."""
     return fingerprinted(documents(spark, folder))
+
+
+def _fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document is in, by the checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of training."""
+    docs = documents(spark, folder)
+    return (identified(docs, fit(docs.filter(_fold(4) != 2)))
+            .select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+                    "lang_pred", "score", "ambiguous"))
