@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.fingerprints import fingerprinted
 from poolspeed.llm.language import fit, identified
+from poolspeed.llm.leakage import leaks
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
@@ -78,3 +79,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (identified(docs, fit(docs.filter(_fold(4) != 2)))
             .select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
                     "lang_pred", "score", "ambiguous"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain an item of the ``benchmark`` table, and where."""
+    return leaks(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
