@@ -13,20 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.llm.shared import blocks_for, split_words, window_hashes, word_hashes
-
-#: Bytes of text that one task holds at once, and about as many as a range counts windows of.
-BLOCK_BYTES = 16 << 20
-
-
-def packed(values: np.ndarray) -> bytes:
-    """Sorted 64-bit values as differences, byte by byte, which compresses well."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(columns.T).view(np.uint64).ravel(), dtype=np.uint64)
+from poolspeed.llm.shared import (
+    BLOCK_BYTES, among, blocks_for, packed, spans, split_words, unpacked, window_hashes, word_hashes,
+)
 
 
 def at_most_twice(values: np.ndarray) -> np.ndarray:
@@ -42,11 +31,9 @@ def repeated(values: np.ndarray) -> np.ndarray:
 def covered(hashes: np.ndarray, again: np.ndarray, n_words: int, width: int) -> np.ndarray:
     """Which words lie in a window whose hash is in the sorted array ``again``."""
     out = np.zeros(n_words + 1, np.int64)
-    if len(again) and len(hashes):
-        at = np.minimum(np.searchsorted(again, hashes), len(again) - 1)
-        starts = np.flatnonzero(again[at] == hashes)
-        np.add.at(out, starts, 1)
-        np.subtract.at(out, starts + width, 1)
+    starts = np.flatnonzero(among(hashes, again))
+    out[starts] += 1  # each starts once, so plain indexing adds up
+    out[starts + width] -= 1
     return np.cumsum(out[:-1]) > 0
 
 
@@ -65,7 +52,7 @@ def without_repeats(docs: DataFrame, width: int) -> DataFrame:
     blocks = blocks_for(docs, "text", BLOCK_BYTES)
     held = (plain.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int"))
             .repartition(blocks, "block"))
-    edges = np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64)
+    edges = spans(blocks)
 
     def hash_windows(rows: pa.Table) -> pa.Table:
         each = [window_hashes(word_hashes(split_words(x.as_py())), width)
@@ -80,7 +67,7 @@ def without_repeats(docs: DataFrame, width: int) -> DataFrame:
     def count_windows(rows: pa.Table) -> pa.Table:
         each = [unpacked(x.as_py()) for x in rows["hashes"]]
         again = repeated(np.sort(np.concatenate(each)))
-        found = [np.intersect1d(x, again) for x in each]
+        found = [np.unique(x[among(x, again)]) for x in each]
         return pa.table({"block": rows["block"],
                          "hashes": pa.array([packed(x) for x in found], pa.binary())})
 

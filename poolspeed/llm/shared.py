@@ -15,6 +15,8 @@ from poolspeed.session import checkpoint_dir
 
 #: Rows of one Arrow batch that a task turns into Python objects at a time.
 CHUNK_ROWS = 2048
+#: Bytes of text that a task holds at once where whole blocks of documents are needed.
+BLOCK_BYTES = 16 << 20
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -87,3 +89,25 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(hashes * _powers(INVERSE, n), out=sums[1:])
     return mix((sums[width:] - sums[:-width]) * _powers(BASE, n - width + 1))
+
+
+def spans(n: int) -> np.ndarray:
+    """The inner edges of ``n`` equal spans of the 64-bit numbers."""
+    return np.array([(k << 64) // n for k in range(1, n)], np.uint64)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Sorted 64-bit values as differences, byte by byte, which compresses well."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(columns.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` the sorted array ``known`` holds."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
