@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.fingerprints import fingerprinted
 from poolspeed.llm.language import fit, identified
+from poolspeed.llm.lattice import vocabulary
 from poolspeed.llm.leakage import leaks
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
 from poolspeed.llm.pretokens import tokenizer_file
 from poolspeed.llm.repeats import without_repeats
+from poolspeed.llm.scoring import scored
 from poolspeed.llm.sharding import shard
 from poolspeed.llm.shared import shared_path
 from poolspeed.llm.token_counts import token_counts
@@ -84,3 +86,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the ``benchmark`` table, and where."""
     return leaks(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a tenth of them is held out of training."""
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    docs = documents(spark, folder)
+    scores = scored(docs, ~held_out, *vocabulary("piece_bpe_32k.model"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
