@@ -93,3 +93,20 @@ def without_repeats(docs: DataFrame, width: int) -> DataFrame:
     done = held.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         remove, f"{schema}, n_words long, n_removed long, kept string")
     return done.select(*[F.col(f"c{k}").alias(c) for k, c in enumerate(names)], *added)
+
+
+def cleaned(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` without repeated passages, in the same columns.
+
+    Texts that lose words have the others joined by one space; all other
+    texts stay as they are.  A column ``n_chars`` follows the text.
+    """
+    names = docs.columns
+    plain = docs.toDF(*["text" if c == "text" else f"_{k}" for k, c in enumerate(names)])
+    done = without_repeats(plain, width)
+    changed = F.col("n_removed") > 0
+    values = {"text": F.when(changed, F.col("kept")).otherwise(F.col("text"))}
+    if "n_chars" in names:
+        old = f"_{names.index('n_chars')}"
+        values["n_chars"] = F.when(changed, F.length("kept")).otherwise(F.col(old)).cast(docs.schema["n_chars"].dataType)
+    return done.select(*[values.get(c, F.col(f"_{k}")).alias(c) for k, c in enumerate(names)])

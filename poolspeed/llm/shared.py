@@ -11,10 +11,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolspeed.session import checkpoint_dir
+from poolspeed.session import checkpoint_dir, small_side
 
 #: Rows of one Arrow batch that a task turns into Python objects at a time.
 CHUNK_ROWS = 2048
+#: Most ids that are broadcast to all tasks (8 bytes each).
+BROADCAST_IDS = 1_000_000
 #: Bytes of text that a task holds at once where whole blocks of documents are needed.
 BLOCK_BYTES = 16 << 20
 
@@ -35,6 +37,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``ids``; rows without one stay.
+
+    Up to ``BROADCAST_IDS`` ids are broadcast, so that no texts are shuffled.
+    """
+    return docs.join(small_side(stored(ids.select("doc_id").distinct(), "dropped"), BROADCAST_IDS),
+                     "doc_id", "left_anti").select(*docs.columns)
+
+
 def blocks_for(df: DataFrame, text: str, bytes_per_block: int) -> int:
     """How many blocks of about ``bytes_per_block`` bytes of text ``df`` fills."""
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
