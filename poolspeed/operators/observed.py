@@ -147,15 +147,15 @@ def observed_cpr_quantiles(speeds: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[2].alias("p90")))
 
 
-def empirical_seasoning_curve(records: DataFrame, max_age: int = 360) -> DataFrame:
+def empirical_seasoning_curve(records: DataFrame) -> DataFrame:
     """Aggregate observed speed by month of loan life (the seasoning curve).
 
-    Per reported age in [1, max_age]: records, aggregate SMM and CPR, and the
+    Per reported age from 1: records, aggregate SMM and CPR, and the
     PSA speed that CPR implies at that age.  Comparing it with the PSA ramp
     shows how fast the book seasons.
     """
     age = F.col("age")
-    agg = (records.where(age.isNotNull() & (age >= 1) & (age <= max_age))
+    agg = (records.where(age >= 1)
            .groupBy("age")
            .agg(F.count(F.lit(1)).alias("n_records"), *speed_aggregates()))
     out = finish_speed(agg)

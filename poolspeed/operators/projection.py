@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.functions import speeds as S
-from poolspeed.session import parallelism
 
 # Largest scenario rate table (scenario-months) joined by broadcast; larger
 # ones are joined with a shuffle that AQE can split when skewed.
@@ -77,8 +76,12 @@ class RefiSCurve:
 
 
 def spread(pools: DataFrame, key: str = "pool_id") -> DataFrame:
-    """Hash-spread pools over the cluster before a many-fold row expansion."""
-    return pools.repartition(parallelism(pools.sparkSession), key)
+    """Hash-spread pools before a many-fold row expansion.
+
+    The rows are few and small until then, so the number of tasks comes from
+    the session's shuffle setting; adaptive planning would merge them.
+    """
+    return pools.repartition(int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def month_grid(pools: DataFrame, horizon: int, spread_first: bool = True) -> DataFrame:

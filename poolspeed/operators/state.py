@@ -19,6 +19,10 @@ from poolspeed.functions.text import norm_code
 
 STATE_FIELDS = ["issuer", "age", "original_term", "balance", "wac", "note_rate"]
 _ORDER = ["as_of", "received_at", "file_name", "line_no"]
+STATE_SCHEMA = (
+    "pool_id bigint, best struct<as_of: timestamp_ntz, received_at: timestamp_ntz, file_name: string,"
+    " line_no: bigint, issuer: string, age: bigint, original_term: bigint, balance: double,"
+    " wac: double, note_rate: double>, first_as_of timestamp_ntz, months array<timestamp_ntz>")
 
 
 def pool_state_delta(tapes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from poolspeed.functions.months import add_months_ts, month_index
 from poolspeed.functions.speeds import valid_age
 from poolspeed.functions.text import norm_code, squash_code
+from poolspeed.sources.tables import POOL_TAPES
 
 # Record columns kept by the dedup, in output order.
 RECORD_COLUMNS = [
@@ -31,8 +32,8 @@ ORDER_COLUMNS = ["received_at", "file_name", "line_no"]
 def delivered_lines(tapes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per delivered line: exact copies (same file_name, line_no) once.
 
-    Copies are identical rows, so a keys-only distinct over (file_name,
-    line_no) and the wanted columns removes them; it combines copies
+    Copies are identical rows, so a distinct over (file_name, line_no) and
+    the wanted columns removes them; it combines copies
     map-side before the shuffle (a file loaded many times never piles onto
     one task), reads only those columns and lets filters on them reach the
     Parquet scan.  ``columns`` defaults to every record column.
@@ -61,21 +62,54 @@ def latest_per_key(lines: DataFrame, keys: list[str], order: list[str] = ORDER_C
     return out.select(*cols)
 
 
+_RECORD_KEYS = ["pool_id", "as_of"]
+_FIELDS = [f for f in POOL_TAPES.fields if f.name in RECORD_COLUMNS and f.name not in _RECORD_KEYS]
+_BEST = ORDER_COLUMNS + [f.name for f in _FIELDS if f.name not in ORDER_COLUMNS]
+_TYPES = {f.name: f.dataType.simpleString() for f in POOL_TAPES.fields}
+#: Per pool-month: the greatest delivered record and the lines that delivered any.
+DELTA_SCHEMA = ("pool_id bigint, best struct<" + ", ".join(f"{c}: {_TYPES[c]}" for c in _BEST)
+                + ">, lines array<struct<file_name: string, line_no: bigint>>, as_of timestamp_ntz")
+
+
+def record_delta(tapes: DataFrame) -> DataFrame:
+    """Greatest record and delivered lines per pool-month of some tape rows.
+
+    One grouped aggregate: copies of a line fall together before the shuffle.
+    """
+    return (tapes.groupBy(*_RECORD_KEYS)
+            .agg(F.max(F.struct(*_BEST)).alias("best"),
+                 F.collect_set(F.struct("file_name", "line_no")).alias("lines"))
+            .select("pool_id", "best", "lines", "as_of"))
+
+
+def merge_records(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Merge two deltas; the order and repeats make no difference."""
+    return (stored.select(*delta.columns).unionByName(delta).groupBy(*_RECORD_KEYS)
+            .agg(F.max("best").alias("best"),
+                 F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+            .select(*delta.columns))
+
+
+def record_view(delta: DataFrame) -> DataFrame:
+    """The current record of each pool-month, with its number of distinct lines.
+
+    issuer is trimmed and upper-cased, pool_code loses all white space and is
+    upper-cased.
+    """
+    text = {"issuer": norm_code, "pool_code": squash_code}
+    return delta.select(
+        *[F.col(c) if c in _RECORD_KEYS else text.get(c, F.col)(f"best.{c}").alias(c) for c in RECORD_COLUMNS],
+        F.size("lines").cast("long").alias("n_deliveries"))
+
+
 def tape_dedup_latest(tapes: DataFrame) -> DataFrame:
     """One current record per (pool_id, as_of).
 
     The record is the delivery with the latest received_at, ties to the
-    greatest file_name then line_no.  issuer is trimmed and upper-cased,
-    pool_code loses all white space and is upper-cased, servicer_note is
-    dropped, and n_deliveries counts the distinct delivered lines.
+    greatest file_name then line_no.  servicer_note is dropped, and
+    n_deliveries counts the distinct delivered lines.
     """
-    recs = latest_per_key(delivered_lines(tapes), ["pool_id", "as_of"], count_as="n_deliveries")
-    return recs.select(
-        *[(norm_code("issuer").alias("issuer") if c == "issuer"
-           else squash_code("pool_code").alias("pool_code") if c == "pool_code"
-           else F.col(c)) for c in RECORD_COLUMNS],
-        F.col("n_deliveries"),
-    )
+    return record_view(record_delta(tapes))
 
 
 def current_records(tapes: DataFrame, columns: list[str]) -> DataFrame:

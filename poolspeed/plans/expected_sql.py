@@ -610,7 +610,7 @@ STREAM_ISSUER_SPEED_WINDOW_SQL = ISSUER_SPEED_SUMMARY_SQL.replace(
 
 EMPIRICAL_SEASONING_CURVE_SQL = f"""WITH {RECORDS},
 a AS (SELECT age, count(*) AS n_records, {_SPEED_AGG}
-      FROM records WHERE age BETWEEN 1 AND 360 GROUP BY 1),
+      FROM records WHERE age >= 1 GROUP BY 1),
 b AS (SELECT *, {cpr_of('smm')} AS cpr FROM a)
 SELECT age, n_records, smm, cpr, cpr / (2e-3 * least(age, 30)) AS psa_speed FROM b"""
 

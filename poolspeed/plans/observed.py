@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from poolspeed.functions.months import add_months_ts, ts
 from poolspeed.operators import observed as O
 from poolspeed.plans.context import BOOK_MONTH, Book
 
@@ -51,8 +53,10 @@ def coupon_vintage_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_fast_pools(spark: SparkSession, root: str, as_of: str = BOOK_MONTH, k: int = 10) -> DataFrame:
     """Each issuer's fastest pools by 3-month CPR in the latest month."""
-    book = Book(spark, root)
-    sp = _speeds(book).select("pool_id", "as_of", "issuer", "smm")
+    month = ts(as_of)
+    recent = (Book(spark, root).current("issuer", "age", "balance", "unscheduled_principal")
+              .where(F.col("as_of").between(add_months_ts(month, -2), month)))  # all that 3 months need
+    sp = O.observed_speeds(recent).select("pool_id", "as_of", "issuer", "smm")
     rolling = O.observed_cpr_rolling(sp)
     return O.top_fast_pools(rolling, as_of, k)
 
@@ -62,8 +66,8 @@ def observed_cpr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return O.observed_cpr_quantiles(_speeds(Book(spark, root)))
 
 
-def empirical_seasoning_curve(spark: SparkSession, root: str, max_age: int = 360) -> DataFrame:
+def empirical_seasoning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Observed speed by month of loan life, with the PSA speed it implies."""
     recs = Book(spark, root).current("age", "balance", "unscheduled_principal")
-    return O.empirical_seasoning_curve(recs, max_age).select(
+    return O.empirical_seasoning_curve(recs).select(
         "age", "n_records", "smm", "cpr", "psa_speed")

@@ -77,30 +77,21 @@ def project_refi_scurve(spark: SparkSession, root: str, horizon: int = 12,
 
 # --- every registered model in one pass --------------------------------------
 
-def _model_struct(m: dict):
-    def d(v):
-        return F.lit(None).cast("double") if v is None else F.lit(float(v))
-    return F.struct(
-        F.lit(m["model_id"]).alias("model_id"),
-        F.lit(int(m["model_version"])).cast("long").alias("model_version"),
-        F.lit(m["model_type"]).alias("model_type"),
-        d(m["param"]).alias("param"),
-        d(m["scurve_floor"]).alias("floor"),
-        d(m["scurve_ceiling"]).alias("ceiling"),
-        d(m["scurve_midpoint"]).alias("midpoint"),
-        d(m["scurve_steepness"]).alias("steepness"),
-        d(m["scurve_seasoning_months"]).alias("seasoning"),
-    )
-
-
-def _explode_models(df: DataFrame, models: list[dict]) -> DataFrame:
-    """Pair every row with every model of a small config list.
-
-    The list is a literal array, so this is a Generate in the same stage,
-    not a join.
+def _with_models(df: DataFrame, models: DataFrame) -> DataFrame:
+    """Pair every row with every model of a registry, as the struct ``_m``.
+
+    The registry is broadcast up to ``PR.BROADCAST_RATE_ROWS`` models; a larger
+    one is dealt to buckets of that size, each joined on its own key.
     """
-    arr = F.array(*[_model_struct(m) for m in models])
-    return df.withColumn("_m", F.explode(arr))
+    n = models.count()
+    buckets = max(1, -(-n // PR.BROADCAST_RATE_ROWS))
+    m = models.select(
+        F.struct("model_id", F.col("model_version").cast("long").alias("model_version"), "model_type", "param",
+                 *[F.col(f"scurve_{c}").alias(c) for c in ("floor", "ceiling", "midpoint", "steepness")],
+                 F.col("scurve_seasoning_months").alias("seasoning")).alias("_m"),
+        F.pmod(F.xxhash64("model_id", "model_version"), F.lit(buckets)).cast("int").alias("_bucket"))
+    rows = df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return rows.join(F.broadcast(m) if buckets == 1 else m, "_bucket").drop("_bucket")
 
 
 def _models_cpr():
@@ -111,12 +102,12 @@ def _models_cpr():
                         m("steepness"), m("seasoning"), F.col("loan_month"), F.col("_incentive"))
 
 
-def project_models_frame(pools: DataFrame, models: list[dict], rates: DataFrame,
+def project_models_frame(pools: DataFrame, models: DataFrame, rates: DataFrame,
                          horizon: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pool-level speeds of every model: rate-free ones once, S-curves per scenario.
 
     One pass over the pools: each pool-month is paired with every model
-    (a Generate over the literal model list), then a broadcast left join on
+    (a broadcast join of the registry), then a broadcast left join on
     (t, model kind) adds the scenario rates to S-curve rows only.  Rate-free
     rows match no rate and keep a null scenario_id; S-curve rows without a
     valid scenario are dropped.
@@ -126,26 +117,15 @@ def project_models_frame(pools: DataFrame, models: list[dict], rates: DataFrame,
     """
     out_cols = ["model_id", "model_version", "model_type", "scenario_id", "pool_id", "t",
                 "smm", "cpr", *keep]
-    models = [m for m in models if m["model_type"] in ("CONST_CPR", "PSA", "REFI_SCURVE")]
-    if not models:
-        schema = ("model_id string, model_version bigint, model_type string, scenario_id bigint,"
-                  " pool_id bigint, t int, smm double, cpr double")
-        empty = pools.sparkSession.createDataFrame([], schema)
-        for k in keep:
-            empty = empty.withColumn(k, F.lit(None).cast(pools.schema[k].dataType))
-        return empty
+    models = models.where(F.col("model_type").isin("CONST_CPR", "PSA", "REFI_SCURVE"))
     base = ["pool_id", "age", "wac", *keep]
     grid = PR.month_grid(pools.select(*dict.fromkeys(base)), horizon)
-    g = _explode_models(grid, models).withColumn("_kind", F.col("_m.model_type"))
-    if any(m["model_type"] == "REFI_SCURVE" for m in models):
-        r = (PR.scenario_rates(rates, horizon)
-             .select("scenario_id", "t", "mortgage_rate")
-             .withColumn("_kind", F.lit("REFI_SCURVE")))
-        g = PR.join_rates(g, r, on=["t", "_kind"], how="left")
-        g = g.where((F.col("_kind") != "REFI_SCURVE") | F.col("scenario_id").isNotNull())
-    else:
-        g = (g.withColumn("scenario_id", F.lit(None).cast("long"))
-              .withColumn("mortgage_rate", F.lit(None).cast("double")))
+    g = _with_models(grid, models).withColumn("_kind", F.col("_m.model_type"))
+    r = (PR.scenario_rates(rates, horizon)
+         .select("scenario_id", "t", "mortgage_rate")
+         .withColumn("_kind", F.lit("REFI_SCURVE")))
+    g = PR.join_rates(g, r, on=["t", "_kind"], how="left")
+    g = g.where((F.col("_kind") != "REFI_SCURVE") | F.col("scenario_id").isNotNull())
     g = (g.withColumn("_incentive", F.col("wac") - F.col("mortgage_rate"))
           .withColumn("cpr", _models_cpr())
           .withColumn("smm", S.cpr_to_smm("cpr")))
@@ -157,10 +137,8 @@ def project_models_frame(pools: DataFrame, models: list[dict], rates: DataFrame,
 
 def project_models(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
     """The pool batch under every registered model (S-curves per valid scenario)."""
-    from poolspeed.operators.models import collect_models
     book = Book(spark, root)
-    models = collect_models(book.registry)
-    return project_models_frame(book.pool_batch, models, book.rates(horizon), horizon)
+    return project_models_frame(book.pool_batch, book.registry, book.rates(horizon), horizon)
 
 
 def weighted_speed(df: DataFrame, keys: list[str], weight: str = "balance",
@@ -175,6 +153,10 @@ def weighted_speed(df: DataFrame, keys: list[str], weight: str = "balance",
                .drop("_ws", "_w"))
 
 
+RESULT_SCHEMA = ("model_id string, pool_id bigint, t int, smm double, cpr double,"
+                 " model_version bigint, scenario_id bigint")
+
+
 def audit_stamp(spark: SparkSession, root: str, out_dir: str | None = None,
                 horizon: int = 12) -> DataFrame:
     """Write every model's results partitioned by stamp, then list the stamps.
@@ -188,12 +170,11 @@ def audit_stamp(spark: SparkSession, root: str, out_dir: str | None = None,
     out = output_dir(spark, "audit_stamp", out_dir, root)
     res = project_models(spark, root, horizon)
     write_table(res, f"{out}/results", ["model_version", "scenario_id"])
-    stored = spark.read.parquet(f"{out}/results")
-    return (stored.groupBy("model_id", F.col("model_version").cast("long").alias("model_version"),
-                           F.col("scenario_id").cast("long").alias("scenario_id"))
+    stored = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results")
+    return (stored.groupBy("model_id", "model_version", "scenario_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("pool_id").alias("n_pools"),
-                 F.max("t").cast("int").alias("max_t")))
+                 F.count_if(F.col("t") == 0).alias("n_pools"),  # a pool has one row a month
+                 F.max("t").alias("max_t")))
 
 
 def model_book_projection(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -204,21 +185,16 @@ def model_book_projection(spark: SparkSession, root: str, out_dir: str | None =
     registry and checked scenarios are used).  Pool-level results, stamped
     with model_id, model_version and scenario_id, replace the stored run.
     """
-    from poolspeed.operators.models import collect_models
     from poolspeed.session import output_dir
     from poolspeed.sources.store import write_table
     book = Book(spark, root)
     out = output_dir(spark, "model_book_projection", out_dir, root)
-    models = collect_models(book.registry)
-    res = project_models_frame(book.pool_batch, models, book.rates(horizon), horizon,
+    res = project_models_frame(book.pool_batch, book.registry, book.rates(horizon), horizon,
                                keep=("balance",))
     write_table(res, f"{out}/results", ["model_version", "scenario_id"])
-    stored = (spark.read.parquet(f"{out}/results")
-              .withColumn("model_version", F.col("model_version").cast("long"))
-              .withColumn("scenario_id", F.col("scenario_id").cast("long")))
+    stored = spark.read.schema(f"balance double, {RESULT_SCHEMA}").parquet(f"{out}/results")
     return weighted_speed(stored, ["model_id", "model_version", "scenario_id", "t"]).select(
-        "model_id", "model_version", "scenario_id", F.col("t").cast("int"), "n_pools",
-        "smm_avg", "cpr")
+        "model_id", "model_version", "scenario_id", "t", "n_pools", "smm_avg", "cpr")
 
 
 # --- the stamped PSA run -----------------------------------------------------
@@ -230,9 +206,8 @@ def psa_projection_run(spark: SparkSession, root: str, out_dir: str | None = Non
                        horizon: int = 12, model_key: tuple[str, int] = PSA_RUN_KEY) -> DataFrame:
     """Ingest the book month's tapes, quarantine invalid pools, project at 150 PSA.
 
-    Only the book month is ingested (its clean and quarantine partitions are
-    replaced); the clean table is partitioned by as_of, so the batch is read
-    back by partition pruning.  Results are stamped with the model key and replace
+    Only the book month is ingested, and its clean and quarantine tables are
+    replaced.  Results are stamped with the model key and replace
     the run's partition (model_version) on rerun.
     """
     from poolspeed.operators.pools import pool_batch
@@ -249,11 +224,10 @@ def psa_projection_run(spark: SparkSession, root: str, out_dir: str | None = Non
         raise ValueError(f"{model_key} is not a PSA model")
     res = (PR.project_psa(pools, model, horizon)
            .select("pool_id", "t", "loan_month", "smm", "cpr")
-           .withColumn("model_id", F.lit(model.model_id))
-           .withColumn("model_version", F.lit(model.model_version).cast("long")))
-    write_table(res, f"{out}/results", ["model_version"], replace="partitions")
-    stored = spark.read.parquet(f"{out}/results").where(
-        F.col("model_version") == model.model_version)
-    return stored.select("pool_id", "t", "loan_month", "smm", "cpr", "model_id",
-                         F.col("model_version").cast("long"))
+           .withColumn("model_id", F.lit(model.model_id)))
+    # The run's own partition is replaced as a whole, even when no rows are left.
+    path = f"{out}/results/model_version={model.model_version}"
+    write_table(res, path)
+    return (spark.read.schema(res.schema).parquet(path)
+            .withColumn("model_version", F.lit(model.model_version).cast("long")))
 

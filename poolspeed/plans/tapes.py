@@ -10,15 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolspeed.functions.months import ts
 from poolspeed.operators import pools as P
 from poolspeed.operators import state as ST
 from poolspeed.operators import tapes as TP
 from poolspeed.plans.context import Book
+from poolspeed.session import output_dir
+from poolspeed.sources.store import committed, path_exists, write_table
 
 
-def tape_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current record per (pool_id, as_of), with its delivery count."""
-    return Book(spark, root).records
+def tape_dedup_latest(spark: SparkSession, root: str, out_dir: str | None = None,
+                      deliveries: list[DataFrame] | None = None) -> DataFrame:
+    """Keep a table of one current record per (pool_id, as_of), by reporting month.
+
+    Without ``deliveries`` the table is made anew from all of pool_tapes.
+    Otherwise each delivery is merged into the months that it touches, by the
+    same rule, so any split, order or repeat of deliveries gives the same table.
+    """
+    path = f"{output_dir(spark, 'tape_dedup_latest', out_dir, root)}/records"
+    if deliveries is None:
+        write_table(TP.record_delta(Book(spark, root).tables.pool_tapes), path, ["as_of"])
+    for rows in deliveries or []:
+        delta = TP.record_delta(rows)
+        if path_exists(spark, path):
+            months = F.broadcast(rows.select("as_of").distinct())  # a row for each calendar month
+            delta = TP.merge_records(_records(spark, path).join(months, "as_of", "left_semi"), delta)
+        write_table(delta, path, ["as_of"], replace="partitions")
+    return TP.record_view(_records(spark, path))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TP.DELTA_SCHEMA).parquet(path)
 
 
 def pool_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +88,7 @@ def tape_ingest_summary(validated: DataFrame) -> DataFrame:
     """Per (as_of, issuer, status): records, pools and conformed balance."""
     return (validated.groupBy("as_of", "issuer", "status")
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.count_distinct("pool_id").alias("n_pools"),
+                 F.count(F.lit(1)).alias("n_pools"),  # a pool has one record a month
                  F.sum("balance").alias("balance")))
 
 
@@ -85,20 +107,21 @@ def tape_ingest_write(book: Book, out: str, month: str | None = None) -> str:
 
     Without ``month`` both tables are replaced as a whole, so a rerun after
     a stop leaves them as one complete run would.  With ``month`` only that
-    reporting month is read (the filter reaches the scan) and only its
-    partitions are replaced.  Returns the clean path.
+    reporting month is read (the filter reaches the scan); its tables lie in
+    a folder of their own, replaced as a whole even when no rows are left.
+    Returns the clean path.
     """
-    from poolspeed.functions.months import ts
-    from poolspeed.sources.store import write_table
     conformed = book.conformed
     if month:
         conformed = conformed.where(F.col("as_of") == ts(month))
-    validated = P.pool_validate(conformed)
+        out = f"{out}/{month}"
+    write_table(P.pool_validate(conformed).select(*_CLEAN_COLS, "detail", "as_of"),
+                f"{out}/validated", ["as_of"])
+    validated = read_quarantine(book.spark, f"{out}/validated")
     clean = validated.where(F.col("status") == "OK").select(*_CLEAN_COLS, "as_of")
     quarantine = validated.where(F.col("status") != "OK").select(*_CLEAN_COLS, "detail", "as_of")
-    replace = "partitions" if month else "all"
-    write_table(clean, f"{out}/clean", ["as_of"], replace=replace)
-    write_table(quarantine, f"{out}/quarantine", ["as_of"], replace=replace)
+    write_table(clean, f"{out}/clean", ["as_of"])
+    write_table(quarantine, f"{out}/quarantine", ["as_of"])
     return f"{out}/clean"
 
 
@@ -114,7 +137,6 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def tape_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest tapes into clean and quarantine tables; summarize by month, issuer, status."""
-    from poolspeed.session import output_dir
     book = Book(spark, root)
     out = output_dir(spark, "tape_ingest", out_dir, root)
     tape_ingest_write(book, out)
@@ -131,17 +153,16 @@ def _stored_pool_states(spark: SparkSession, out: str) -> DataFrame | None:
     partitions 1..N, so only later change partitions are read with it; the
     filter on ``batch`` prunes the older ones at the file listing.
     """
-    from poolspeed.sources.store import list_names, path_exists
     changes, snaps = f"{out}/changes", f"{out}/snapshots"
-    upto = max((int(n.split("=", 1)[1]) for n in list_names(spark, snaps)
-                if n.startswith("upto=")), default=0)
+    upto = max(committed(spark, snaps, "upto"), default=0)
     parts = []
     if upto:
-        parts.append(spark.read.parquet(f"{snaps}/upto={upto}")
+        parts.append(spark.read.schema(ST.STATE_SCHEMA).parquet(f"{snaps}/upto={upto}")
                      .withColumn("batch", F.lit(upto)))
-    if path_exists(spark, changes):
-        parts.append(spark.read.parquet(changes).where(F.col("batch") > upto)
-                     .select("pool_id", "best", "first_as_of", "months", "batch"))
+    later = [f"{changes}/batch={n}" for n in committed(spark, changes, "batch") if n > upto]
+    if later:
+        parts.append(spark.read.schema(f"{ST.STATE_SCHEMA}, batch int")
+                     .option("basePath", changes).parquet(*later))
     if not parts:
         return None
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -162,25 +183,22 @@ def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None
     ``snapshot_every`` change partitions have gathered since the last
     snapshot, the current table is written as a new snapshot, so reads cover
     one snapshot and at most that many change partitions however many
-    deliveries came before.  Older partitions stay in place, unread.
+    deliveries came before.  Older partitions stay in place, unread.  Folders
+    that a stopped write left incomplete are ignored and later replaced.
     """
-    from poolspeed.session import output_dir
-    from poolspeed.sources.store import list_names, write_table
     out = output_dir(spark, "pool_state_upsert", out_dir, root)
     changes = f"{out}/changes"
     if batches is None:
         batches = [Book(spark, root).tables.pool_tapes]
-    done = [int(n.split("=", 1)[1]) for n in list_names(spark, changes) if n.startswith("batch=")]
-    next_id = max(done, default=0) + 1
+    next_id = max(committed(spark, changes, "batch"), default=0) + 1
     for batch in batches:
         delta = ST.pool_state_delta(batch)
         stored = _stored_pool_states(spark, out)
         if stored is not None:
             stored = stored.join(delta.select("pool_id"), "pool_id", "left_semi")
         write_table(ST.merge_pool_state(stored, delta), f"{changes}/batch={next_id}")
-        snaps = [int(n.split("=", 1)[1]) for n in list_names(spark, f"{out}/snapshots")
-                 if n.startswith("upto=")]
-        if next_id - max(snaps, default=0) >= snapshot_every:
+        snapshots = committed(spark, f"{out}/snapshots", "upto")
+        if next_id - max(snapshots, default=0) >= snapshot_every:
             write_table(_stored_pool_states(spark, out),
                         f"{out}/snapshots/upto={next_id}")
         next_id += 1

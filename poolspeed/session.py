@@ -8,8 +8,6 @@ default is set only when the session has none (tests and local runs).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "poolspeed"
@@ -28,6 +26,8 @@ def builder(app: str = "poolspeed", master: str | None = None, cpus: int | None
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.ui.enabled", "false")
+             .config("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
              .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
 
 
@@ -78,14 +78,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Number of tasks to spread a row expansion over (cluster cores)."""
-    try:
-        return max(int(spark.sparkContext.defaultParallelism), 1)
-    except Exception:
-        return max(os.cpu_count() or 1, 1)
-
-
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when its counted rows are within ``max_rows``.
 

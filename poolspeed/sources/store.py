@@ -43,6 +43,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def committed(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Numbers N of the folders ``key=N`` under ``path`` whose write was completed."""
+    return sorted(int(name.split("=", 1)[1]) for name in list_names(spark, path)
+                  if name.startswith(f"{key}=") and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if absent)."""
     fs, p, _ = _fs(spark, path)

@@ -22,7 +22,7 @@ from poolspeed.operators import observed as O
 from poolspeed.operators import pools as P
 from poolspeed.operators import tapes as TP
 from poolspeed.session import output_dir
-from poolspeed.sources.store import write_table
+from poolspeed.sources.store import is_folder, path_exists, write_table
 from poolspeed.sources.tables import read_stream, table_path
 
 _STORE_KEYS = ["pool_id", "as_of"]
@@ -32,11 +32,13 @@ def _source(spark: SparkSession, folder: str, max_files: int | None) -> DataFram
     """Stream of tape rows from a folder.
 
     When the folder holds the tables of one delivery (``pool_tapes.parquet``
-    beside other tables) only that file is read; otherwise every file in the
-    folder is a tape delivery.
+    beside other tables) only that table is read, be it one file or a folder
+    of part files; otherwise every file in the folder is a tape delivery.
     """
-    from poolspeed.sources.store import path_exists
-    glob = "pool_tapes.parquet" if path_exists(spark, table_path(folder, "pool_tapes")) else None
+    table = table_path(folder, "pool_tapes")
+    if is_folder(spark, table):
+        return read_stream(spark, table, "pool_tapes", max_files)
+    glob = "pool_tapes.parquet" if path_exists(spark, table) else None
     return read_stream(spark, folder, "pool_tapes", max_files, glob)
 
 
@@ -76,7 +78,6 @@ def tape_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     stream = _source(spark, root, max_files_per_trigger).select(*TP.RECORD_COLUMNS)
     latest = TP.latest_per_key(stream, _STORE_KEYS).select(*TP.RECORD_COLUMNS)
     _run(latest, step, f"{out}/_checkpoint", output_mode="update")
-    from poolspeed.sources.store import path_exists
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], _INGEST_SCHEMA)
     current = _newest(spark.read.parquet(changes_dir), _STORE_KEYS)
@@ -114,7 +115,6 @@ def stream_pool_state(spark: SparkSession, root: str, out_dir: str | None = None
 
     changes = stream_pool_state_changes(_source(spark, root, max_files_per_trigger))
     _run(changes, step, f"{out}/_checkpoint", output_mode="update")
-    from poolspeed.sources.store import path_exists
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], _STATE_SCHEMA)
     return current_pool_state(spark.read.parquet(changes_dir))
@@ -151,12 +151,12 @@ def tape_stream_projection(spark: SparkSession, root: str, out_dir: str | None =
     out = output_dir(spark, "tape_stream_projection", out_dir, root)
 
     def step(changes: DataFrame, batch_id: int) -> None:
-        write_table(changes.select("pool_id"), f"{out}/touched/batch={batch_id}")
-        write_table(_project_state(changes, horizon, speed), f"{out}/rows/batch={batch_id}")
+        write_table(changes, f"{out}/touched/batch={batch_id}")
+        stored = spark.read.schema(changes.schema).parquet(f"{out}/touched/batch={batch_id}")
+        write_table(_project_state(stored, horizon, speed), f"{out}/rows/batch={batch_id}")
 
     changes = stream_pool_state_changes(_source(spark, root, max_files_per_trigger))
     _run(changes, step, f"{out}/_checkpoint", output_mode="update")
-    from poolspeed.sources.store import path_exists
     schema = "pool_id bigint, as_of timestamp_ntz, t int, loan_month bigint, smm double, cpr double"
     if not path_exists(spark, f"{out}/touched"):
         return spark.createDataFrame([], schema)
@@ -186,9 +186,9 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
     Months still open when the input ends are reported from the current
     records at the end.
     """
-    from poolspeed.sources.store import path_exists
     out = output_dir(spark, "stream_issuer_speed_window", out_dir, root)
     changes_dir, emitted_dir = f"{out}/changes", f"{out}/emitted"
+    schema = "issuer string, as_of timestamp_ntz, n_pools bigint, balance double, smm double, cpr double"
     cutoff = add_months_ts("as_of", late_months + 1)
     rest = [c for c in TP.RECORD_COLUMNS if c not in _STORE_KEYS and c not in TP.ORDER_COLUMNS]
     on_time = F.col("received_at") < cutoff
@@ -222,13 +222,14 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
                   .join(F.broadcast(mark), add_months_ts("as_of", late_months + 1) <= F.col("wm"))
                   .select("as_of"))
         if path_exists(spark, emitted_dir):
+            # A replayed batch replaces what it emitted, so its own months are not done yet.
             # At most one row per calendar month on both sides: bounded.
-            done = spark.read.parquet(emitted_dir).select("as_of").distinct()
+            done = (spark.read.schema(schema + ", batch bigint").parquet(emitted_dir)
+                    .where(F.col("batch") != batch_id).select("as_of").distinct())
             months = months.join(F.broadcast(done), "as_of", "left_anti")
         write_table(_issuer_month_speeds(records(months)), f"{emitted_dir}/batch={batch_id}")
 
     _run(stream, step, f"{out}/_checkpoint", output_mode="update")
-    schema = "issuer string, as_of timestamp_ntz, n_pools bigint, balance double, smm double, cpr double"
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], schema)
     emitted = (spark.read.parquet(emitted_dir).drop("batch")
