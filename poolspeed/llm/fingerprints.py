@@ -21,17 +21,23 @@ from poolspeed.llm.shared import chunks, mix, split_words, word_hashes
 PLACES = 64
 #: Documents whose words share one table of random variables in a task.
 DOCUMENTS = 256
+#: Words whose random variables are drawn at a time.
+TERMS = 512
 
 
 def _variables(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """r and log c, with r and c from Gamma(2, 1), and b from [0, 1), for each term and place."""
     places = np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    first = mix(terms[:, None] + places)
-    second = mix(first + np.uint64(0x9E3779B97F4A7C15))
     bits = lambda x, at: (((x >> np.uint64(at)) & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 21)
-    r = -np.log(bits(first, 0) * bits(first, 21))
-    c = np.log(-np.log(bits(first, 42) * bits(second, 0)))
-    return r, c, bits(second, 21)
+    r, c, b = (np.empty((len(terms), PLACES), np.float32) for _ in range(3))
+    for at in range(0, len(terms), TERMS):  # in steps that fit a processor's cache
+        own = slice(at, at + TERMS)
+        first = mix(terms[own, None] + places)
+        second = mix(first + np.uint64(0x9E3779B97F4A7C15))
+        r[own] = -np.log(bits(first, 0) * bits(first, 21))
+        c[own] = np.log(-np.log(bits(first, 42) * bits(second, 0)))
+        b[own] = bits(second, 21)
+    return r, c, b
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -77,23 +83,20 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     read; repeated rows are each other's successors.
     """
     def sample(batches):
-        waiting = None  # the last row, its text and fingerprint, until its successor comes
+        waiting = None  # the last row and its fingerprint, until its successor comes
         for batch in chunks(batches, DOCUMENTS):
             rows = batch.to_pylist()
-            texts = [r["text"] for r in rows]
-            prints = fingerprints(texts)
-            pairs = []
-            for row, own in zip(rows, prints, strict=True):
-                if waiting:
-                    pairs.append((*waiting, row["text"], own))
-                waiting = None if row["follower"] else (row["doc_id"], row["text"], own)
-            changed = [edited(text, following) for _, text, _, following, _ in pairs]
+            before = [waiting and waiting[0], *rows[:-1]]
+            pairs = [k for k, row in enumerate(before) if row and not row["follower"]]
+            changed = [edited(before[k]["text"], rows[k]["text"]) for k in pairs]
+            prints = fingerprints([r["text"] for r in rows] + changed)
+            own = [waiting and waiting[1], *prints[:len(rows)]]
+            waiting = rows[-1], prints[len(rows) - 1]
             if not pairs:
                 continue
-            out = [(key, len(text), hashlib.sha256(new.encode()).hexdigest(), own.tobytes().hex(),
-                    new_own.tobytes().hex(), likeness(own, new_own), likeness(own, next_own))
-                   for (key, text, own, _, next_own), new, new_own
-                   in zip(pairs, changed, fingerprints(changed), strict=True)]
+            out = [(before[k]["doc_id"], len(before[k]["text"]), hashlib.sha256(text.encode()).hexdigest(),
+                    own[k].tobytes().hex(), new.tobytes().hex(), likeness(own[k], new), likeness(own[k], own[k + 1]))
+                   for k, text, new in zip(pairs, changed, prints[len(rows):], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
