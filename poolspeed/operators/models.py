@@ -131,14 +131,6 @@ def registry_cpr_to_smm(registry: DataFrame) -> DataFrame:
             .withColumn("smm", cpr_to_smm("cpr")))
 
 
-def collect_models(registry: DataFrame) -> list[dict]:
-    """The (small, fixed-size) registry as Python dicts, to build projections."""
-    rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("model registry too large to plan from")
-    return [r.asDict() for r in rows]
-
-
 def registry_key(registry: DataFrame, model_id: str, model_version: int) -> dict:
     """One registered (valid) model by key; raises when absent or invalid."""
     rows = (registry.where((F.col("model_id") == model_id)

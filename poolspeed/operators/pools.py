@@ -40,7 +40,7 @@ def pool_ingest(records: DataFrame, keys: tuple[str, ...] = ("pool_id", "as_of",
     default; NaN stays NaN.  Columns named in ``keys`` pass through first.
     """
     if "age" not in records.columns:
-        raise KeyError("pools missing required field 'age'")
+        raise KeyError("records have no column 'age', which every pool needs")
     cols = [F.col(k) for k in keys if k in records.columns]
     cols.append(F.col("age").cast(POOL_TYPES["age"]).alias("age"))
     for name, default in POOL_DEFAULTS.items():

@@ -25,7 +25,7 @@ BROADCAST_RATE_ROWS = 2_000_000
 def check_horizon(horizon: int) -> int:
     """A horizon must be a positive number of months."""
     if horizon is None or int(horizon) <= 0:
-        raise ValueError(f"horizon must be > 0, got {horizon!r}")
+        raise ValueError(f"at least one month must be projected, not {horizon!r}")
     return int(horizon)
 
 
@@ -39,7 +39,7 @@ class ConstCpr:
     def __post_init__(self):
         c = float(self.cpr)
         if not (0.0 <= c <= 1.0):
-            raise ValueError(f"annual CPR must be in [0, 1], got {self.cpr!r}")
+            raise ValueError(f"a yearly speed is a share of the balance from 0 to 1, not {self.cpr!r}")
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ class Psa:
 
     def __post_init__(self):
         s = float(self.speed)
-        if not s >= 0.0:  # also rejects NaN
-            raise ValueError(f"PSA speed must be >= 0, got {self.speed!r}")
+        if not s >= 0.0:
+            raise ValueError(f"a PSA multiple cannot be below zero or NaN: {self.speed!r}")
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,29 @@ def spread(pools: DataFrame, key: str = "pool_id") -> DataFrame:
     return pools.repartition(int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def grouped(pools: DataFrame, *keys: str) -> DataFrame:
+    """Pools that agree in ``keys`` as one pool with their balance and number ``n``.
+
+    Speeds depend on such keys only, and cash flows are proportional to the
+    balance, so sums over pools can be taken before months multiply the rows.
+    pool_id is the smallest of the group.
+    """
+    return pools.groupBy(*keys).agg(F.sum("balance").alias("balance"), F.count(F.lit(1)).alias("n"),
+                                    F.min("pool_id").alias("pool_id"))
+
+
+def paired(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Every row with every row of a small ``table`` that has other columns.
+
+    The table is broadcast up to BROADCAST_RATE_ROWS rows; a larger one is
+    dealt to buckets of that size, each joined on its own key.
+    """
+    buckets = max(1, -(-table.count() // BROADCAST_RATE_ROWS))
+    dealt = table.withColumn("_bucket", F.pmod(F.xxhash64(*table.columns), F.lit(buckets)).cast("int"))
+    rows = rows.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return rows.join(F.broadcast(dealt) if buckets == 1 else dealt, "_bucket").drop("_bucket")
+
+
 def month_grid(pools: DataFrame, horizon: int, spread_first: bool = True) -> DataFrame:
     """One row per pool and month t in [0, H) with loan_month = age + t + 1."""
     h = check_horizon(horizon)

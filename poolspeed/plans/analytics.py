@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolspeed.functions import speeds as S
 from poolspeed.functions.months import ts
 from poolspeed.operators import market as MK
 from poolspeed.operators import projection as PR
-from poolspeed.operators.models import collect_models
 from poolspeed.plans.context import Book
 from poolspeed.plans.projections import REFI_KEY, weighted_speed
 
@@ -82,14 +81,15 @@ def portfolio_speed_curve(spark: SparkSession, root: str, horizon: int = 360,
     """Balance-weighted PSA speed curve of the whole book for each future month."""
     book = Book(spark, root)
     model = book.model(*model_key)
-    proj = PR.project_psa(book.pool_batch, model, horizon)
+    proj = PR.project_psa(PR.grouped(book.pool_batch, "age"), model, horizon)
     return weighted_speed(proj, ["t"]).select("t", "n_pools", "smm_avg", "cpr")
 
 
 def issuer_projected_speeds(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
     """Balance-weighted S-curve speed per issuer, valid scenario and month."""
     book = Book(spark, root)
-    proj = _scurve(book, book.rates(horizon), horizon)
+    pools = PR.grouped(book.pool_batch, "issuer", "age", "wac")
+    proj = PR.project_refi_scurve(pools, book.rates(horizon), book.model(*REFI_KEY), horizon)
     return weighted_speed(proj, ["issuer", "scenario_id", "t"]).select(
         "issuer", "scenario_id", "t", "n_pools", "smm_avg", "cpr")
 
@@ -98,46 +98,31 @@ def model_version_regression(spark: SparkSession, root: str, horizon: int = 12,
                              tolerance: float = 1e-12) -> DataFrame:
     """Cells that change between consecutive versions of each rate-free model.
 
-    Both versions of a pair are evaluated on the same pool-month row, so the
-    comparison is a single pass with no join of result tables.
+    Both versions of a pair are evaluated on the same month of pools of equal
+    age, so the comparison is a single pass with no join of result tables.
     """
     book = Book(spark, root)
-    reg = [m for m in collect_models(book.registry) if m["model_type"] in ("CONST_CPR", "PSA")]
-    by_id: dict[str, list[dict]] = {}
-    for m in reg:
-        by_id.setdefault(m["model_id"], []).append(m)
-    pairs = []
-    for mid, ms in sorted(by_id.items()):
-        ms = sorted(ms, key=lambda m: m["model_version"])
-        pairs += list(zip(ms, ms[1:]))
-    schema = ("model_id string, old_version bigint, new_version bigint, n_cells bigint,"
-              " n_diff bigint, max_abs_diff double")
-    if not pairs:
-        return spark.createDataFrame([], schema)
-
-    def cpr_of(m):
-        p = F.lit(float(m["param"]))
-        return p if m["model_type"] == "CONST_CPR" else S.psa_cpr(p, F.col("loan_month"))
-
-    grid = PR.month_grid(book.pool_batch.select("pool_id", "age"), horizon)
-    arr = F.array(*[F.struct(F.lit(a["model_id"]).alias("model_id"),
-                             F.lit(int(a["model_version"])).cast("long").alias("old_version"),
-                             F.lit(int(b["model_version"])).cast("long").alias("new_version"),
-                             F.abs(S.cpr_to_smm(cpr_of(b)) - S.cpr_to_smm(cpr_of(a))).alias("d"))
-                    for a, b in pairs])
-    cells = grid.select(F.explode(arr).alias("p")).select("p.*")
-    agg = (cells.groupBy("model_id", "old_version", "new_version")
-           .agg(F.count(F.lit(1)).alias("n_cells"),
-                F.sum(F.when(F.col("d") > tolerance, 1).otherwise(0)).cast("long").alias("n_diff"),
-                F.max("d").alias("max_abs_diff")))
-    keys = spark.createDataFrame(
-        [(a["model_id"], int(a["model_version"]), int(b["model_version"])) for a, b in pairs],
-        "model_id string, old_version bigint, new_version bigint")
-    return (keys.join(agg, ["model_id", "old_version", "new_version"], "left")
+    version = F.struct("model_version", "model_type", "param")
+    pairs = (book.registry.where(F.col("model_type").isin("CONST_CPR", "PSA"))
+             .withColumn("old", F.lag(version).over(Window.partitionBy("model_id").orderBy("model_version")))
+             .where(F.col("old").isNotNull()).select("model_id", "old", version.alias("new")))
+
+    def smm(side: str):
+        param = F.col(f"{side}.param")
+        return S.cpr_to_smm(F.when(F.col(f"{side}.model_type") == "CONST_CPR", param)
+                            .otherwise(S.psa_cpr(param, F.col("loan_month"))))
+
+    grid = PR.month_grid(PR.grouped(book.pool_batch, "age"), horizon).select("loan_month", "n")
+    cells = PR.paired(grid, pairs).withColumn("d", F.abs(smm("new") - smm("old")))
+    keys = ["model_id", F.col("old.model_version").alias("old_version"),
+            F.col("new.model_version").alias("new_version")]
+    found = cells.groupBy(*keys).agg(
+        F.sum("n").alias("n_cells"), F.sum(F.when(F.col("d") > tolerance, F.col("n")).otherwise(0)).alias("n_diff"),
+        F.max("d").alias("max_abs_diff"))
+    return (pairs.select(*keys).join(found, ["model_id", "old_version", "new_version"], "left")
             .select("model_id", "old_version", "new_version",
                     F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_cells"),
-                    F.coalesce("n_diff", F.lit(0)).cast("long").alias("n_diff"),
-                    "max_abs_diff"))
+                    F.coalesce("n_diff", F.lit(0)).cast("long").alias("n_diff"), "max_abs_diff"))
 
 
 def seasonality_adjusted_projection(spark: SparkSession, root: str, horizon: int = 12,

@@ -638,7 +638,8 @@ flows2 AS (
   FROM flows)
 SELECT scenario_id, t, count(*) AS n_pools, sum(opening_balance) AS opening_balance,
        sum(sched) AS scheduled_principal, sum(prepaid) AS prepaid_principal, sum(interest) AS interest,
-       sum(closing) AS closing_balance
+       sum(closing) AS closing_balance,
+       sum(CASE WHEN t = 359 AND n > 360 THEN closing ELSE 0e0 END) AS balance_left
 FROM flows2 GROUP BY 1, 2"""
 
 

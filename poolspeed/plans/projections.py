@@ -77,21 +77,12 @@ def project_refi_scurve(spark: SparkSession, root: str, horizon: int = 12,
 
 # --- every registered model in one pass --------------------------------------
 
-def _with_models(df: DataFrame, models: DataFrame) -> DataFrame:
-    """Pair every row with every model of a registry, as the struct ``_m``.
-
-    The registry is broadcast up to ``PR.BROADCAST_RATE_ROWS`` models; a larger
-    one is dealt to buckets of that size, each joined on its own key.
-    """
-    n = models.count()
-    buckets = max(1, -(-n // PR.BROADCAST_RATE_ROWS))
-    m = models.select(
-        F.struct("model_id", F.col("model_version").cast("long").alias("model_version"), "model_type", "param",
-                 *[F.col(f"scurve_{c}").alias(c) for c in ("floor", "ceiling", "midpoint", "steepness")],
-                 F.col("scurve_seasoning_months").alias("seasoning")).alias("_m"),
-        F.pmod(F.xxhash64("model_id", "model_version"), F.lit(buckets)).cast("int").alias("_bucket"))
-    rows = df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return rows.join(F.broadcast(m) if buckets == 1 else m, "_bucket").drop("_bucket")
+def _model_struct(registry: DataFrame) -> DataFrame:
+    """Each model of a registry as the struct ``_m``."""
+    return registry.select(F.struct(
+        "model_id", F.col("model_version").cast("long").alias("model_version"), "model_type", "param",
+        *[F.col(f"scurve_{c}").alias(c) for c in ("floor", "ceiling", "midpoint", "steepness")],
+        F.col("scurve_seasoning_months").alias("seasoning")).alias("_m"))
 
 
 def _models_cpr():
@@ -120,7 +111,7 @@ def project_models_frame(pools: DataFrame, models: DataFrame, rates: DataFrame,
     models = models.where(F.col("model_type").isin("CONST_CPR", "PSA", "REFI_SCURVE"))
     base = ["pool_id", "age", "wac", *keep]
     grid = PR.month_grid(pools.select(*dict.fromkeys(base)), horizon)
-    g = _with_models(grid, models).withColumn("_kind", F.col("_m.model_type"))
+    g = PR.paired(grid, _model_struct(models)).withColumn("_kind", F.col("_m.model_type"))
     r = (PR.scenario_rates(rates, horizon)
          .select("scenario_id", "t", "mortgage_rate")
          .withColumn("_kind", F.lit("REFI_SCURVE")))
@@ -143,9 +134,12 @@ def project_models(spark: SparkSession, root: str, horizon: int = 12) -> DataFra
 
 def weighted_speed(df: DataFrame, keys: list[str], weight: str = "balance",
                    smm: str = "smm", n_name: str = "n_pools") -> DataFrame:
-    """Per ``keys``: row count, weight-averaged SMM (null if weights sum to 0), CPR."""
+    """Per ``keys``: pools, weight-averaged SMM (null if weights sum to 0), CPR.
+
+    Rows stand for one pool each, or for the ``n`` pools of a group.
+    """
     agg = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias(n_name),
+           .agg(F.sum("n" if "n" in df.columns else F.lit(1)).cast("long").alias(n_name),
                 F.sum(F.col(weight) * F.col(smm)).alias("_ws"),
                 F.sum(weight).alias("_w")))
     return (agg.withColumn("smm_avg", F.when(F.col("_w") != 0, F.col("_ws") / F.col("_w")))

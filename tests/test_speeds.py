@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from poolspeed.functions import speeds as S
 from poolspeed.operators import pools as P
 from poolspeed.operators import projection as PR
+from poolspeed.plans import projections
+from poolspeed.plans.context import Book
 
 
 def pools(spark, ages, **cols):
@@ -18,79 +20,52 @@ def pools(spark, ages, **cols):
     return df
 
 
-def cpr_path(df, pool_id=0):
-    return [r["cpr"] for r in df.where(F.col("pool_id") == pool_id).orderBy("t").collect()]
+def monthly(cpr):
+    """The monthly speed that compounds to an annual one."""
+    return -math.expm1(math.log1p(-cpr) / 12) if cpr < 1 else 1.0
 
 
-def smm_path(df, pool_id=0):
-    return [r["smm"] for r in df.where(F.col("pool_id") == pool_id).orderBy("t").collect()]
+def ramp(age, t, speed):
+    """The PSA ramp as its definition reads: 0.2% a month of life, level from month 30."""
+    month_of_life = age + t + 1
+    return min(speed * (0.06 if month_of_life > 29 else month_of_life / 500), 1.0)
 
 
-def test_first_six_months_of_a_new_pool(spark):
-    out = PR.project_psa(pools(spark, [0]), PR.Psa(1.0), 6)
-    assert cpr_path(out) == pytest.approx([0.002, 0.004, 0.006, 0.008, 0.010, 0.012], abs=1e-12)
+@pytest.mark.parametrize("speed", [0.0, 0.35, 1.65, 7.25, 18.0])
+def test_every_psa_cell_follows_the_definition(spark, speed):
+    ages = [3, 17, 27, 28, 29, 33, 211]
+    cells = PR.project_psa(pools(spark, ages), PR.Psa(speed), 9).collect()
+    assert {(r["pool_id"], r["t"]) for r in cells} == {(p, t) for p in range(len(ages)) for t in range(9)}
+    for r in cells:
+        cpr = ramp(ages[r["pool_id"]], r["t"], speed)
+        assert r["loan_month"] == ages[r["pool_id"]] + r["t"] + 1
+        assert r["cpr"] == pytest.approx(cpr, abs=1e-13)
+        assert r["smm"] == pytest.approx(monthly(cpr), abs=1e-13)
 
 
-def test_old_pool_is_on_the_plateau(spark):
-    out = PR.project_psa(pools(spark, [40]), PR.Psa(1.0), 3)
-    assert cpr_path(out) == pytest.approx([0.06] * 3, abs=1e-12)
+def test_flat_speed_ignores_age_and_month(spark):
+    cells = PR.project_const_cpr(pools(spark, [2, 88, 340]), PR.ConstCpr(0.183), 7)
+    assert cells.select("cpr", "smm").distinct().count() == 1
+    assert cells.first()["smm"] == pytest.approx(monthly(0.183), abs=1e-14)
 
 
-def test_linear_ramp_and_plateau(spark):
-    out = PR.project_psa(pools(spark, [0]), PR.Psa(1.0), 40)
-    c = cpr_path(out)
-    assert c[:30] == pytest.approx([0.002 * (t + 1) for t in range(30)], abs=1e-12)
-    assert c[29:] == pytest.approx([0.06] * 11, abs=1e-12)
+def test_annual_and_monthly_speeds_are_inverse(spark):
+    annual = spark.range(101).select((F.col("id") / 100).alias("cpr"))
+    there = annual.withColumn("smm", S.cpr_to_smm("cpr")).withColumn("back", S.smm_to_cpr("smm"))
+    for r in there.collect():
+        assert r["smm"] == pytest.approx(monthly(r["cpr"]), abs=1e-14)
+        assert r["back"] == pytest.approx(r["cpr"], abs=1e-14)
 
 
-def test_age_offset_equals_shifted_new_pool(spark):
-    young = smm_path(PR.project_psa(pools(spark, [0]), PR.Psa(1.0), 24))
-    aged = smm_path(PR.project_psa(pools(spark, [12]), PR.Psa(1.0), 12))
-    assert aged == pytest.approx(young[12:24], abs=1e-15)
-
-
-@pytest.mark.parametrize("speed", [0.5, 1.0, 2.0, 4.0])
-def test_speed_scales_cpr(spark, speed):
-    base = cpr_path(PR.project_psa(pools(spark, [0]), PR.Psa(1.0), 20))
-    fast = cpr_path(PR.project_psa(pools(spark, [0]), PR.Psa(speed), 20))
-    assert fast == pytest.approx([speed * c for c in base], abs=1e-12)
-
-
-def test_zero_speed_is_exactly_zero(spark):
-    assert set(smm_path(PR.project_psa(pools(spark, [0]), PR.Psa(0.0), 12))) == {0.0}
-
-
-def test_ramp_is_strictly_rising(spark):
-    s = smm_path(PR.project_psa(pools(spark, [0]), PR.Psa(1.0), 30))
-    assert all(b > a for a, b in zip(s, s[1:]))
-
-
-def test_bounds_at_high_speed_and_cap(spark):
-    out = PR.project_psa(pools(spark, [0, 15, 60]), PR.Psa(10.0), 36)
-    vals = [r["smm"] for r in out.collect()]
-    assert all(0.0 <= v <= 1.0 for v in vals)
-    capped = PR.project_psa(pools(spark, [60]), PR.Psa(20.0), 1).collect()[0]
-    assert capped["cpr"] == 1.0 and capped["smm"] == 1.0
-
-
-def test_batch_row_equals_pool_alone(spark):
-    batch = PR.project_psa(pools(spark, [0, 15, 60]), PR.Psa(1.0), 24)
-    for i, age in enumerate([0, 15, 60]):
-        alone = PR.project_psa(pools(spark, [age]), PR.Psa(1.0), 24)
-        assert smm_path(batch, i) == pytest.approx(smm_path(alone, 0), abs=1e-15)
-
-
-def test_constant_cpr_cells_are_equal(spark):
-    out = PR.project_const_cpr(pools(spark, [0, 5]), PR.ConstCpr(0.06), 4)
-    vals = {r["smm"] for r in out.collect()}
-    assert out.count() == 8 and len(vals) == 1
-    assert vals.pop() == pytest.approx(0.005143012832, abs=1e-12)
-
-
-def test_round_trip_smm_cpr_smm(spark):
-    out = PR.project_psa(pools(spark, [0, 15, 60]), PR.Psa(1.0), 12)
-    back = out.withColumn("back", S.cpr_to_smm(S.smm_to_cpr("smm"))).collect()
-    assert all(math.isclose(r["back"], r["smm"], abs_tol=1e-15) for r in back)
+def test_registered_path_jobs_agree_with_the_definition(spark, tiny):
+    paths = {r["pool_id"]: r["smm"] for r in projections.smm_matrix(spark, tiny).collect()}
+    annual = {r["pool_id"]: r["cpr"] for r in projections.smm_to_cpr(spark, tiny).collect()}
+    ages = {r["pool_id"]: r["age"] for r in Book(spark, tiny).pool_batch.collect()}
+    assert ages and ages.keys() == paths.keys() == annual.keys()
+    for pool, age in ages.items():
+        want = [ramp(age, t, 1.5) for t in range(360)]
+        assert paths[pool] == pytest.approx([monthly(c) for c in want], abs=1e-12)
+        assert annual[pool] == pytest.approx(want, abs=1e-12)
 
 
 def test_array_round_trip(spark):
@@ -169,24 +144,11 @@ def test_scurve_falls_as_rates_rise(spark):
             assert by[(pid, t, s + 1)] <= c
 
 
-def test_psa_expected_values(spark):
-    cases = [(0, 0, 1.0, 0.002, 0.000166819640), (0, 1, 1.0, 0.004, 0.000333946011),
-             (0, 5, 1.0, 0.012, 0.001005542539), (12, 0, 1.0, 0.026, 0.002192923301),
-             (15, 0, 1.0, 0.032, 0.002706596520), (29, 0, 1.0, 0.06, 0.005143012832),
-             (60, 0, 10.0, 0.6, 0.073515127521)]
-    for age, t, speed, cpr, smm in cases:
-        out = PR.project_psa(pools(spark, [age]), PR.Psa(speed), t + 1)
-        r = out.where(F.col("t") == t).collect()[0]
-        assert r["cpr"] == pytest.approx(cpr, abs=1e-12)
-        assert r["smm"] == pytest.approx(smm, abs=1e-12)
-
-
-def test_partitioning_does_not_change_results(spark):
-    p = pools(spark, list(range(0, 70, 3)), wac=0.06)
-    one = {(r["pool_id"], r["t"]): r["smm"] for r in PR.project_psa(p.coalesce(1), PR.Psa(1.5), 40).collect()}
-    many = {(r["pool_id"], r["t"]): r["smm"]
-            for r in PR.project_psa(p.repartition(7), PR.Psa(1.5), 40).collect()}
-    assert one == many
+def test_result_does_not_depend_on_how_pools_are_split(spark):
+    book = pools(spark, [7 * k % 53 for k in range(41)], wac=0.0725)
+    splits = [book.coalesce(1), book.repartition(5, "age"), book.repartition(13)]
+    first, *others = [sorted(PR.project_psa(x, PR.Psa(0.85), 17).collect()) for x in splits]
+    assert all(x == first for x in others)
 
 
 def test_project_dispatches_by_type_and_stamps(spark):
