@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.llm.components import connected
-from poolspeed.llm.shared import mix, split_words, stored, window_hashes, word_hashes
+from poolspeed.llm.shared import chunks, mix, split_words, stored, window_hashes, word_hashes
 
 #: Hash functions of a signature; those that lead an order; the values it sorts by.
 FUNCTIONS, LEADING, DEPTH = 96, 3, 12
 ORDERS = FUNCTIONS // LEADING
-#: Neighbours before each document that are candidates in an order.
-NEIGHBOURS = 16
+#: Other documents in the widest region of an order that is compared in full.
+NEIGHBOURS = 7
+#: Orders and reach of the first passes, which tie most copies together.
+QUICK = [(8, 1), (ORDERS, 1)]
 #: Signatures that agree less than the wanted similarity by this much are no candidates.
 SLACK = 0.25
 
@@ -93,31 +95,63 @@ def forest(nodes: DataFrame, orders: int, turn: int) -> DataFrame:
             .repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id"))
 
 
+def _shared(batches, reach: int):
+    """Sorted rows with how many leading values each shares with the row before.
+
+    Yields (tables of id and component, shared, number of rows seen before);
+    the last ``reach`` rows come again at the start of the next batch.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, DEPTH)
+        rows = [path, *(batch.column(k).to_numpy() for k in (0, 2, 3))]
+        seen = 0 if last is None else len(last[0])
+        if seen:
+            rows = [np.concatenate(x) for x in zip(last, rows, strict=True)]
+        equal = (rows[0][1:] == rows[0][:-1]) & (rows[1][1:] == rows[1][:-1])[:, None]
+        yield rows[2], rows[3], np.append(0, np.logical_and.accumulate(equal, axis=1).sum(axis=1)), seen
+        last = [x[-reach:] for x in rows]
+
+
+def crowded(planted: DataFrame) -> DataFrame:
+    """Ids that share a leading prefix with another in some order."""
+    def find(batches):
+        for ids, _, shared, _ in _shared(batches, 1):
+            at = np.flatnonzero(shared >= LEADING)
+            yield pa.RecordBatch.from_arrays([pa.array(np.union1d(ids[at], ids[at - 1]))], ["id"])
+
+    return planted.mapInArrow(find, "id long").distinct()
+
+
 def neighbours(planted: DataFrame, reach: int) -> DataFrame:
-    """Pairs of different components within ``reach`` places that share a leading prefix."""
+    """Pairs of different components that share a long enough prefix in some order.
+
+    A region is a run of rows that share a prefix.  Each row pairs with all
+    others in the widest region around it, from ``LEADING`` values on, that
+    has no more than ``reach`` other rows; if none is as small, with those
+    up to ``reach`` places away that share all values.
+    """
     def pair(batches):
-        ids = components = np.empty(0, np.int64)
-        regions = np.empty((0, 2 * LEADING + 1), np.uint8)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            lead = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, 2 * DEPTH)
-            tree = batch.column(0).to_numpy().astype(np.uint8)[:, None]
-            new = len(ids)
-            regions = np.concatenate([regions, np.hstack([tree, lead[:, :2 * LEADING]])])
-            ids = np.concatenate([ids, batch.column(2).to_numpy()])
-            components = np.concatenate([components, batch.column(3).to_numpy()])
-            found = []
+        for ids, components, shared, seen in _shared(batches, reach):
+            depth = np.full(len(ids), DEPTH)
+            for d in range(DEPTH - 1, LEADING - 1, -1):
+                region = np.cumsum(shared < d)
+                depth[np.bincount(region)[region] <= reach + 1] = d
+            found, common = [], shared
             for k in range(1, min(reach, len(ids) - 1) + 1):
-                near = (regions[k:] == regions[:-k]).all(axis=1) & (components[k:] != components[:-k])
-                near[:max(0, new - k)] = False  # paired with an earlier batch
+                # In sorted order, two rows share the least of what the steps between them do.
+                common = np.minimum(common[1:], shared[1:len(ids) - k + 1])
+                near = common >= np.minimum(depth[k:], depth[:-k])
+                near &= components[k:] != components[:-k]
+                near[:max(0, seen - k)] = False  # paired with the batch before
                 at = np.flatnonzero(near)
                 found.append(np.stack([ids[at], ids[at + k], components[at], components[at + k]]))
             if found and (pairs := np.concatenate(found, axis=1)).size:
                 pairs = np.where(pairs[0] < pairs[1], pairs, pairs[[1, 0, 3, 2]])
-                pairs = np.unique(pairs, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b", "ca", "cb"])
-            ids, components, regions = ids[-reach:], components[-reach:], regions[-reach:]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(pairs, axis=1)],
+                                                 ["a", "b", "ca", "cb"])
 
     return planted.mapInArrow(pair, "a long, b long, ca long, cb long").distinct()
 
@@ -141,31 +175,22 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(4), batch.column(5), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:4], ["a", "b", "ca", "cb"]).filter(
-                pa.array(keep, pa.bool_()))
-
     a, b = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"h{x}")) for x in "ab")
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", "ca", "cb", "ha", "hb")
-            .mapInArrow(compare, "a long, b long, ca long, cb long"))
+    both = F.size(F.array_intersect("ha", "hb"))
+    return (pairs.join(a, "a").join(b, "b")
+            .where(100 * both >= percent * (F.size("ha") + F.size("hb") - both)).select("a", "b", "ca", "cb"))
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """id and sorted shingle hashes of the documents in ``ids``."""
     def hashed(batches):
-        for batch in batches:
+        for batch in chunks(batches, 256):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(x.as_py(), width).tobytes() for x in batch.column(1)],
-                                           pa.binary())], ["id", "hashes"])
+                [batch.column(0), pa.array([shingles(x.as_py(), width).view(np.int64) for x in batch.column(1)],
+                                           pa.list_(pa.int64()))], ["id", "hashes"])
 
     return (docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-            .mapInArrow(hashed, "id long, hashes binary"))
+            .mapInArrow(hashed, "id long, hashes array<long>"))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -174,12 +199,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     Documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of ``percent`` or more; component_id is the smallest
     doc_id that links reach, and the document with that id is kept.  Equal
-    sets are joined first, by digest, and stand for one node.  Two passes look
-    for candidates: a quick one ties most copies together, so that the full
-    one compares only documents not yet connected; it is repeated with other
-    orders until it links nothing more.  At a similarity of 0.75, a pair in a
-    region of up to ``NEIGHBOURS`` documents is missed with a probability of
-    about 2e-8.
+    sets are joined first, by digest, and stand for one node.  Quick passes tie
+    most copies together, so that the full ones compare only documents not yet
+    connected; those are repeated with other orders until one links nothing
+    more.  At a similarity of 0.75, a pair whose regions have no more than
+    ``NEIGHBOURS`` other documents is missed with a probability of about 2e-8;
+    in larger regions it depends on how well deeper prefixes separate them.
 
     A text without words is linked with nothing.  Rows without a doc_id are
     kept and have no component.  Rows that share a doc_id count as one
@@ -192,17 +217,16 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     member = stored(one.join(same, ["digest", "digest2"]), "members")
     nodes = member.filter("doc_id = first").select(F.col("doc_id").alias("id"), "signature")
     alone = nodes.withColumn("component", F.col("id"))
-    crowd = neighbours(forest(alone, ORDERS, 0), 1)
-    ids = stored(crowd.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "crowd")
+    ids = stored(crowded(forest(alone, ORDERS, 0)), "crowd")
     sets = stored(shingle_sets(docs, ids, width).dropDuplicates(["id"]), "shingles")
     nodes = stored(alone.join(ids, "id", "left_semi"), "nodes")
     turn = 0
     while True:
-        planted = forest(nodes, ORDERS if turn else LEADING, turn)
-        pairs = _likely(neighbours(planted, NEIGHBOURS if turn else 1), nodes.select("id", "signature"), percent)
+        orders, reach = QUICK[turn] if turn < len(QUICK) else (ORDERS, NEIGHBOURS)
+        pairs = _likely(neighbours(forest(nodes, orders, turn), reach), nodes, percent)
         links = stored(_confirmed(pairs, sets, percent).select(F.col("ca").alias("u"), F.col("cb").alias("v")),
                        "confirmed")
-        if turn and links.isEmpty():
+        if turn >= len(QUICK) and links.isEmpty():
             break
         roots = connected(links)
         nodes = stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
