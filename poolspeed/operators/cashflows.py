@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolspeed.functions import speeds as S
-from poolspeed.operators.projection import spread
+from poolspeed.operators.projection import join_rates, spread
 
 
 def cashflow_grid(pools: DataFrame) -> DataFrame:
@@ -99,11 +99,12 @@ def scenario_cashflows(pools: DataFrame, rates: DataFrame, model) -> DataFrame:
 
     ``rates`` are checked scenario rates; month t uses the rate at t, so a
     pool's months beyond the path are not projected (paths are checked to
-    cover the horizon used to select them).
+    cover the horizon used to select them).  With a column ``reach`` in
+    ``rates``, a pool runs only under scenarios that reach its maturity.
     """
-    from poolspeed.operators.projection import join_rates
-    grid = cashflow_grid(pools)
-    g = join_rates(grid, rates.select("scenario_id", "t", "mortgage_rate"))
+    g = join_rates(cashflow_grid(pools), rates)
+    if "reach" in rates.columns:
+        g = g.where(F.col("_n") <= F.col("reach"))
     cpr = S.scurve_cpr(F.col("wac") - F.col("mortgage_rate"), "loan_month", model.floor,
                        model.ceiling, model.midpoint, model.steepness, model.seasoning_months)
     g = g.withColumn("cpr", cpr).withColumn("smm", S.cpr_to_smm("cpr"))

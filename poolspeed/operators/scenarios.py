@@ -10,7 +10,7 @@ a gap can never silently drop months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolspeed.operators.projection import check_horizon
@@ -83,6 +83,24 @@ def valid_rates(long_rates: DataFrame, horizon: int, set_names: DataFrame | None
     return rates.join(ok, "scenario_id", "left_semi")
 
 
+def rates_with_reach(long_rates: DataFrame) -> DataFrame:
+    """Usable rates with ``reach``: the longest horizon that the scenario is OK for.
+
+    A month is usable when it has one rate that is a number; the path reaches
+    as far as months from 0 on are usable without a gap.
+    """
+    r = F.col("mortgage_rate")
+    months = (long_rates.where("t >= 0").groupBy("scenario_id", "t")
+              .agg(F.min(r).alias("mortgage_rate"), F.count_distinct(r).alias("_rates"),
+                   F.max(r.isNull() | F.isnan(r)).alias("_bad"))
+              .where((F.col("_rates") == 1) & ~F.col("_bad")))
+    path = Window.partitionBy("scenario_id")
+    nth = F.row_number().over(path.orderBy("t")) - 1
+    return (months.withColumn("_nth", nth).where(F.col("_nth") == F.col("t"))
+            .withColumn("reach", F.count(F.lit(1)).over(path))
+            .select("scenario_id", "t", "mortgage_rate", "reach"))
+
+
 def scenario_summary(paths: DataFrame, curves: DataFrame, long_rates: DataFrame,
                      horizon: int = 360) -> DataFrame:
     """Per scenario: source, set, curve name, months, rate range and status."""

@@ -79,7 +79,19 @@ MARKET_RATES = T.StructType([
     T.StructField("published_at", _NTZ),
 ])
 
+RELEASED_SPEEDS = T.StructType([
+    T.StructField("case_id", T.LongType()),
+    T.StructField("model_id", T.StringType()),
+    T.StructField("model_version", T.LongType()),
+    T.StructField("age", T.LongType()),
+    T.StructField("wac", T.DoubleType()),
+    T.StructField("mortgage_rate", T.ArrayType(T.DoubleType())),
+    T.StructField("smm", T.ArrayType(T.DoubleType())),
+    T.StructField("stored_at", _NTZ),
+])
+
 SCHEMAS = {
+    "released_speeds": RELEASED_SPEEDS,
     "pool_tapes": POOL_TAPES,
     "model_configs": MODEL_CONFIGS,
     "rate_paths": RATE_PATHS,
