@@ -64,9 +64,9 @@ class Votes:
 
 
 def window_width(n_words: int) -> int:
-    """The window for an item: a little shorter, so that items share few widths."""
+    """The window for an item: at least four fifths of it, so that items share few widths."""
     width = 1
-    while (longer := max(width + 1, width * 9 // 8)) <= min(max(n_words - 1, 1), LONGEST):
+    while (longer := max(width + 1, width * 6 // 5)) <= min(max(n_words - 1, 1), LONGEST):
         width = longer
     return width
 
