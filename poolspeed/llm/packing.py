@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolspeed.llm.pretokens import encoder
+from poolspeed.llm.pretokens import PretokenEncoder
 from poolspeed.llm.shared import chunks, stored
 
 #: Rows of one length that a task ranks; more are split by a hash.
@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     closes each document, so a null or empty text still gives one piece.
     """
     def cut(batches):
-        known = encoder(tokenizer)
+        known = PretokenEncoder(tokenizer)
         for batch in chunks(batches):
             rows = [(key, at // size, at, len(part := ids[at:at + size]), zlib.crc32(part))
                     for key, body in zip(batch.column(0).to_pylist(), known.ids(batch.column(1)), strict=True)

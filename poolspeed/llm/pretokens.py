@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct strings that each memory of a Python worker holds; then it starts afresh.
+#: Distinct strings that each memory of a task holds; then it starts afresh.
 REMEMBERED = 500_000
 
 #: Letters that stay single letters in lower case (a dotted capital I does not).
@@ -39,15 +39,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+@lru_cache(maxsize=2)
+def _library(tokenizer: str):
+    """The library's tokenizer, kept between a Python worker's tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    out = Tokenizer.from_str(tokenizer)
+    out.no_truncation()
+    out.no_padding()
+    return out
+
+
 class PretokenEncoder:
     """Token ids or token counts of texts under one ``tokenizers`` file."""
 
     def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _library(tokenizer)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._pretokens: dict[str, bytes] = {}
         self._parts: dict[str, bytes | None] = {}
@@ -109,9 +116,3 @@ class PretokenEncoder:
         for k in np.flatnonzero(odd):
             out[k] = np.frombuffer(self._whole([texts[k].as_py()])[0], "<u4")
         return out
-
-
-@lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> PretokenEncoder:
-    """One encoder per tokenizer and Python worker, kept between tasks."""
-    return PretokenEncoder(tokenizer)

@@ -18,7 +18,7 @@ CHUNK_ROWS = 2048
 #: Most ids that are broadcast to all tasks (8 bytes each).
 BROADCAST_IDS = 1_000_000
 #: Bytes of text that a task holds at once where whole blocks of documents are needed.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def shared_path(spark: SparkSession, name: str) -> str:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.llm.pretokens import encoder
+from poolspeed.llm.pretokens import PretokenEncoder
 from poolspeed.llm.shared import chunks
 
 
@@ -15,13 +15,13 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int,
     """``key``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of every row of ``docs``.
 
     ``tokenizer`` is the text of a ``tokenizers`` file.  The pieces of each
-    distinct pre-token are counted once per Python worker and joined there to
+    distinct pre-token are counted once per task and joined there to
     each document's pre-token frequencies, so nothing is shuffled and no ids
     are kept.  A null text counts as empty; repeated rows stay repeated; other
     columns of ``docs`` are ignored.
     """
     def count(batches):
-        known = encoder(tokenizer)
+        known = PretokenEncoder(tokenizer)
         for batch in chunks(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(known.counts(batch.column(1)), pa.int64())],

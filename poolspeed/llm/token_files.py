@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poolspeed.llm.pretokens import encoder
+from poolspeed.llm.pretokens import PretokenEncoder
 from poolspeed.llm.shared import chunks
 
 ROW_GROUP_BYTES = 32 << 20
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     the columns ``doc_id`` and ``text``.
     """
     def encode(batches):
-        known, part, at = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, part, at = PretokenEncoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         for batch in chunks(batches):
             ids = known.ids(batch.column(1))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from poolspeed.llm.packing import best_two_fit, pack
-from poolspeed.llm.pretokens import encoder, tokenizer_file
+from poolspeed.llm.pretokens import PretokenEncoder, tokenizer_file
 from poolspeed.llm.token_counts import token_counts
 from poolspeed.llm.token_files import read_token_files, token_checksums, write_token_files
 
@@ -26,7 +26,7 @@ def test_ids_are_those_of_the_library(name):
     parts = list("abXZ 't19.,!\n\t  éß漢😀́\x1c\x85\xa0Σİ") + ["<|endoftext|>", "  ", " the", "n't", ".\nThe"]
     rng = random.Random(3)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(4000)]
-    known = encoder(tokenizer_file(name))
+    known = PretokenEncoder(tokenizer_file(name))
     assert [x.tolist() for x in known.ids(pa.array(texts))] == library_ids(name, texts)
 
 
