@@ -28,10 +28,14 @@ _LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 _PRETOKEN = re.compile(f" ?{_LETTER}+|[.,;:!?]+|\n(?={_LETTER})")
 
 
-def _cut(part: str) -> list[str]:
-    """The pre-tokens of a part of letters and punctuation; any other part whole."""
-    found = _PRETOKEN.findall(part)
-    return found if sum(map(len, found)) == len(part) else [part]
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves, the others for U+0100 on.
+    """
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(b) for b in own} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,6 +59,10 @@ class PretokenEncoder:
 
     def __init__(self, tokenizer: str):
         self._tokenizer = _library(tokenizer)
+        self._model = self._tokenizer.model
+        # Tokenizers in lower case also drop the space before a word.
+        self._lower = "Lowercase" in repr(self._tokenizer.normalizer)
+        self._letters = _byte_letters()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._pretokens: dict[str, bytes] = {}
         self._parts: dict[str, bytes | None] = {}
@@ -63,23 +71,39 @@ class PretokenEncoder:
         return [array("I", e.ids).tobytes() for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pretoken(self, text: str) -> bytes:
+        """Ids of one pre-token of letters or punctuation, straight from the library's model."""
+        if self._lower:
+            text = text.lower().strip()
+        letters = text.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes() if letters else b""
+
+    def _plain(self, text: str) -> bytes | None:
+        """Ids of a text of letters and punctuation; None for any other."""
+        found, known = _PRETOKEN.findall(text), self._pretokens
+        if sum(map(len, found)) < len(text):
+            return None
+        for x in found:
+            if x not in known:
+                known[x] = self._pretoken(x)
+        return known[found[0]] if len(found) == 1 else b"".join([known[x] for x in found])
+
+    def _mixed(self, texts: list[str], ids: list[bytes | None]) -> list[bytes]:
+        """``ids`` with those that are None filled in by the library."""
+        rest = iter(self._whole([t for t, x in zip(texts, ids, strict=True) if x is None]))
+        return [next(rest) if x is None else x for x in ids]
+
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of each part after a space; None: not to be cut off."""
         if len(self._parts) > REMEMBERED:
             self._parts.clear()
         if len(self._pretokens) > REMEMBERED:
             self._pretokens.clear()
-        parts = [x for x in parts if x not in self._parts]
-        safe = [p for p in parts if p and not p[0].isspace() and not self._has_special(p)]
-        cut = [_cut(" " + p) for p in safe]
-        new = list({x for c in cut for x in c} - self._pretokens.keys())
-        self._pretokens.update(zip(new, self._whole(new), strict=True))
-        self._parts.update(dict.fromkeys(parts))
-        self._parts.update((p, b"".join([self._pretokens[x] for x in c]))
-                           for p, c in zip(safe, cut, strict=True))
-
-    def _has_special(self, text: str) -> bool:
-        return any(s in text for s in self._special)
+        new = [x for x in parts if x not in self._parts]
+        self._parts.update(dict.fromkeys(new))
+        safe = [x for x in new if x and not x[0].isspace()]
+        spaced = [" " + x for x in safe]
+        self._parts.update(zip(safe, self._mixed(spaced, list(map(self._plain, spaced))), strict=True))
 
     def _encoded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct parts; for each part in order, which one it is; where texts
@@ -92,9 +116,11 @@ class PretokenEncoder:
         ids = [self._parts[x] for x in names]
         heads = [names[k] for k in which[first]]
         which[first] = len(names) + np.arange(len(first))
-        odd = np.array([x is None for x in ids] + [self._has_special(x) for x in heads])
-        return ([x or b"" for x in ids] + self._whole(heads), which, first,
-                np.logical_or.reduceat(odd[which], first))
+        odd = np.array([x is None for x in ids] + [False] * len(heads))
+        special = np.logical_or.reduce([pc.match_substring(texts, s).to_numpy(zero_copy_only=False)
+                                        for s in self._special])
+        return ([x or b"" for x in ids] + self._mixed(heads, list(map(self._plain, heads))), which, first,
+                np.logical_or.reduceat(odd[which], first) | special)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Each text's number of tokens: its parts' frequencies times their pieces."""
