@@ -5,6 +5,7 @@ holds the signatures in several sorted orders, each by other hash functions
 first.  Candidates are neighbours in an order that share a prefix: in crowded
 regions they share a longer one than in sparse ones, so the depth adapts.
 Candidates whose signatures agree enough are confirmed on their full sets.
+What crowded regions still hold apart is then compared in blocks, row by row.
 """
 
 from __future__ import annotations
@@ -15,15 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.llm.components import connected
-from poolspeed.llm.shared import chunks, mix, split_words, stored, window_hashes, word_hashes
+from poolspeed.llm.shared import (
+    BROADCAST_IDS, chunks, mix, split_words, stored, window_hashes, word_hashes,
+)
+from poolspeed.session import small_side
 
 #: Hash functions of a signature; those that lead an order; the values it sorts by.
 FUNCTIONS, LEADING, DEPTH = 96, 3, 12
 ORDERS = FUNCTIONS // LEADING
 #: Other documents in the widest region of an order that is compared in full.
 NEIGHBOURS = 7
-#: Orders and reach of the first passes, which tie most copies together.
-QUICK = [(8, 1), (ORDERS, 1)]
+#: Orders and reach of the passes: the first ones tie most copies together.
+PASSES = [(8, 1), (ORDERS, 1), (ORDERS, NEIGHBOURS)]
+#: Orders whose crowded regions are compared at a time: few at first, so that later ones hold less apart.
+SHARES = [range(2), range(2, 8), range(8, ORDERS)]
+#: Rows of a crowded region that a task compares with as many others at a time.
+BLOCK = 256
 #: Signatures that agree less than the wanted similarity by this much are no candidates.
 SLACK = 0.25
 
@@ -193,6 +201,95 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             .mapInArrow(hashed, "id long, hashes array<long>"))
 
 
+def divided(nodes: DataFrame, orders: range) -> DataFrame:
+    """Rows of the crowded regions of ``orders`` that hold several components, dealt to blocks.
+
+    A region is crowded when ``neighbours`` does not compare all its rows.  Rows
+    outside its largest component ask, and all rows answer: each asking
+    row meets each answering one in one of the blocks (``region``, ``a``, ``b``).
+    """
+    def lead(batches):
+        for batch in batches:
+            n = batch.num_rows
+            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(n, FUNCTIONS)
+            for k in orders:
+                region = np.full(n, k, np.int64)
+                for value in values[:, k * LEADING:(k + 1) * LEADING].T:
+                    region = region << 16 | value
+                yield pa.RecordBatch.from_arrays([pa.array(region), batch.column(0), batch.column(1)],
+                                                 ["region", "id", "component"])
+
+    rows = (nodes.select("id", "component", "signature")
+            .mapInArrow(lead, "region long, id long, component long"))
+    regions = (rows.groupBy("region", "component").agg(F.count("*").alias("n"))
+               .groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
+               .filter((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("most.n")))
+               .select("region", F.col("most.component").alias("largest"),
+                       F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking"),
+                       F.ceil(F.col("n") / BLOCK).cast("int").alias("answering")))
+    rows = rows.join(small_side(stored(regions, "regions"), BROADCAST_IDS), "region")
+
+    def dealt(asks: bool, own: str, other: str, a: str, b: str) -> DataFrame:
+        return (rows.filter("component != largest" if asks else "true")
+                .withColumn(a, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+                .withColumn(b, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("region", "a", "b", "id", F.lit(asks).alias("asks")))
+
+    return dealt(True, "asking", "answering", "a", "b").unionByName(dealt(False, "answering", "asking", "b", "a"))
+
+
+def crossings(nodes: DataFrame, sets: DataFrame, percent: int, orders: range) -> DataFrame:
+    """Links (u, v) of components with similar documents in a crowded region of ``orders``.
+
+    Each task compares whole blocks and returns only links between components
+    that it has not yet tied together, so the result grows with the
+    documents and not with their pairs.
+    """
+    least = (percent / 100 - SLACK) * FUNCTIONS
+
+    def compare(rows: pa.Table) -> pa.Table:
+        order = rows["region"][0].as_py() >> 16 * LEADING
+        asks = rows["asks"].to_numpy()
+        component = rows["component"].to_numpy()
+        tied = component.copy()
+        marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, FUNCTIONS)
+        hashes = rows["hashes"].combine_chunks()
+        sizes = hashes.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        names, codes = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
+        answers = np.flatnonzero(~asks)
+        links = []
+        for k in np.flatnonzero(asks):
+            others = answers[tied[answers] != tied[k]]
+            same = marks[others] == marks[k]
+            likely = same.sum(axis=1) >= least
+            # Two rows may share several regions; the first one compares them.
+            others = others[likely]
+            others = others[same[likely].reshape(-1, ORDERS, LEADING).all(axis=2).argmax(axis=1) == order]
+            if not len(others):
+                continue
+            own = np.zeros(len(names), bool)
+            own[codes[ends[k] - sizes[k]:ends[k]]] = True
+            both = np.array([np.count_nonzero(own[codes[ends[x] - sizes[x]:ends[x]]]) for x in others])
+            for x in others[100 * both >= percent * (sizes[k] + sizes[others] - both)]:
+                if tied[x] != tied[k]:
+                    links.append((component[k], component[x]))
+                    tied[tied == tied[x]] = tied[k]
+        u, v = zip(*links, strict=True) if links else ([], [])
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+    return (divided(nodes, orders).join(nodes, "id").join(sets, "id")
+            .select("region", "a", "b", "asks", "component", "signature", "hashes")
+            .groupBy("region", "a", "b").applyInArrow(compare, "u long, v long"))
+
+
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the components that ``links`` (u, v) tie together made one."""
+    roots = connected(links)
+    return stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
+                  .select("id", "signature", F.coalesce("root", "component").alias("component")), "nodes")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs``.
 
@@ -200,11 +297,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     Jaccard similarity of ``percent`` or more; component_id is the smallest
     doc_id that links reach, and the document with that id is kept.  Equal
     sets are joined first, by digest, and stand for one node.  Quick passes tie
-    most copies together, so that the full ones compare only documents not yet
-    connected; those are repeated with other orders until one links nothing
-    more.  At a similarity of 0.75, a pair whose regions have no more than
-    ``NEIGHBOURS`` other documents is missed with a probability of about 2e-8;
-    in larger regions it depends on how well deeper prefixes separate them.
+    most copies together, so that the full one compares only documents not yet
+    connected.  At last, all documents of a crowded region that are still in
+    different components are compared.  At a similarity of 0.75, a pair is missed
+    with a probability of about 2e-8, however many copies there are.
 
     A text without words is linked with nothing.  Rows without a doc_id are
     kept and have no component.  Rows that share a doc_id count as one
@@ -220,18 +316,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     ids = stored(crowded(forest(alone, ORDERS, 0)), "crowd")
     sets = stored(shingle_sets(docs, ids, width).dropDuplicates(["id"]), "shingles")
     nodes = stored(alone.join(ids, "id", "left_semi"), "nodes")
-    turn = 0
-    while True:
-        orders, reach = QUICK[turn] if turn < len(QUICK) else (ORDERS, NEIGHBOURS)
+    for turn, (orders, reach) in enumerate(PASSES):
         pairs = _likely(neighbours(forest(nodes, orders, turn), reach), nodes, percent)
-        links = stored(_confirmed(pairs, sets, percent).select(F.col("ca").alias("u"), F.col("cb").alias("v")),
-                       "confirmed")
-        if turn >= len(QUICK) and links.isEmpty():
-            break
-        roots = connected(links)
-        nodes = stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
-                       .select("id", "signature", F.coalesce("root", "component").alias("component")), "nodes")
-        turn += 1
+        nodes = _merged(nodes, _confirmed(pairs, sets, percent).select(F.col("ca").alias("u"), F.col("cb").alias("v")))
+    for orders in SHARES:
+        nodes = _merged(nodes, crossings(nodes, sets, percent, orders))
     component = F.coalesce("component", "first", sketched["doc_id"])
     return (sketched.join(member.select("doc_id", "first"), "doc_id", "left")
             .join(nodes.select(F.col("id").alias("first"), "component"), "first", "left")

@@ -1,6 +1,7 @@
 """Near copies, repeated passages, leaks and fingerprints against brute force."""
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -54,6 +55,21 @@ def test_crowd_of_edited_copies_is_one_group(spark):
     assert got == smallest_reachable(links, range(len(rows)))
 
 
+def test_copies_that_link_only_to_their_original(spark):
+    base = prose(8, 400).split()
+    rows = [(0, " ".join(base))]
+    for k in range(1, 1001):  # invented edits, different in every copy
+        edited = random.Random(k).sample(range(len(base)), 12)
+        rows.append((k, " ".join(f"w{k}x{j}" if j in edited else w for j, w in enumerate(base))))
+    sets = [shingle_set(t) for _, t in rows]
+    links = [(a, b) for b in range(len(rows)) for a in range(b)
+             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) > 400 and all(a == 0 for a, _ in links)
+    got = {r["doc_id"]: r["component_id"] for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = {b for _, b in links}
+    assert got == {k: 0 if k in linked else k for k in range(len(rows))}
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text = prose(1, 50)
     got = near_copies(spark.createDataFrame(
