@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.session import checkpoint_dir, small_side
@@ -37,13 +37,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``ids``; rows without one stay.
+def row_key() -> Column:
+    """A number for a row's doc_id and text; only rows equal in both share it."""
+    return F.xxhash64("doc_id", "text")
 
-    Up to ``BROADCAST_IDS`` ids are broadcast, so that no texts are shuffled.
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs``, with each row's ``row_key`` for its doc_id.
+
+    Rows that have no doc_id, or share one with another text, can so be told apart.
+    """
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not a doc_id of ``keys``.
+
+    Up to ``BROADCAST_IDS`` keys are broadcast, so that no texts are shuffled.
     """
-    return docs.join(small_side(stored(ids.select("doc_id").distinct(), "dropped"), BROADCAST_IDS),
-                     "doc_id", "left_anti").select(*docs.columns)
+    gone = small_side(stored(keys.select(F.col("doc_id").alias("_key")).distinct(), "dropped"), BROADCAST_IDS)
+    return docs.join(gone, row_key() == gone["_key"], "left_anti")
 
 
 def blocks_for(df: DataFrame, text: str, bytes_per_block: int) -> int:

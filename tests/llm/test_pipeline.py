@@ -21,3 +21,14 @@ def test_stages_take_effect_in_turn(spark, docs, texts, tmp_path):
     assert passages.keys() - kept["benchmark items"].keys() == {12}
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == kept["benchmark items"].keys()
+
+
+def test_one_row_stays_of_repeated_rows_and_copies_without_an_id(spark, tmp_path):
+    twice, lost, shared = prose(80, 90), prose(81, 90), prose(82, 90)
+    rows = [(5, twice), (5, twice), (None, lost), (7, lost), (None, lost),
+            (8, shared), (9, shared), (9, prose(83, 90)), (None, prose(84, 90)), (None, prose(84, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.one_of_near_copies, corpus_pipeline.without_repeated_passages):
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [
+            (0, prose(84, 90)), (5, twice), (7, lost), (8, shared), (9, prose(83, 90))]
