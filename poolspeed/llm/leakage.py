@@ -23,14 +23,18 @@ from poolspeed.llm.shared import chunks, split_words, window_hashes, word_hashes
 RADIUS, BLOCKS = 10, 4
 #: Benchmark items that tasks hold at once; more take several passes.
 ITEMS = 5000
-#: Longest window of words; a longer item is looked for by its first and last words.
-LONGEST = 80
+#: Longest windows of words whose votes fit counters of 8 and of 16 bits.
+SHORT, LONGEST = 80, 20_000
 
 _ONES = np.uint64(0x0101010101010101)
 _GATHER = np.uint64(0x0102040810204080)
 #: The eight bits of each byte as eight counters in one 64-bit number.
 _SPREAD = np.array([sum(1 << 8 * k for k in range(8) if byte >> k & 1) for byte in range(256)], np.uint64)
 
+#: The same for four bits and counters of 16 bits.
+_FOUR = np.uint64(0x0001000100010001)
+_SPREAD_WIDE = np.array([sum(1 << 16 * k for k in range(4) if four >> k & 1) for four in range(16)], np.uint64)
+
 
 class Item(NamedTuple):
     key: int
@@ -48,13 +52,16 @@ class Votes:
     """Running sums of the words' votes, from which any window's fingerprint follows."""
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray):
+        self._hashes, self._weights = hashes, weights
         bits = hashes.view(np.uint8).reshape(-1, 8)
         self._sums = [np.concatenate([[np.uint64(0)], np.cumsum(_SPREAD[bits[:, k]] * weights)]) for k in range(8)]
         self._total = np.concatenate([[np.uint64(0)], np.cumsum(weights)])
 
     def fingerprints(self, width: int) -> np.ndarray:
-        """One for each window of ``width`` words (counters hold up to 3 * LONGEST votes)."""
+        """One for each window of ``width`` words."""
         half = (self._total[width:] - self._total[:-width]) >> np.uint64(1)
+        if width > SHORT:
+            return self._wide(width, half)
         lift = (np.uint64(127) - half) * _ONES  # a majority then sets a counter's top bit
         out = np.zeros(len(lift), np.uint64)
         for k, sums in enumerate(self._sums):
@@ -62,17 +69,41 @@ class Votes:
             out |= ((top * _GATHER) >> np.uint64(56)) << np.uint64(8 * k)
         return out
 
+    def _wide(self, width: int, half: np.ndarray) -> np.ndarray:
+        """The same with four counters of 16 bits in a number, summed anew to save memory."""
+        lift = (np.uint64(0x7FFF) - half) * _FOUR
+        out = np.zeros(len(half), np.uint64)
+        for k in range(16):
+            votes = _SPREAD_WIDE[(self._hashes >> np.uint64(4 * k)) & np.uint64(15)] * self._weights
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(votes)])
+            top = (sums[width:] - sums[:-width] + lift) >> np.uint64(15)
+            for bit in range(4):
+                out |= ((top >> np.uint64(16 * bit)) & np.uint64(1)) << np.uint64(4 * k + bit)
+        return out
+
 
 def window_width(n_words: int) -> int:
-    """The window for an item: at least four fifths of it, so that items share few widths."""
+    """The window for an item, from few widths, so that items share them.
+
+    It is at least four fifths of a short item.  For a long one it is no more than
+    seven tenths, so that it fits between changes at both ends.
+    """
+    most = n_words - 1 if n_words <= SHORT else min(n_words * 7 // 10, LONGEST)
     width = 1
-    while (longer := max(width + 1, width * 6 // 5)) <= min(max(n_words - 1, 1), LONGEST):
+    while (longer := max(width + 1, width * 6 // 5)) <= max(most, 1):
         width = longer
     return width
 
 
+def anchor_places(n_words: int, width: int) -> list[int]:
+    """Where the windows of an item start: at its ends, and in a long one at steps between."""
+    last = n_words - width
+    steps = 1 if n_words <= SHORT else -(-last * 10 // min(n_words, width * 3 // 2))
+    return sorted({last * k // steps for k in range(steps + 1)})
+
+
 class Index:
-    """Items by window width, each with the fingerprints of its first and last words."""
+    """Items by window width, each with the fingerprints of some of its windows."""
 
     def __init__(self, items: list[tuple[int, str]], shingle: int):
         self.items, anchors = [], defaultdict(list)
@@ -82,7 +113,7 @@ class Index:
                 continue
             width = window_width(len(hashes))
             found = Votes(hashes, weights).fingerprints(width)
-            for at in {0, len(found) - 1}:
+            for at in anchor_places(len(hashes), width):
                 anchors[width].append((found[at], at, len(self.items)))
             values, counts = np.unique(window_hashes(hashes, min(shingle, len(hashes))), return_counts=True)
             self.items.append(Item(key, len(hashes), dict(zip(values.tolist(), counts.tolist(), strict=True))))

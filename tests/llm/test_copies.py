@@ -125,6 +125,19 @@ def test_benchmark_items_are_found_and_others_not(spark, docs, texts, empty):
     assert leaks(empty, table).count() == leaks(docs, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [90, 130, 300, 1000])
+def test_long_items_changed_at_both_ends_are_found(spark, n):
+    changed = n * 6 // 100
+    items, rows = [], []
+    for k in range(40):  # invented items, and documents that hold their middle
+        words = prose(500 + k, n).split()
+        items.append((k, " ".join(words)))
+        rows.append((k, " ".join([prose(600 + k, 50 + changed), *words[changed:n - changed], prose(700 + k, 90)])))
+    got = leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(k, k) for k in range(40)}
+
+
 def test_fingerprints_follow_weighted_similarity(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(order, "STRETCH_BYTES", 20_000)  # several stretches
     rows = sorted(fingerprints.fingerprinted(docs).collect())
