@@ -10,6 +10,7 @@ finds is confirmed by the exact similarity of the word shingles.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.llm.shared import chunks, split_words, window_hashes, word_hashes
+from poolspeed.llm.shared import chunks, split_words, stored, window_hashes, word_hashes
 
 RADIUS, BLOCKS = 10, 4
 #: Benchmark items that tasks hold at once; more take several passes.
@@ -186,12 +187,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float
     items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     passes = max(1, -(-items.count() // ITEMS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = None
-    for k in range(passes):
+
+    def matches(k: int) -> DataFrame:
+        """What pass ``k`` finds, stored so that its index is not needed any more."""
         index = Index([tuple(r) for r in items.filter(part == k).collect()], shingle)
-        rows = docs.select("doc_id", "text").mapInArrow(
-            search(index), "doc_id long, item_id long, first_word long, n_words long, similarity double")
-        found = rows if found is None else found.unionByName(rows)
+        return stored(docs.select("doc_id", "text").mapInArrow(
+            search(index), "doc_id long, item_id long, first_word long, n_words long, similarity double"), "matches")
+
+    found = reduce(DataFrame.unionByName, map(matches, range(passes)))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"),

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm import fingerprints, order
+from poolspeed.llm import fingerprints, leakage, order
 from poolspeed.llm.components import connected
 from poolspeed.llm.leakage import leaks
 from poolspeed.llm.near_copies import near_copies
@@ -125,6 +125,16 @@ def test_benchmark_items_are_found_and_others_not(spark, docs, texts, empty):
     assert leaks(empty, table).count() == leaks(docs, table.limit(0)).count() == 0
 
 
+def test_each_pass_is_stored_before_the_next_index(spark, docs, texts, monkeypatch):
+    steps, index, store = [], leakage.Index, leakage.stored
+    monkeypatch.setattr(leakage, "ITEMS", 2)
+    monkeypatch.setattr(leakage, "Index", lambda *a: steps.append("index") or index(*a))
+    monkeypatch.setattr(leakage, "stored", lambda *a: steps.append("stored") or store(*a))
+    table = spark.createDataFrame([(k, texts[k]) for k in range(5, 11)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in leaks(docs, table).collect()} == {(k, k) for k in range(5, 11)}
+    assert steps == ["index", "stored"] * 3
+
+
 @pytest.mark.parametrize("n", [90, 130, 300, 1000])
 def test_long_items_changed_at_both_ends_are_found(spark, n):
     changed = n * 6 // 100
