@@ -15,6 +15,7 @@ from poolspeed.llm.lattice import vocabulary
 from poolspeed.llm.leakage import leaks
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.packing import pack
+from poolspeed.llm.periodic import with_runs
 from poolspeed.llm.pretokens import tokenizer_file
 from poolspeed.llm.repeats import without_repeats
 from poolspeed.llm.scoring import scored
@@ -22,6 +23,7 @@ from poolspeed.llm.sharding import shard
 from poolspeed.llm.shared import shared_path
 from poolspeed.llm.token_counts import token_counts
 from poolspeed.llm.token_files import read_token_files, token_checksums, write_token_files
+from poolspeed.llm.url_rules import Rule, judged
 from poolspeed.sources.tables import table_path
 
 
@@ -95,3 +97,54 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = scored(docs, ~held_out, *vocabulary("piece_bpe_32k.model"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest run, and digests of the rest.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, and
+    ``collapsed_sha256`` the text without the repeats.
+    """
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    start, length, period = (F.col(f"strongest.{c}") for c in ("start", "length", "period"))
+    return with_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start, length, period,
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+#: Sites and folders whose pages are taken or left out.
+PAGE_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
+#: What ``page_verdicts`` returns, as DuckDB SQL.
+PAGE_VERDICTS_SQL = """
+WITH rules(verdict, rule_host, rule_path) AS (VALUES
+    ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+parts AS (
+    SELECT page_id,
+           coalesce(translate(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1, 's'),
+                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+           coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2, 's'), '') AS path
+    FROM pages),
+fits AS (
+    SELECT page_id, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+           max_by(verdict, length(rule_host || rule_path)) AS verdict
+    FROM parts JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+    GROUP BY page_id)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN fits USING (page_id)
+"""
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and the rule that says so."""
+    pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "url")
+    return judged(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")

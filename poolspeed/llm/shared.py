@@ -94,7 +94,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
@@ -111,8 +111,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     if n < width:
         return np.empty(0, np.uint64)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * _powers(INVERSE, n), out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * _powers(BASE, n - width + 1))
+    np.cumsum(hashes * powers(INVERSE, n), out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * powers(BASE, n - width + 1))
 
 
 def spans(n: int) -> np.ndarray:
