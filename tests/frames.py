@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["pool_tapes", "model_configs", "rate_paths", "rate_curves", "projection_runs",
-          "market_rates"]
+          "market_rates", "behavior_configs", "pages", "embeddings"]
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
