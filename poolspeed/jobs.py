@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from poolspeed.plans import analytics, cashflows, market, models, observed, projections
+from poolspeed.plans import analytics, audit, behavior, cashflows, market, models, observed, projections
 from poolspeed.plans import runs, scenarios, tapes
 from poolspeed.streaming import tape_streams
 
-_MODULES = [tapes, models, scenarios, projections, observed, market, cashflows, analytics, runs,
-            tape_streams]
+_MODULES = [tapes, models, scenarios, projections, observed, market, cashflows, analytics, runs, audit,
+            behavior, tape_streams]
 
 
 def job_names() -> list[str]:

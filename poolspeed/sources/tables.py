@@ -90,7 +90,16 @@ RELEASED_SPEEDS = T.StructType([
     T.StructField("stored_at", _NTZ),
 ])
 
+BEHAVIOR_CONFIGS = T.StructType([
+    T.StructField("model_id", T.StringType()),
+    T.StructField("model_version", T.LongType()),
+    T.StructField("burnout_rate", T.DoubleType()),
+    T.StructField("seasonality", T.ArrayType(T.DoubleType())),
+    T.StructField("entered_at", _NTZ),
+])
+
 SCHEMAS = {
+    "behavior_configs": BEHAVIOR_CONFIGS,
     "released_speeds": RELEASED_SPEEDS,
     "pool_tapes": POOL_TAPES,
     "model_configs": MODEL_CONFIGS,
