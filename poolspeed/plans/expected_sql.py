@@ -642,6 +642,55 @@ SELECT scenario_id, t, count(*) AS n_pools, sum(opening_balance) AS opening_bala
        sum(CASE WHEN t = 359 AND n > 360 THEN closing ELSE 0e0 END) AS balance_left
 FROM flows2 GROUP BY 1, 2"""
 
+TAPE_BALANCE_BREAKS_SQL = f"""WITH {RECORDS},
+gaps AS (
+  SELECT b.pool_id, b.as_of, a.balance AS prev_balance, b.balance,
+         round(b.balance - (a.balance - b.scheduled_principal - b.unscheduled_principal), 2) AS gap
+  FROM records a JOIN records b ON a.pool_id = b.pool_id AND b.as_of = a.as_of + INTERVAL 1 MONTH)
+SELECT * FROM gaps WHERE gap > 1 OR gap < -1"""
+
+POOL_SURVIVAL_CURVES_SQL = f"""WITH {RECORDS},
+m AS (SELECT *, year(as_of) * 12 + month(as_of) - 1 AS mi FROM records),
+votes AS (SELECT pool_id, mi - age AS origin, count(*) AS n FROM m WHERE {AGE_OK} GROUP BY 1, 2),
+origins AS (SELECT pool_id, origin FROM votes
+            QUALIFY row_number() OVER (PARTITION BY pool_id ORDER BY n DESC, origin) = 1),
+lives AS (
+  SELECT pool_id, arg_max(struct_pack(product := product, paid := coalesce(balance = 0, false)), mi) AS last,
+         min(mi) AS a, max(mi) AS b
+  FROM m GROUP BY 1),
+months AS (
+  SELECT last.product AS product, CAST(floor(origin / 12) AS INTEGER) AS vintage, r.mi - origin AS age,
+         last.paid AND r.mi = b AS paid_off
+  FROM lives JOIN origins USING (pool_id), LATERAL (SELECT unnest(range(a, b + 1)) AS mi) r),
+ages AS (SELECT product, vintage, age, count(*) AS n_at_risk, count(*) FILTER (paid_off) AS n_paid_off
+         FROM months GROUP BY 1, 2, 3)
+SELECT *, product(1 - n_paid_off / n_at_risk) OVER (PARTITION BY product, vintage ORDER BY age) AS survival
+FROM ages"""
+
+DELIVERY_COMPLETION_SQL = f"""WITH {RECORDS},
+d AS (SELECT *, year(as_of) * 12 + month(as_of) AS m,
+             greatest(0, (year(received_at) - year(as_of)) * 12 + month(received_at) - month(as_of)) AS delay,
+             year(received_at) * 12 + month(received_at) AS arrived FROM lines),
+top AS (SELECT max(delay) AS longest, max(greatest(m, arrived)) AS latest FROM d),
+known AS (
+  SELECT x.delay AS by_delay, d.* FROM d, top, LATERAL (SELECT unnest(range(0, longest + 1)) AS delay) x
+  WHERE d.delay <= x.delay
+  QUALIFY row_number() OVER (PARTITION BY pool_id, as_of, x.delay
+                             ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1),
+c AS (SELECT as_of, m, by_delay, count(*) AS n, coalesce(sum(balance), 0) AS b,
+             coalesce(sum(unscheduled_principal), 0) AS u FROM known GROUP BY 1, 2, 3),
+f AS (SELECT s.delay AS k,
+             coalesce(sum(n) FILTER (by_delay = s.delay + 1) / nullif(sum(n) FILTER (by_delay = s.delay), 0), 1) AS fn,
+             coalesce(sum(b) FILTER (by_delay = s.delay + 1) / nullif(sum(b) FILTER (by_delay = s.delay), 0), 1) AS fb,
+             coalesce(sum(u) FILTER (by_delay = s.delay + 1) / nullif(sum(u) FILTER (by_delay = s.delay), 0), 1) AS fu
+      FROM top, LATERAL (SELECT unnest(range(0, longest)) AS delay) s JOIN c ON c.m + s.delay + 1 <= latest
+      GROUP BY 1)
+SELECT as_of, n AS n_pools, b AS balance, u AS prepaid,
+       n * coalesce((SELECT product(fn) FROM f WHERE k >= latest - m), 1) AS n_pools_final,
+       b * coalesce((SELECT product(fb) FROM f WHERE k >= latest - m), 1) AS balance_final,
+       u * coalesce((SELECT product(fu) FROM f WHERE k >= latest - m), 1) AS prepaid_final
+FROM c, top WHERE by_delay = longest"""
+
 
 # Job name -> SQL stating its result.
 ALL: dict[str, str] = {
@@ -702,4 +751,7 @@ ALL: dict[str, str] = {
     "stream_issuer_speed_window": STREAM_ISSUER_SPEED_WINDOW_SQL,
     "empirical_seasoning_curve": EMPIRICAL_SEASONING_CURVE_SQL,
     "scenario_balance_runoff": SCENARIO_BALANCE_RUNOFF_SQL,
+    "tape_balance_breaks": TAPE_BALANCE_BREAKS_SQL,
+    "pool_survival_curves": POOL_SURVIVAL_CURVES_SQL,
+    "delivery_completion": DELIVERY_COMPLETION_SQL,
 }

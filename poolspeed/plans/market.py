@@ -9,6 +9,7 @@ from poolspeed.functions import speeds as S
 from poolspeed.operators import calibration as CAL
 from poolspeed.operators import market as MK
 from poolspeed.operators.observed import observed_smm_col
+from poolspeed.operators.segments import segmented
 from poolspeed.plans.context import Book
 
 REFI_KEY = ("refi", 1)
@@ -90,3 +91,12 @@ def scurve_calibration(spark: SparkSession, root: str) -> DataFrame:
     return loss.select(*[F.lit(float(params[k])).alias(k) for k in
                          ("scurve_floor", "scurve_ceiling", "scurve_midpoint", "scurve_steepness")],
                        "loss", "n_records")
+
+
+def speed_change_points(spark: SparkSession, root: str, model_key: tuple[str, int] = REFI_KEY) -> DataFrame:
+    """Lasting changes in each issuer's speed that rates, coupons and age do not explain.
+
+    What the model leaves unexplained is cut into segments of steady level.
+    """
+    excess = model_backtest(spark, root, model_key).withColumn("excess", -F.col("error"))
+    return segmented(excess, "issuer", "as_of", "excess").withColumnRenamed("mean", "excess_smm")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.functions.months import add_months_ts, ts
 from poolspeed.operators import observed as O
+from poolspeed.operators import tape_statistics as TS
 from poolspeed.plans.context import BOOK_MONTH, Book
 
 
@@ -71,3 +72,9 @@ def empirical_seasoning_curve(spark: SparkSession, root: str) -> DataFrame:
     recs = Book(spark, root).current("age", "balance", "unscheduled_principal")
     return O.empirical_seasoning_curve(recs).select(
         "age", "n_records", "smm", "cpr", "psa_speed")
+
+
+def pool_survival_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Share of pools that survives to each month of loan life, by product and vintage."""
+    lives = TS.pool_lives(Book(spark, root).current("product", "age", "balance"))
+    return TS.survival_curves(lives)

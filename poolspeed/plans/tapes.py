@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolspeed.functions.months import ts
+from poolspeed.functions.months import month_index, ts
 from poolspeed.operators import pools as P
 from poolspeed.operators import state as ST
+from poolspeed.operators import tape_statistics as TS
 from poolspeed.operators import tapes as TP
 from poolspeed.plans.context import Book
 from poolspeed.session import output_dir
@@ -203,3 +204,15 @@ def pool_state_upsert(spark: SparkSession, root: str, out_dir: str | None = None
                         f"{out}/snapshots/upto={next_id}")
         next_id += 1
     return ST.pool_state_view(_stored_pool_states(spark, out))
+
+
+def delivery_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated final pools, balance and prepaid principal of months still being delivered."""
+    tapes = Book(spark, root).tables.pool_tapes
+    latest = tapes.agg(F.max(F.greatest(month_index("as_of"), month_index("received_at"))).alias("now"))
+    return TS.completed(TS.delayed_totals(tapes), latest)
+
+
+def tape_balance_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Pool-months whose balance does not follow from the month before and the principal paid."""
+    return TS.balance_breaks(Book(spark, root).current("balance", "scheduled_principal", "unscheduled_principal"))
