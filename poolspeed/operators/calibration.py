@@ -29,28 +29,22 @@ def collapse(train: DataFrame, x: str = "incentive", y: str = "y", w: str = "w")
     """Sufficient statistics per distinct incentive."""
     return (train.groupBy(F.col(x).alias("x"))
             .agg(F.sum(w).alias("sw"), F.sum(F.col(w) * F.col(y)).alias("swy"),
-                 F.sum(F.col(w) * F.col(y) * F.col(y)).alias("swyy")))
+                 F.sum(F.col(w) * F.col(y) * F.col(y)).alias("swyy"), F.count("*").alias("n")))
 
 
-def _grid_sums(stats: DataFrame, cands: list[tuple[float, float]]) -> list[tuple]:
-    """Per candidate (midpoint, steepness): sum(w L), sum(w L^2), sum(w y L).
+def _grid_sums(stats: DataFrame, mids: list[float], ks: list[float]) -> list[tuple]:
+    """Per candidate (midpoint, steepness), in order: sum(w L), sum(w L^2), sum(w y L).
 
-    The candidates are a literal array exploded against the collapsed
-    statistics, then summed per candidate: one job returning a few numbers
-    per candidate, whatever the number of training rows.
+    Both axes are laid out against the collapsed statistics, then summed per
+    candidate: one job returning a few numbers per candidate, whatever the
+    number of training rows.
     """
-    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(m)).alias("mid"),
-                             F.lit(float(k)).alias("k")) for i, (m, k) in enumerate(cands)])
-    rows = stats.select("sw", "swy", "x", F.explode(arr).alias("c"))
-    lg = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("c.k") * (F.col("x") - F.col("c.mid"))))
-    per = (rows.withColumn("_l", lg)
-           .groupBy(F.col("c.i").alias("i"))
-           .agg(F.sum(F.col("sw") * F.col("_l")).alias("a"),
-                F.sum(F.col("sw") * F.col("_l") * F.col("_l")).alias("b"),
-                F.sum(F.col("swy") * F.col("_l")).alias("c"))
-           .collect())
-    by_i = {r["i"]: (r["a"], r["b"], r["c"]) for r in per}
-    return [by_i.get(i, (0.0, 0.0, 0.0)) for i in range(len(cands))]
+    rows = (stats.select("sw", "swy", "x", F.posexplode(F.array(*map(F.lit, mids))).alias("i", "mid"))
+            .select("*", F.posexplode(F.array(*map(F.lit, ks))).alias("j", "k"))
+            .withColumn("_l", logistic("x", F.col("mid"), F.col("k"))))
+    sums = rows.groupBy("i", "j").agg(F.sum(F.expr("sw * _l")), F.sum(F.expr("sw * _l * _l")), F.sum(F.expr("swy * _l")))
+    by_place = {(r[0], r[1]): tuple(r)[2:] for r in sums.collect()}
+    return [by_place[place] for place in itertools.product(range(len(mids)), range(len(ks)))]
 
 
 def _best_linear(sw, swy, swyy, sl, sll, syl):
@@ -89,41 +83,47 @@ def _best_linear(sw, swy, swyy, sl, sll, syl):
     return best
 
 
-def fit_scurve(stats: DataFrame, rounds: int = 4, n_mid: int = 21, n_k: int = 16) -> dict:
-    """Fit (floor, ceiling, midpoint, steepness) by zooming grid search."""
-    mids = [-0.03 + i * (0.06 / (n_mid - 1)) for i in range(n_mid)]
-    ks = [0.0] + [10.0 * (3000.0 / 10.0) ** (j / (n_k - 2)) for j in range(n_k - 1)]
-    best = None
-    mid_step = 0.06 / (n_mid - 1)
-    tot = stats.agg(F.sum("sw").alias("sw"), F.sum("swy").alias("swy"),
-                    F.sum("swyy").alias("swyy")).collect()[0]
-    sw, swy, swyy = tot["sw"], tot["swy"], tot["swyy"]
+def fit_scurve(stats: DataFrame, finer: int = 6, most_rounds: int = 16) -> dict:
+    """Fit (floor, ceiling, midpoint, steepness) by a grid search that moves and zooms.
+
+    The first grid spans the incentives.  While the best point lies on an edge
+    the grid moves there at the same width, else it becomes finer around it;
+    steepness is searched on a logarithmic scale.  Without training rows all
+    parameters are 0.
+    """
+    sw, swy, swyy, low, high = stats.agg(F.sum("sw"), F.sum("swy"), F.sum("swyy"), F.min("x"), F.max("x")).first()
     if not sw:
-        raise ValueError("no training rows with positive weight")
-    for rnd in range(rounds):
-        cands = list(itertools.product(mids, ks))
-        sums = _grid_sums(stats, cands)
-        for (mid, k), (sl, sll, syl) in zip(cands, sums):
-            v, a, b = _best_linear(sw, swy, swyy, sl, sll, syl)
-            if best is None or v < best[0]:
-                best = (v, a, b, mid, k)
-        _, _, _, bm, bk = best
-        mid_step /= 4.0
-        mids = [bm + (i - 5) * mid_step for i in range(11)]
-        if bk <= 0:
-            ks = [0.0] + [0.5 * 10.0 ** (j / 3.0) for j in range(9)]
-        else:
-            ks = sorted({bk * math.exp(j * 0.25 / (2 ** rnd)) for j in range(-5, 6)})
-    v, a, b, mid, k = best
-    return {"scurve_floor": a, "scurve_ceiling": a + b, "scurve_midpoint": mid,
-            "scurve_steepness": k, "loss": v / sw}
-
-
-def scurve_loss(train: DataFrame, params: dict, x: str = "incentive", y: str = "y",
-                w: str = "w") -> DataFrame:
-    """Weighted loss of given parameters over all training rows, and their count."""
+        return dict.fromkeys(["scurve_floor", "scurve_ceiling", "scurve_midpoint", "scurve_steepness"], 0.0)
+    width = max(high - low, 1e-6)
+    center, step = [(low + high) / 2, math.log(30 / width)], [width / 16, 0.5]
+    half, best, zoomed = 12, (swyy + 1, 0.0, 0.0, 0.0, 0.0), 0
+    for _ in range(most_rounds):
+        offsets = range(-half, half + 1)
+        mids = [center[0] + i * step[0] for i in offsets]
+        ks = [math.exp(min(center[1] + j * step[1], 50)) for j in offsets]
+        found = [(*_best_linear(sw, swy, swyy, *sums), mid, k)
+                 for (mid, k), sums in zip(itertools.product(mids, ks), _grid_sums(stats, mids, ks), strict=True)]
+        nearest = min(found)
+        best = min(best, nearest)
+        at = [a - half for a in divmod(found.index(nearest), 2 * half + 1)]
+        center = [c + a * s for c, a, s in zip(center, at, step, strict=True)]
+        if half not in map(abs, at):
+            zoomed += 1
+            half, step = 5, [s / 3 for s in step]
+        if zoomed == finer:
+            break
+    _, a, b, mid, k = best
+    return {"scurve_floor": a, "scurve_ceiling": a + b, "scurve_midpoint": mid, "scurve_steepness": k}
+
+
+def scurve_loss(stats: DataFrame, params: dict) -> DataFrame:
+    """Weighted loss of given parameters over all training rows, and their number.
+
+    The collapsed statistics hold all that the loss needs.
+    """
     cpr = F.lit(params["scurve_floor"]) + (
         F.lit(params["scurve_ceiling"]) - F.lit(params["scurve_floor"])) * logistic(
-        F.col(x), params["scurve_midpoint"], params["scurve_steepness"])
-    err = F.col(w) * (cpr - F.col(y)) * (cpr - F.col(y))
-    return train.agg((F.sum(err) / F.sum(w)).alias("loss"), F.count(F.lit(1)).alias("n_records"))
+        F.col("x"), params["scurve_midpoint"], params["scurve_steepness"])
+    errors = F.col("sw") * cpr * cpr - 2 * cpr * F.col("swy") + F.col("swyy")
+    return stats.agg((F.sum(errors) / F.sum("sw")).alias("loss"),
+                     F.coalesce(F.sum("n"), F.lit(0)).alias("n_records"))

@@ -87,7 +87,7 @@ def scurve_calibration(spark: SparkSession, root: str) -> DataFrame:
     train = scurve_training_rows(book)
     stats = cut_lineage(CAL.collapse(train))
     params = CAL.fit_scurve(stats)
-    loss = CAL.scurve_loss(train, params)
+    loss = CAL.scurve_loss(stats, params)
     return loss.select(*[F.lit(float(params[k])).alias(k) for k in
                          ("scurve_floor", "scurve_ceiling", "scurve_midpoint", "scurve_steepness")],
                        "loss", "n_records")

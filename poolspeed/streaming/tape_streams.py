@@ -182,9 +182,11 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
     keeps the preferred counted delivery, the latest arrival seen and the
     number of dropped rows.  The stream's event-time progress is the latest
     arrival seen so far; once it passes a month's cutoff no counted row can
-    still come for that month, so its issuer rows are final and emitted once.
-    Months still open when the input ends are reported from the current
-    records at the end.
+    still come for that month from files in order of arrival, so its issuer
+    rows are emitted once.  Should a file come out of order with a row that
+    counts, the month is emitted anew and replaces what was said before, so
+    the result does not depend on the order of files.  Months still open when
+    the input ends are reported from the current records at the end.
     """
     out = output_dir(spark, "stream_issuer_speed_window", out_dir, root)
     changes_dir, emitted_dir = f"{out}/changes", f"{out}/emitted"
@@ -226,14 +228,20 @@ def stream_issuer_speed_window(spark: SparkSession, root: str, out_dir: str | No
             # At most one row per calendar month on both sides: bounded.
             done = (spark.read.schema(schema + ", batch bigint").parquet(emitted_dir)
                     .where(F.col("batch") != batch_id).select("as_of").distinct())
-            months = months.join(F.broadcast(done), "as_of", "left_anti")
+            earlier = spark.read.parquet(changes_dir).where(F.col("batch") != batch_id)
+            changed = (touched.where(F.col("file_name").isNotNull()).join(F.broadcast(done), "as_of", "left_semi")
+                       .join(earlier, [*_STORE_KEYS, "file_name", "line_no"], "left_anti").select("as_of").distinct())
+            months = months.join(F.broadcast(done), "as_of", "left_anti").union(changed)
         write_table(_issuer_month_speeds(records(months)), f"{emitted_dir}/batch={batch_id}")
 
     _run(stream, step, f"{out}/_checkpoint", output_mode="update")
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], schema)
-    emitted = (spark.read.parquet(emitted_dir).drop("batch")
-               if path_exists(spark, emitted_dir) else spark.createDataFrame([], schema))
+    emitted = spark.createDataFrame([], schema)
+    if path_exists(spark, emitted_dir):
+        said = spark.read.schema(schema + ", batch bigint").parquet(emitted_dir)
+        newest = said.groupBy("as_of").agg(F.max("batch").alias("batch"))  # a row for each calendar month
+        emitted = said.join(F.broadcast(newest), ["as_of", "batch"], "left_semi").drop("batch")
     open_months = _issuer_month_speeds(
         records().join(emitted.select("as_of").distinct(), "as_of", "left_anti"))
     return emitted.select(*open_months.columns).unionByName(open_months)

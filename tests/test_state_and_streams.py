@@ -94,6 +94,15 @@ def test_stream_resumes_after_stop(spark, odd, name):
     assert_same(result, duck(odd, ALL[name]))
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_issuer_window_in_random_file_order(spark, odd, seed):
+    """On-time rows count even if their month was emitted before their file came."""
+    folder, _ = split_tapes(odd, 6, order="random", seed=seed)
+    result = TS.stream_issuer_speed_window(spark, folder, out_dir=tempfile.mkdtemp(prefix="stream-"),
+                                           max_files_per_trigger=1)
+    assert_same(result, duck(odd, ALL["stream_issuer_speed_window"]))
+
+
 def test_late_rows_are_dropped_and_counted(spark, odd):
     folder, _ = split_tapes(odd, 3)
     out = tempfile.mkdtemp(prefix="stream-")

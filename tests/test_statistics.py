@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from poolspeed.operators import calibration as CAL
 from poolspeed.operators import cashflows as CF
 from poolspeed.plans import analytics, market, observed
 from poolspeed.plans.expected_sql import ALL, HISTORY, SPEEDS, scurve_cpr
@@ -147,3 +148,26 @@ def test_rate_shock_law(spark, tiny):
     for shocks in by.values():
         vals = [shocks[s] for s in sorted(shocks)]
         assert all(b <= a + 1e-15 for a, b in zip(vals, vals[1:]))
+
+
+@pytest.mark.parametrize("midpoint", [-0.1, -0.02, 0.0075, 0.05, 0.1])
+def test_scurve_is_found_wherever_its_midpoint_lies(spark, midpoint):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.uniform(-0.03, 0.06, 4000), 4)
+    y = 0.04 + 0.5 / (1 + np.exp(-150 * (x - midpoint))) + rng.normal(0, 0.01, len(x))
+    stats = CAL.collapse(spark.createDataFrame(
+        [(*map(float, r), 1.0) for r in zip(x, y)], "incentive double, y double, w double"))
+    params = CAL.fit_scurve(stats.cache())
+    loss, n = CAL.scurve_loss(stats, params).first()
+    true = 0.04 + 0.5 / (1 + np.exp(-150 * (x - midpoint)))
+    assert n == len(x) and loss <= 1.02 * np.mean((true - y) ** 2)
+    fitted = params["scurve_floor"] + (params["scurve_ceiling"] - params["scurve_floor"]) / (
+        1 + np.exp(np.minimum(700, -params["scurve_steepness"] * (x - params["scurve_midpoint"]))))
+    assert loss == pytest.approx(np.mean((fitted - y) ** 2), rel=1e-8)
+    assert 0 <= params["scurve_floor"] <= params["scurve_ceiling"] <= 1
+
+
+def test_scurve_of_no_rows(spark):
+    stats = CAL.collapse(spark.createDataFrame([], "incentive double, y double, w double"))
+    params = CAL.fit_scurve(stats)
+    assert set(params.values()) == {0.0} and tuple(CAL.scurve_loss(stats, params).first()) == (None, 0)
