@@ -7,7 +7,6 @@ least loss wins, so a few wrong signs do no harm.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,6 @@ UNKNOWN = "und"
 #: A text is ambiguous when the best codeword costs less than this much below the next.
 GAP = 0.1
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CODES = np.zeros(256, np.uint32)  # letters and bytes beyond ASCII; everything else is a space
 _CODES[97:123] = np.arange(1, 27)
 _CODES[128:] = np.arange(27, 155)
@@ -100,12 +98,13 @@ def identified(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred, score (0 to 1) and ambiguous for every row of ``docs``.
 
     Only the text decides.  A null text, one without letters, and every text
-    under a model without languages is ``und`` with a score of 0.
+    under a model without languages is ``und`` with a score of 0.  Repeated
+    rows get equal results, and an empty table gives none.
     """
     def predict(batches):
         for batch in chunks(batches, 512):
             texts = [x or "" for x in batch.column(1).to_pylist()]
-            known = np.array([bool(model.languages and _LETTER.search(t)) for t in texts])
+            known = np.array([bool(model.languages and any(map(str.isalpha, t))) for t in texts])
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             unclear = ~known
             if known.any():

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm.language import fit, identified
+from poolspeed.llm.language import fit, identified, train
 from poolspeed.llm.lattice import Lattice, vocabulary
 from poolspeed.llm.scoring import scored
 from poolspeed.llm.sharding import read_slot_map, save_slot_map, shard, slot_map
@@ -45,6 +45,12 @@ def segmentations(text, weights):
     return out
 
 
+def test_numbers_are_no_letters(spark):
+    rows = spark.createDataFrame([(1, "\u00b2 \u00bd \u2167 12_3"), (2, "\u00b2 \u00bd a")], "doc_id long, text string")
+    model = train(["a b c", "x y z"], ["aa", "bb"])
+    assert {r["doc_id"]: r["lang_pred"] == "und" for r in identified(rows, model).collect()} == {1: True, 2: False}
+
+
 def test_lattice_sums_over_all_segmentations():
     weights = np.log(np.arange(1, 10) / 45)
     words, counts = ["abab", "b", "aé", "x", "baba"], np.array([1, 2, 3, 1, 5.0])

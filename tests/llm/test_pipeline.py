@@ -1,5 +1,7 @@
 """The corpus pipeline drops what it should and leaves clean documents alone."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from poolspeed.llm.shared import stored
 from tests.llm.conftest import prose
@@ -32,3 +34,12 @@ def test_one_row_stays_of_repeated_rows_and_copies_without_an_id(spark, tmp_path
         docs = stored(stage(spark, docs, str(tmp_path)), "stage")
         assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [
             (0, prose(84, 90)), (5, twice), (7, lost), (8, shared), (9, prose(83, 90))]
+
+
+def test_documents_without_labels_stay(spark, docs, texts, tmp_path):
+    spark.createDataFrame([(1, prose(70, 40))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in kept} == texts.keys() - {40, 41, 42}
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
