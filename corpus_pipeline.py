@@ -21,8 +21,15 @@ from poolspeed.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language: null texts and texts without letters."""
-    found = identified(keyed(docs), fit(docs))
+    """Drop documents that have no language: null texts and texts without letters.
+
+    Where no document has a language label, nothing can be learned, and a
+    plain search for letters decides.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identified(keyed(docs), model)
     return without(docs, found.filter(found["lang_pred"] == UNKNOWN))
 
 
