@@ -43,6 +43,7 @@ def rate_shock_sensitivity(spark: SparkSession, root: str, horizon: int = 12) ->
 
     The paths are built from the book month's market rate, held flat and
     shifted by each shock; each pool's 12-month CPR is 1 - prod(1 - smm).
+    Pools of equal age and coupon respond alike and are projected once.
     """
     book = Book(spark, root)
     monthly = MK.market_rate_monthly(book.tables.market_rates)
@@ -52,13 +53,14 @@ def rate_shock_sensitivity(spark: SparkSession, root: str, horizon: int = 12) ->
              .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
              .select(F.col("shock_bp").cast("long").alias("scenario_id"), "t",
                      (F.col("rate_30y") + F.col("shock_bp") / F.lit(10000.0)).alias("mortgage_rate")))
-    proj = _scurve(book, paths, horizon)
-    agg = (proj.groupBy("pool_id", "scenario_id")
+    proj = PR.project_refi_scurve(PR.grouped(book.pool_batch, "age", "wac"), paths, book.model(*REFI_KEY), horizon)
+    agg = (proj.groupBy("pool_id", "age", "wac", "scenario_id")
            .agg(F.sum(F.log1p(-F.col("smm"))).alias("_ls"),
                 F.max(F.when(F.col("smm") >= 1, 1).otherwise(0)).alias("_dead")))
-    return agg.select("pool_id", F.col("scenario_id").cast("int").alias("shock_bp"),
-                      F.when(F.col("_dead") == 1, F.lit(1.0))
-                       .otherwise(F.lit(1.0) - F.exp("_ls")).alias("cpr_12m"))
+    pools = book.pool_batch.select("pool_id", "age", "wac")
+    return pools.join(agg.drop("pool_id"), ["age", "wac"]).select(
+        "pool_id", F.col("scenario_id").cast("int").alias("shock_bp"),
+        F.when(F.col("_dead") == 1, F.lit(1.0)).otherwise(F.lit(1.0) - F.exp("_ls")).alias("cpr_12m"))
 
 
 def projected_cpr_quantiles(spark: SparkSession, root: str, horizon: int = 60,
