@@ -101,6 +101,22 @@ def rates_with_reach(long_rates: DataFrame) -> DataFrame:
             .select("scenario_id", "t", "mortgage_rate", "reach"))
 
 
+def mean_paths(rates: DataFrame) -> DataFrame:
+    """Mean rates of each set's scenarios, over those that reach far enough.
+
+    ``rates`` has set_name and the columns of ``rates_with_reach``.  A path
+    averages the scenarios of its ``reach`` or a longer one, and serves horizons
+    above ``below``, the next shorter reach in the set.
+    """
+    sums = rates.groupBy("set_name", F.col("reach").alias("_own"), "t").agg(
+        F.sum("mortgage_rate").alias("_sum"), F.count("*").alias("_n"))
+    shorter = F.lag("reach", 1, 0).over(Window.partitionBy("set_name").orderBy("reach"))  # a row for each reach
+    reaches = rates.select("set_name", "reach").distinct().withColumn("below", shorter)
+    return (sums.join(reaches, "set_name").where((F.col("_own") >= F.col("reach")) & (F.col("t") < F.col("reach")))
+            .groupBy("set_name", "reach", "below", "t").agg((F.sum("_sum") / F.sum("_n")).alias("mortgage_rate"))
+            .withColumn("scenario_id", F.concat_ws(":", "reach", "set_name")))
+
+
 def scenario_summary(paths: DataFrame, curves: DataFrame, long_rates: DataFrame,
                      horizon: int = 360) -> DataFrame:
     """Per scenario: source, set, curve name, months, rate range and status."""

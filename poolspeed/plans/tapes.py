@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.functions.months import month_index, ts
 from poolspeed.operators import pools as P
+from poolspeed.operators import repair as RP
 from poolspeed.operators import state as ST
 from poolspeed.operators import tape_statistics as TS
 from poolspeed.operators import tapes as TP
@@ -216,3 +217,16 @@ def delivery_completion(spark: SparkSession, root: str) -> DataFrame:
 def tape_balance_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Pool-months whose balance does not follow from the month before and the principal paid."""
     return TS.balance_breaks(Book(spark, root).current("balance", "scheduled_principal", "unscheduled_principal"))
+
+
+def tape_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Tape records with missing and wrong fields repaired from the pool's other months.
+
+    ``<out>/records`` keeps them with ``repairs``: every repaired field with its
+    delivered and its new value.  ``n_repaired`` is their number.
+    """
+    path = f"{output_dir(spark, 'tape_repair', out_dir, root)}/records"
+    rows = RP.repaired(Book(spark, root).current(*RP.FIELDS))
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(
+        "pool_id", "as_of", *RP.FIELDS, F.size("repairs").alias("n_repaired"))
