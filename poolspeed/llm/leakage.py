@@ -3,7 +3,7 @@
 Windows of a document as long as a benchmark item get a SimHash fingerprint,
 whose bits are majority votes of the window's words.  A multi-index over four
 blocks of the fingerprint finds every item within ``RADIUS`` bits, because at
-least one block then differs in no more than a quarter of them.  What it
+least one block then differs in no more than a quarter of those bits.  What it
 finds is confirmed by the exact similarity of the word shingles.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.shared import chunks, split_words, stored, window_hashes, word_hashes
 
-RADIUS, BLOCKS = 10, 4
+#: Within 11 bits, one of four blocks differs in two bits at most.
+RADIUS, BLOCKS = 11, 4
 #: Benchmark items that tasks hold at once; more take several passes.
 ITEMS = 5000
 #: Longest windows of words whose votes fit counters of 8 and of 16 bits.
@@ -87,9 +88,10 @@ def window_width(n_words: int) -> int:
     """The window for an item, from few widths, so that items share them.
 
     It is at least four fifths of a short item.  For a long one it is no more than
-    seven tenths, so that it fits between changes at both ends.
+    three sevenths: a changed run that leaves three quarters of the shingles
+    has at most a seventh of the words, so that much is whole on one side of it.
     """
-    most = n_words - 1 if n_words <= SHORT else min(n_words * 7 // 10, LONGEST)
+    most = n_words - 1 if n_words <= SHORT else min(n_words * 3 // 7, LONGEST)
     width = 1
     while (longer := max(width + 1, width * 6 // 5)) <= max(most, 1):
         width = longer
