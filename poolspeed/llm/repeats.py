@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.llm.shared import (
-    BLOCK_BYTES, among, blocks_for, packed, spans, split_words, unpacked, window_hashes, word_hashes,
+    BLOCK_BYTES, among, blocks_for, by_span, packed, split_words, unpacked, window_hashes, word_hashes,
 )
 
 
@@ -52,17 +52,15 @@ def without_repeats(docs: DataFrame, width: int) -> DataFrame:
     blocks = blocks_for(docs, "text", BLOCK_BYTES)
     held = (plain.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int"))
             .repartition(blocks, "block"))
-    edges = spans(blocks)
 
     def hash_windows(rows: pa.Table) -> pa.Table:
         each = [window_hashes(word_hashes(split_words(x.as_py())), width)
                 for x in rows[text]]
         values = at_most_twice(np.sort(np.concatenate(each)))
-        parts = np.split(values, np.searchsorted(values, edges))
-        full = [k for k, x in enumerate(parts) if len(x)]
-        return pa.table({"span": pa.array(full, pa.int32()),
-                         "block": pa.array([rows["block"][0].as_py()] * len(full), pa.int32()),
-                         "hashes": pa.array([packed(parts[k]) for k in full], pa.binary())})
+        own, parts = by_span(values, blocks)
+        return pa.table({"span": pa.array(own, pa.int32()),
+                         "block": pa.array([rows["block"][0].as_py()] * len(own), pa.int32()),
+                         "hashes": pa.array([packed(x) for x in parts], pa.binary())})
 
     def count_windows(rows: pa.Table) -> pa.Table:
         each = [unpacked(x.as_py()) for x in rows["hashes"]]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.lattice import Lattice, prior
 from poolspeed.llm.shared import (
-    BLOCK_BYTES, among, blocks_for, packed, spans, split_words, stored, unpacked, word_hashes,
+    BLOCK_BYTES, among, blocks_for, by_span, packed, span_of, split_words, stored, unpacked, word_hashes,
 )
 
 #: Distinct words that a task counts before it passes them on; rounds of re-estimation.
@@ -107,7 +107,6 @@ def scored(docs: DataFrame, training: Column, pieces: list[str], scores: np.ndar
     of = totals(words, learned.count())
     weights = fitted(words, pieces, scores)
     blocks = blocks_for(docs, "text", BLOCK_BYTES)
-    edges = spans(blocks)
     held = (docs.select("doc_id", "text")
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
             .repartition(blocks, "block"))
@@ -117,9 +116,9 @@ def scored(docs: DataFrame, training: Column, pieces: list[str], scores: np.ndar
 
     def ask(rows: pa.Table) -> pa.Table:
         own = np.unique(np.concatenate([hashed(x.as_py()) for x in rows["text"]]))
-        parts = np.split(own, np.searchsorted(own, edges))
-        return pa.table({"span": pa.array(range(blocks), pa.int32()),
-                         "block": pa.array([rows["block"][0].as_py()] * blocks, pa.int32()),
+        asked, parts = by_span(own, blocks)
+        return pa.table({"span": pa.array(asked, pa.int32()),
+                         "block": pa.array([rows["block"][0].as_py()] * len(asked), pa.int32()),
                          "hashes": pa.array([packed(x) for x in parts], pa.binary())})
 
     def weigh(batches):
@@ -128,7 +127,7 @@ def scored(docs: DataFrame, training: Column, pieces: list[str], scores: np.ndar
             names = batch.column(0).to_pylist()
             hashes = word_hashes([x.encode() for x in names])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(edges, hashes, "right").astype(np.int32)), pa.array(hashes.view(np.int64)),
+                [pa.array(span_of(hashes, blocks)), pa.array(hashes.view(np.int64)),
                  batch.column(1), pa.array(lattice.scores(names))], ["span", "hash", "n", "weight"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:

@@ -115,9 +115,19 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * powers(BASE, n - width + 1))
 
 
-def spans(n: int) -> np.ndarray:
-    """The inner edges of ``n`` equal spans of the 64-bit numbers."""
-    return np.array([(k << 64) // n for k in range(1, n)], np.uint64)
+def span_of(values: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` equal spans of the 64-bit numbers each value lies in."""
+    return ((values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int32)
+
+
+def by_span(values: np.ndarray, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sorted values cut at the edges of ``n`` spans: the spans that have any, and their values.
+
+    The work follows the number of values, however many spans there are.
+    """
+    own = span_of(values, n)
+    starts = np.flatnonzero(np.diff(own, prepend=-1))
+    return own[starts], np.split(values, starts[1:]) if len(starts) else []
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -4,14 +4,16 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm import fingerprints, leakage, order
+from poolspeed.llm import fingerprints, leakage, order, repeats
 from poolspeed.llm.components import connected
 from poolspeed.llm.leakage import leaks
 from poolspeed.llm.near_copies import near_copies
 from poolspeed.llm.repeats import cleaned, without_repeats
+from poolspeed.llm.shared import by_span, span_of, window_hashes
 from tests.llm.conftest import prose
 
 
@@ -103,6 +105,22 @@ def test_repeated_passages_go(docs, texts, empty):
     assert got[30]["n_removed"] == 60 and without_repeats(empty, width=35).count() == 0
 
 
+@pytest.mark.parametrize("spans", [1, 7, 1000, 2**31 - 1])
+def test_hashes_are_sent_in_no_more_parts_than_there_are(spans):
+    values = np.unique(np.random.default_rng(spans).integers(0, 2**64, 500, np.uint64, endpoint=False))
+    own, parts = by_span(values, spans)
+    assert len(own) == len(parts) <= min(spans, len(values)) and all(map(len, parts))
+    assert (np.concatenate(parts) == values).all() and (np.repeat(own, [*map(len, parts)]) == span_of(values, spans)).all()
+    assert (np.diff(own) > 0).all() and 0 <= own[0] and own[-1] < spans
+    assert by_span(values[:0], spans)[1] == []
+
+
+def test_many_small_blocks_remove_the_same_passages(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5_000)
+    got = {r["doc_id"]: r["kept"] for r in without_repeats(docs, width=35).collect()}
+    assert got == {key: kept for key, _, _, kept in kept_words(texts, 35)}
+
+
 def test_cleaned_keeps_columns_and_untouched_texts(docs, texts):
     out = cleaned(docs, width=35)
     assert out.columns == docs.columns
@@ -148,6 +166,25 @@ def test_long_items_changed_at_both_ends_are_found(spark, n):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(k, k) for k in range(40)}
 
 
+@pytest.mark.parametrize(("n", "changed"), [(45, 1), (60, 3), (80, 6), (120, 12), (200, 23), (300, 36), (1000, 130)])
+@pytest.mark.parametrize("place", [0.0, 0.5, 0.8])
+def test_nine_in_ten_items_with_a_changed_run_are_found(n, changed, place):
+    """Invented items near the limit: the index must offer a window that the exact check accepts."""
+    rng = random.Random(n)
+    draw = lambda k: [f"w{rng.randrange(3000)}" for _ in range(k)]
+    items = [draw(n) for _ in range(40)]
+    index = leakage.Index([(k, " ".join(x)) for k, x in enumerate(items)], 5)
+    at, found = int(place * (n - changed)), 0
+    for k, item in enumerate(items):
+        copy = item[:at] + draw(changed) + item[at + changed:]
+        a, b = shingle_set(" ".join(item)), shingle_set(" ".join(copy))
+        assert len(a & b) >= 0.75 * len(a | b)
+        hashes, weights = leakage._words(" ".join(draw(100) + copy + draw(100)))
+        found += any(i == k and leakage.similarity(index.items[k], window_hashes(hashes[start - before:start - before + n], 5)) >= 0.75
+                     for start, before, i in index.candidates(leakage.Votes(hashes, weights), len(hashes)) if start >= before)
+    assert found >= 0.9 * len(items)
+
+
 def test_fingerprints_follow_weighted_similarity(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(order, "STRETCH_BYTES", 20_000)  # several stretches
     rows = sorted(fingerprints.fingerprinted(docs).collect())

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from poolspeed.llm import scoring
 from poolspeed.llm.language import fit, identified, train
 from poolspeed.llm.lattice import Lattice, vocabulary
 from poolspeed.llm.scoring import scored
@@ -81,6 +82,15 @@ def test_scores(docs, texts, empty):
     assert len(untrained) == 5 and all(math.isfinite(r["score"]) and r["n_known"] == 0 for r in untrained)
 
 
+def test_scores_do_not_depend_on_blocks(docs, monkeypatch):
+    """Wordless texts fill some of the small blocks alone."""
+    pieces = vocabulary("piece_bpe_32k.model")
+    whole = sorted(scored(docs, F.col("doc_id") % 3 != 0, *pieces).collect())
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 5_000)
+    parts = sorted(scored(docs, F.col("doc_id") % 3 != 0, *pieces).collect())
+    assert [tuple(r) for r in parts] == [pytest.approx(tuple(r)) for r in whole]
+
+
 def test_shards_have_equal_bytes_and_gapless_places(docs, texts, empty):
     rows = shard(docs.where("doc_id < 46"), 4).collect()
     assert {r["doc_id"]: r["size"] for r in rows} == {k: len((t or "").encode()) + 1 for k, t in texts.items() if k < 46}
