@@ -35,7 +35,7 @@ def projected(spark, monkeypatch, name, root):
         return job(name)(spark, root), counts[:2]
 
 
-@pytest.mark.parametrize("name", ["project_refi_scurve", "refi_incentive"])
+@pytest.mark.parametrize("name", ["project_refi_scurve", "refi_incentive", "project_models"])
 def test_equal_pools_are_projected_once(spark, tiny, tripled, monkeypatch, name):
     _, (few, _) = projected(spark, monkeypatch, name, tiny)
     result, (many, _) = projected(spark, monkeypatch, name, tripled)
