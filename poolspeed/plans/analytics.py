@@ -23,6 +23,14 @@ def _scurve(book: Book, rates: DataFrame, horizon: int, model_key=REFI_KEY) -> D
     return PR.project_refi_scurve(book.pool_batch, rates, model, horizon)
 
 
+def _scurve_levels(pools: DataFrame, rates: DataFrame, model, horizon: int, *keys: str) -> DataFrame:
+    """S-curve speeds of groups of ``pools`` at each different rate of a month.
+
+    ``n`` is the number of pools and ``scenarios`` that of the scenarios that a row stands for.
+    """
+    return PR.project_refi_scurve(pools, PR.rate_levels(rates, *keys), model, horizon)
+
+
 def scenario_average_speeds(spark: SparkSession, root: str, horizon: int = 60) -> DataFrame:
     """Per scenario set, each pool's S-curve SMM averaged over the set's scenarios.
 
@@ -64,18 +72,29 @@ def rate_shock_sensitivity(spark: SparkSession, root: str, horizon: int = 12) ->
 
 
 def projected_cpr_quantiles(spark: SparkSession, root: str, horizon: int = 60,
-                            set_name: str = MC_SET, accuracy: int = 10000) -> DataFrame:
-    """Approximate 5th, 50th, 95th percentile of projected CPR over pools x scenarios."""
+                            set_name: str = MC_SET) -> DataFrame:
+    """5th, 50th and 95th percentile of projected CPR over pools x scenarios.
+
+    Each different speed of a month is counted with the pools and scenarios
+    that have it, so the percentiles are exact.
+    """
     book = Book(spark, root)
+    model = book.model(*REFI_KEY)
     in_set = (book.tables.rate_paths.where(F.col("set_name") == set_name)
               .select("scenario_id").distinct())
     rates = book.rates(horizon).join(in_set, "scenario_id", "left_semi")
-    proj = _scurve(book, rates, horizon)
-    q = F.percentile_approx("cpr", [0.05, 0.5, 0.95], accuracy)
-    return (proj.groupBy("t")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("t", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p95")))
+    pools = PR.grouped(PR.seasoned(book.pool_batch, model), "age", "wac")
+    month = Window.partitionBy("t")
+    speeds = (_scurve_levels(pools, rates, model, horizon)
+              .groupBy("t", "cpr").agg(F.sum(F.col("n") * F.col("scenarios")).alias("n"))
+              .withColumn("_up_to", F.sum("n").over(month.orderBy("cpr")))
+              .withColumn("_all", F.sum("n").over(month)))
+
+    def quantile(q: float):
+        return F.min(F.when(F.col("_up_to") >= q * F.col("_all"), F.col("cpr")))
+
+    return speeds.groupBy("t").agg(F.sum("n").alias("n"), quantile(0.05).alias("p05"), quantile(0.5).alias("p50"),
+                                   quantile(0.95).alias("p95"))
 
 
 def portfolio_speed_curve(spark: SparkSession, root: str, horizon: int = 360,

@@ -43,6 +43,18 @@ def test_equal_pools_are_projected_once(spark, tiny, tripled, monkeypatch, name)
     assert_same(result, duck(tripled, ALL[name]))
 
 
+@pytest.mark.parametrize("name", ["projected_cpr_quantiles"])
+def test_equal_pools_and_rates_are_projected_once(spark, tiny, tripled, monkeypatch, name):
+    once, few = projected(spark, monkeypatch, name, tiny)
+    result, many = projected(spark, monkeypatch, name, tripled)
+    assert many == few
+    if name in ALL:
+        assert_same(result, duck(tripled, ALL[name]))
+    else:  # copies of all pools and scenarios leave percentiles as they are
+        assert (sorted(tuple(r) for r in result.collect())
+                == sorted((r["t"], 9 * r["n"], r["p05"], r["p50"], r["p95"]) for r in once.collect()))
+
+
 def test_large_groups_of_equal_pools_are_cut(spark, monkeypatch):
     monkeypatch.setattr(PR, "POOLS_PER_ROW", 10)
     pools = spark.range(200).select(F.col("id").alias("pool_id"), F.lit(5).alias("age"))
