@@ -18,11 +18,6 @@ MC_SET = "mc_2026q4"
 SHOCKS_BP = [-200, -100, 0, 100, 200]
 
 
-def _scurve(book: Book, rates: DataFrame, horizon: int, model_key=REFI_KEY) -> DataFrame:
-    model = book.model(*model_key)
-    return PR.project_refi_scurve(book.pool_batch, rates, model, horizon)
-
-
 def _scurve_levels(pools: DataFrame, rates: DataFrame, model, horizon: int, *keys: str) -> DataFrame:
     """S-curve speeds of groups of ``pools`` at each different rate of a month.
 
@@ -34,16 +29,23 @@ def _scurve_levels(pools: DataFrame, rates: DataFrame, model, horizon: int, *key
 def scenario_average_speeds(spark: SparkSession, root: str, horizon: int = 60) -> DataFrame:
     """Per scenario set, each pool's S-curve SMM averaged over the set's scenarios.
 
-    Pool-months are spread by pool_id before the broadcast rate join, so the
-    per-(set, pool, month) average needs no further shuffle.
+    Averages are taken once for pools of equal coupon and seasoning, over the
+    different rates of each month.  Pools get their months last, so no
+    pool-month is shuffled.
     """
     book = Book(spark, root)
+    model = book.model(*REFI_KEY)
     sets = book.tables.rate_paths.select("scenario_id", "set_name").distinct()
     rates = book.rates(horizon).join(sets, "scenario_id")
-    proj = _scurve(book, rates, horizon)
-    agg = (proj.groupBy("set_name", "pool_id", "t")
-           .agg(F.count(F.lit(1)).alias("n_scenarios"), F.avg("smm").alias("smm_mean")))
-    return agg.withColumn("cpr", S.smm_to_cpr("smm_mean"))
+    pools = PR.seasoned(book.pool_batch, model).select("pool_id", "age", "wac", "balance")
+    proj = _scurve_levels(PR.grouped(pools, "age", "wac"), rates, model, horizon, "set_name")
+    like = ["age", "wac", "set_name"]
+    n = F.sum("scenarios")
+    means = (proj.groupBy(*like, "t")
+             .agg(n.alias("n_scenarios"), (F.sum(F.col("smm") * F.col("scenarios")) / n).alias("smm_mean"))
+             .withColumn("cpr", S.smm_to_cpr("smm_mean"))
+             .groupBy(*like).agg(F.collect_list(F.struct("t", "n_scenarios", "smm_mean", "cpr")).alias("months")))
+    return pools.join(means, ["age", "wac"]).select("set_name", "pool_id", F.inline("months"))
 
 
 def rate_shock_sensitivity(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
