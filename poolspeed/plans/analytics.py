@@ -109,11 +109,17 @@ def portfolio_speed_curve(spark: SparkSession, root: str, horizon: int = 360,
 
 
 def issuer_projected_speeds(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
-    """Balance-weighted S-curve speed per issuer, valid scenario and month."""
+    """Balance-weighted S-curve speed per issuer, valid scenario and month.
+
+    Speeds are averaged once for each different rate of a month, and then
+    given to all scenarios that have it.
+    """
     book = Book(spark, root)
-    pools = PR.grouped(book.pool_batch, "issuer", "age", "wac")
-    proj = PR.project_refi_scurve(pools, book.rates(horizon), book.model(*REFI_KEY), horizon)
-    return weighted_speed(proj, ["issuer", "scenario_id", "t"]).select(
+    model = book.model(*REFI_KEY)
+    rates = book.rates(horizon)
+    pools = PR.grouped(PR.seasoned(book.pool_batch, model), "issuer", "age", "wac")
+    speeds = weighted_speed(_scurve_levels(pools, rates, model, horizon), ["issuer", "t", "mortgage_rate"])
+    return PR.join_rates(speeds, rates, on=("t", "mortgage_rate")).select(
         "issuer", "scenario_id", "t", "n_pools", "smm_avg", "cpr")
 
 

@@ -43,7 +43,7 @@ def test_equal_pools_are_projected_once(spark, tiny, tripled, monkeypatch, name)
     assert_same(result, duck(tripled, ALL[name]))
 
 
-@pytest.mark.parametrize("name", ["scenario_average_speeds", "projected_cpr_quantiles"])
+@pytest.mark.parametrize("name", ["scenario_average_speeds", "issuer_projected_speeds", "projected_cpr_quantiles"])
 def test_equal_pools_and_rates_are_projected_once(spark, tiny, tripled, monkeypatch, name):
     once, few = projected(spark, monkeypatch, name, tiny)
     result, many = projected(spark, monkeypatch, name, tripled)
