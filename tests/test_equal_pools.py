@@ -4,7 +4,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from poolspeed.operators import cashflows as CF
 from poolspeed.operators import projection as PR
+from poolspeed.operators import scenario_paths as SP
 from poolspeed.plans.expected_sql import ALL
 from tests.frames import TABLES, assert_same, duck
 from tests.jobs import job
@@ -61,3 +63,32 @@ def test_large_groups_of_equal_pools_are_cut(spark, monkeypatch):
     rows = PR.alike(pools, "age")
     assert rows.count() > 10
     assert sorted(r["pool_id"] for r in PR.each_pool(rows).collect()) == list(range(200))
+
+
+SCENARIO_JOBS = ["scenario_balance_runoff"]
+
+
+@pytest.mark.parametrize("name", SCENARIO_JOBS)
+def test_months_under_scenarios_are_no_rows(spark, tiny, tripled, monkeypatch, name):
+    """Three times the scenarios leave the rows of monthly cash flows as they are."""
+    rows, amortize = [], CF.amortize
+    monkeypatch.setattr(CF, "amortize", lambda grid, *a, **k: rows.append(grid.count()) or amortize(grid, *a, **k))
+    few = job(name)(spark, tiny).count()
+    seen = rows.copy()
+    assert job(name)(spark, tripled).count() > few > 0
+    assert rows == seen * 2
+
+
+@pytest.mark.parametrize("name", SCENARIO_JOBS)
+def test_small_blocks_give_the_same(spark, tiny, monkeypatch, name):
+    whole = job(name)(spark, tiny)
+    keys = [c for c in whole.columns if c.endswith("_id") or c in ("t", "set_name", "n_pools", "n_scenarios")]
+    want = whole.orderBy(*keys).collect()
+    monkeypatch.setattr(SP, "KINDS", 20)
+    monkeypatch.setattr(SP, "SCENARIOS", 3)
+    got = job(name)(spark, tiny).orderBy(*keys).collect()
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want, strict=True):
+        assert [a[k] for k in keys] == [b[k] for k in keys]
+        assert tuple(a[c] for c in whole.columns if c not in keys) == pytest.approx(
+            tuple(b[c] for c in whole.columns if c not in keys), rel=1e-9, abs=1e-9)
