@@ -65,7 +65,7 @@ def test_large_groups_of_equal_pools_are_cut(spark, monkeypatch):
     assert sorted(r["pool_id"] for r in PR.each_pool(rows).collect()) == list(range(200))
 
 
-SCENARIO_JOBS = ["scenario_balance_runoff", "pool_scenario_wal"]
+SCENARIO_JOBS = ["scenario_balance_runoff", "pool_scenario_wal", "pool_oas"]
 
 
 @pytest.mark.parametrize("name", SCENARIO_JOBS)
