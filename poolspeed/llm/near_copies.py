@@ -5,7 +5,8 @@ holds the signatures in several sorted orders, each by other hash functions
 first.  Candidates are neighbours in an order that share a prefix: in crowded
 regions they share a longer one than in sparse ones, so the depth adapts.
 Candidates whose signatures agree enough are confirmed on their full sets.
-What crowded regions still hold apart is then compared in blocks, row by row.
+What crowded regions still hold apart is then compared in blocks, row by row,
+except for rows with too many shingles of their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -201,33 +202,65 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             .mapInArrow(hashed, "id long, hashes array<long>"))
 
 
-def divided(nodes: DataFrame, orders: range) -> DataFrame:
-    """Rows of the crowded regions of ``orders`` that hold several components, dealt to blocks.
+def leading_regions(nodes: DataFrame, orders: range) -> DataFrame:
+    """``nodes`` once for each of ``orders``: ``region`` names the leading values, in place of the signature."""
+    others = [c for c in nodes.columns if c != "signature"]
 
-    A region is crowded when ``neighbours`` does not compare all its rows.  Rows
-    outside its largest component ask, and all rows answer: each asking
-    row meets each answering one in one of the blocks (``region``, ``a``, ``b``).
-    """
     def lead(batches):
         for batch in batches:
             n = batch.num_rows
-            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(n, FUNCTIONS)
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(n, FUNCTIONS)
             for k in orders:
                 region = np.full(n, k, np.int64)
                 for value in values[:, k * LEADING:(k + 1) * LEADING].T:
                     region = region << 16 | value
-                yield pa.RecordBatch.from_arrays([pa.array(region), batch.column(0), batch.column(1)],
-                                                 ["region", "id", "component"])
-
-    rows = (nodes.select("id", "component", "signature")
-            .mapInArrow(lead, "region long, id long, component long"))
-    regions = (rows.groupBy("region", "component").agg(F.count("*").alias("n"))
-               .groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
-               .filter((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("most.n")))
+                yield pa.RecordBatch.from_arrays([pa.array(region), *map(batch.column, others)], ["region", *others])
+
+    return nodes.mapInArrow(lead, ", ".join(f"{c} long" for c in ["region", *others]))
+
+
+def linkable(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``nodes`` with ``able``: 1 if a row may be similar to another one of its crowded regions, else 0.
+
+    Similar sets share a number of shingles that follows from both sizes.
+    Shingles that no other row has are never shared, so a row with too many of
+    them is similar to none, not even to the smallest row of its regions.
+    """
+    sized = nodes.join(sets.select("id", F.size("hashes").cast("long").alias("size")), "id")
+    rows = leading_regions(sized, range(ORDERS))
+    regions = (rows.groupBy("region", "component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+               .groupBy("region").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.min("least").alias("least"))
+               .filter((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("most"))).select("region", "least"))
+    inside = stored(rows.join(small_side(stored(regions, "regions"), BROADCAST_IDS), "region")
+                    .groupBy("id").agg(F.min("size").alias("size"), F.min("least").alias("least")), "inside")
+    own = (sets.join(inside, "id", "left_semi").select("id", F.explode("hashes").alias("hash"))
+           .groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    able = (inside.join(own, "id", "left")
+            .filter((100 * shared >= percent * F.col("size"))
+                    & ((100 + percent) * shared >= percent * (F.col("size") + F.col("least"))))
+            .select("id", F.lit(1).cast("long").alias("able")))
+    return stored(nodes.join(able, "id", "left").withColumn("able", F.coalesce("able", F.lit(0).cast("long"))), "nodes")
+
+
+def divided(nodes: DataFrame, orders: range) -> DataFrame:
+    """Rows of the crowded regions of ``orders`` that hold several components, dealt to blocks.
+
+    A region is crowded when ``neighbours`` does not compare all its rows.  Of the
+    rows that are ``able`` to be linked, those outside the largest component
+    ask, and all answer: each asking row meets each answering one in one of the
+    blocks (``region``, ``a``, ``b``).
+    """
+    rows = leading_regions(nodes, orders)
+    regions = (rows.groupBy("region", "component").agg(F.count("*").alias("every"), F.sum("able").alias("n"))
+               .groupBy("region").agg(F.sum("every").alias("every"), F.sum("n").alias("n"),
+                                      F.max(F.struct("n", "component")).alias("most"))
+               .filter((F.col("every") > NEIGHBOURS + 1) & (F.col("n") > F.col("most.n")))
                .select("region", F.col("most.component").alias("largest"),
                        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking"),
                        F.ceil(F.col("n") / BLOCK).cast("int").alias("answering")))
-    rows = rows.join(small_side(stored(regions, "regions"), BROADCAST_IDS), "region")
+    rows = rows.filter("able = 1").join(small_side(stored(regions, "regions"), BROADCAST_IDS), "region")
 
     def dealt(asks: bool, own: str, other: str, a: str, b: str) -> DataFrame:
         return (rows.filter("component != largest" if asks else "true")
@@ -287,7 +320,7 @@ def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with the components that ``links`` (u, v) tie together made one."""
     roots = connected(links)
     return stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
-                  .select("id", "signature", F.coalesce("root", "component").alias("component")), "nodes")
+                  .withColumn("component", F.coalesce("root", "component")).select(*nodes.columns), "nodes")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -299,7 +332,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     sets are joined first, by digest, and stand for one node.  Quick passes tie
     most copies together, so that the full one compares only documents not yet
     connected.  At last, all documents of a crowded region that are still in
-    different components are compared.  At a similarity of 0.75, a pair is missed
+    different components, and share enough shingles with others, are compared.  At a similarity of 0.75, a pair is missed
     with a probability of about 2e-8, however many copies there are.
 
     A text without words is linked with nothing.  Rows without a doc_id are
@@ -319,6 +352,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     for turn, (orders, reach) in enumerate(PASSES):
         pairs = _likely(neighbours(forest(nodes, orders, turn), reach), nodes, percent)
         nodes = _merged(nodes, _confirmed(pairs, sets, percent).select(F.col("ca").alias("u"), F.col("cb").alias("v")))
+    nodes = linkable(nodes, sets, percent)
     for orders in SHARES:
         nodes = _merged(nodes, crossings(nodes, sets, percent, orders))
     component = F.coalesce("component", "first", sketched["doc_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from poolspeed.llm import fingerprints, leakage, order, repeats
 from poolspeed.llm.components import connected
 from poolspeed.llm.leakage import leaks
-from poolspeed.llm.near_copies import near_copies
+from poolspeed.llm.near_copies import divided, linkable, near_copies, shingle_sets, sketches
 from poolspeed.llm.repeats import cleaned, without_repeats
 from poolspeed.llm.shared import by_span, span_of, window_hashes
 from tests.llm.conftest import prose
@@ -72,6 +72,22 @@ def test_copies_that_link_only_to_their_original(spark):
     assert got == {k: 0 if k in linked else k for k in range(len(rows))}
 
 
+def test_crowded_rows_that_can_link_to_none_meet_none(spark):
+    base = prose(7, 150).split()
+
+    def edited(k, n):  # invented edits, different in every copy
+        at = random.Random(k).sample(range(5, 145, 5), n)
+        return " ".join(f"w{k}x{j}" if j in at else w for j, w in enumerate(base))
+
+    rows = [(k, edited(k, 2 if k < 20 else 9)) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = sketches(docs, 5).selectExpr("doc_id AS id", "signature", "doc_id AS component")
+    nodes = linkable(nodes, shingle_sets(docs, nodes.select("id"), 5), 75)
+    assert {r["id"] for r in nodes.filter("able = 1").collect()} == set(range(20))
+    met = {r["id"] for r in divided(nodes, range(32)).select("id").distinct().collect()}
+    assert met == set(range(20))
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text = prose(1, 50)
     got = near_copies(spark.createDataFrame(
