@@ -8,6 +8,7 @@ from poolspeed.operators import cashflows as CF
 from poolspeed.operators import projection as PR
 from poolspeed.operators import scenario_paths as SP
 from poolspeed.plans.expected_sql import ALL
+from poolspeed.plans.projections import RESULT_SCHEMA, stored_speeds
 from tests.frames import TABLES, assert_same, duck
 from tests.jobs import job
 
@@ -57,6 +58,21 @@ def test_equal_pools_and_rates_are_projected_once(spark, tiny, tripled, monkeypa
                 == sorted((r["t"], 9 * r["n"], r["p05"], r["p50"], r["p95"]) for r in once.collect()))
 
 
+@pytest.mark.parametrize("name", ["audit_stamp"])
+def test_stored_speeds_of_equal_pools_share_rows(spark, tiny, tripled, tmp_path, name):
+    """Three times the pools and scenarios store three times the rows, not nine times, and lose no pool."""
+    stored = {}
+    for root in (tiny, tripled):
+        out = str(tmp_path / root.split("/")[-1])
+        job(name)(spark, root, out)
+        rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results").where("scenario_id IS NOT NULL")
+        stored[root] = rows.count(), stored_speeds(spark, f"{out}/results").where("scenario_id IS NOT NULL").count()
+    assert stored[tripled] == (3 * stored[tiny][0], 9 * stored[tiny][1])
+    if name != "behavioral_projection":
+        assert_same(stored_speeds(spark, f"{out}/results"), duck(tripled, f"""
+            SELECT model_id, model_version, scenario_id, pool_id, t, smm, cpr FROM ({ALL["project_models"]})"""))
+
+
 def test_large_groups_of_equal_pools_are_cut(spark, monkeypatch):
     monkeypatch.setattr(PR, "POOLS_PER_ROW", 10)
     pools = spark.range(200).select(F.col("id").alias("pool_id"), F.lit(5).alias("age"))
