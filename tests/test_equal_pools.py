@@ -58,7 +58,7 @@ def test_equal_pools_and_rates_are_projected_once(spark, tiny, tripled, monkeypa
                 == sorted((r["t"], 9 * r["n"], r["p05"], r["p50"], r["p95"]) for r in once.collect()))
 
 
-@pytest.mark.parametrize("name", ["audit_stamp", "model_book_projection"])
+@pytest.mark.parametrize("name", ["audit_stamp", "model_book_projection", "behavioral_projection"])
 def test_stored_speeds_of_equal_pools_share_rows(spark, tiny, tripled, tmp_path, name):
     """Three times the pools and scenarios store three times the rows, not nine times, and lose no pool."""
     stored = {}
