@@ -58,6 +58,17 @@ def test_equal_pools_and_rates_are_projected_once(spark, tiny, tripled, monkeypa
                 == sorted((r["t"], 9 * r["n"], r["p05"], r["p50"], r["p95"]) for r in once.collect()))
 
 
+def test_pools_of_equal_exposure_are_projected_once(spark, tiny, tripled, monkeypatch):
+    once, (few, _) = projected(spark, monkeypatch, "burnout_projection", tiny)
+    result, (many, _) = projected(spark, monkeypatch, "burnout_projection", tripled)
+    assert many == few
+    copies = [F.pmod(c, F.lit(1000000000000)).alias(c) for c in ("pool_id", "scenario_id")]
+    values = [c for c in once.columns if c not in ("pool_id", "scenario_id")]
+    seen = result.select(*copies, *values).groupBy(*once.columns).count()
+    assert seen.where("count <> 9").isEmpty()
+    assert sorted(map(tuple, seen.drop("count").collect())) == sorted(map(tuple, once.collect()))
+
+
 @pytest.mark.parametrize("name", ["audit_stamp", "model_book_projection", "behavioral_projection"])
 def test_stored_speeds_of_equal_pools_share_rows(spark, tiny, tripled, tmp_path, name):
     """Three times the pools and scenarios store three times the rows, not nine times, and lose no pool."""
